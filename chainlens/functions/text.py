@@ -49,7 +49,7 @@ def parse_expiry_date(label) -> Column:
     label = _col(label)
     return F.when(
         label.rlike(r"^[A-Z][a-z]+ [0-9]{1,2}, [0-9]{4}$"),
-        F.try_to_date(label, F.lit("MMMM d, yyyy")),
+        F.try_to_date(label, "MMMM d, yyyy"),
     )
 
 

@@ -1,5 +1,6 @@
 """Compare a Spark result with reference SQL run by DuckDB over the same tables."""
 
+import decimal
 import math
 import os
 
@@ -25,6 +26,8 @@ def run_sql(base: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
