@@ -86,3 +86,9 @@ def url_query_param(url, name: str) -> Column:
     value = F.regexp_extract(_col(url), r"[?&]" + name + r"=([^&#]*)", 1)
     present = _col(url).rlike(r"[?&]" + name + r"=")
     return F.when(present, value)
+
+
+def parse_cell_long(text) -> Column:
+    """Cell text as a long after dropping ',', '+' and '%'; '-', '' or junk give null."""
+    cleaned = strip_edges(F.regexp_replace(_col(text), r"[,+%]", ""))
+    return F.when(cleaned.rlike(r"^-?[0-9]+$"), cleaned.try_cast("long"))

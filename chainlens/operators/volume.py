@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlens.functions.volume import clamped_delta
+from chainlens.session import ensure_importable
 
 CONTRACT_DAY = ["symbol", "download_date", "contract_name"]
 ROW_ORDER = ["download_ts", "pull_id", "row_pos"]
@@ -165,6 +166,7 @@ def legacy_replay_increments(quotes: DataFrame, history: DataFrame) -> DataFrame
     contract-day is replayed in order by a grouped pandas function. Groups are single
     contracts on single days, so their size is bounded by the pulls of one day.
     """
+    ensure_importable(quotes.sparkSession)
     stored = (
         history.where(F.col("volume").isNotNull())
         .groupBy("contract_name", "download_date")

@@ -38,3 +38,40 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint: the result is written to the shared folder and re-read."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ensure_importable(spark: SparkSession) -> None:
+    """Ships this package to the executors once per Spark application.
+
+    Operators that run Python on executors (page parsing, grouped pandas functions,
+    streaming state) reference functions of this package, so the executors' Python
+    workers must be able to import it. The package is zipped into the shared folder and
+    added with ``addPyFile``; a deployment that already installs it loses nothing.
+    """
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target_dir = shared_dir(spark)
+    if "://" in target_dir and not target_dir.startswith("file:"):
+        import tempfile
+
+        target_dir = tempfile.mkdtemp(prefix="chainlens-pyfiles-")  # driver side; Spark ships it
+    target_dir = target_dir.removeprefix("file:")
+    out_dir = os.path.join(target_dir, "chainlens-pyfiles", uuid.uuid4().hex[:12])
+    os.makedirs(out_dir, exist_ok=True)
+    archive = os.path.join(out_dir, "chainlens.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
