@@ -87,15 +87,14 @@ def heatmap_wide(history: DataFrame) -> DataFrame:
     return m.select(*SYMBOL_DAY, *[F.col(c).alias(n) for c, n in zip(_bucket_columns(), names)])
 
 
-def activity_scores(history: DataFrame) -> DataFrame:
-    """26 rows per symbol-day: bucket volume and its score against the day's peak bucket.
+def scores_from_matrix(matrix: DataFrame) -> DataFrame:
+    """Explodes a bucket matrix into 26 scored rows per symbol-day.
 
     score = sqrt(V) / sqrt(P) with P the symbol-day's largest bucket volume; -1 marks an
-    empty bucket or a day without volume. The 26 rows come from exploding the bucket
-    columns of :func:`bucket_matrix`, so no grid join is needed.
+    empty bucket or a day without volume.
     """
     cols = _bucket_columns()
-    m = bucket_matrix(history).withColumn("_peak", F.greatest(*[F.col(c) for c in cols]))
+    m = matrix.withColumn("_peak", F.greatest(*[F.col(c) for c in cols]))
     cells = F.array(
         *[
             F.struct(
@@ -109,6 +108,15 @@ def activity_scores(history: DataFrame) -> DataFrame:
     return m.select(*SYMBOL_DAY, F.inline(cells))
 
 
+def activity_scores(history: DataFrame) -> DataFrame:
+    """26 rows per symbol-day: bucket volume and its score against the day's peak bucket.
+
+    The 26 rows come from exploding the bucket columns of :func:`bucket_matrix`, so no
+    grid join is needed and the whole statistic costs one partially aggregated shuffle.
+    """
+    return scores_from_matrix(bucket_matrix(history))
+
+
 def eod_volume(history: DataFrame) -> DataFrame:
     """Total stored volume per symbol and day, every pull counted (null if all null)."""
     return history.groupBy(*SYMBOL_DAY).agg(F.sum("volume").alias("volume"))
