@@ -27,7 +27,19 @@ def _read_back(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
 
 
 def stream_incremental_volume(spark: SparkSession, base: str) -> DataFrame:
+    """Streaming increments with the running maxima kept in a batch-versioned table."""
     work = fresh_dir(spark, "stream-increments")
+    writer = stream_table(spark, base, "option_quotes").writeStream.foreachBatch(
+        volume_streams.increment_sink(f"{work}/out", f"{work}/maxima")
+    )
+    run_available(writer, f"{work}/ckpt")
+    return _read_back(spark, f"{work}/out", [
+        "pull_id", "row_pos", "symbol", "contract_name", "download_date", "volume"])
+
+
+def stream_incremental_volume_in_state_store(spark: SparkSession, base: str) -> DataFrame:
+    """The same increments with Spark's state store (applyInPandasWithState) holding the maxima."""
+    work = fresh_dir(spark, "stream-increments-state")
     stream = volume_streams.stream_incremental_volume(stream_table(spark, base, "option_quotes"))
     run_available(stream.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/ckpt")
     return _read_back(spark, f"{work}/out", [

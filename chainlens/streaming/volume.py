@@ -30,33 +30,33 @@ def _increments(
     if state.hasTimedOut:
         state.remove()
         return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values(["download_ts", "pull_id", "row_pos"], kind="stable")
-    seen, has = (state.get if state.exists else (0, False))
-    best = int(seen) if has else None
-    cum = pdf["cum_volume"].to_numpy(dtype="float64", na_value=np.nan)
-    out = np.zeros(len(cum), dtype="int64")
-    for i, c in enumerate(cum):
-        if np.isnan(c):
-            continue
-        c = int(c)
-        base = max(best, 0) if best is not None else 0
-        out[i] = max(0, c - base)
-        best = c if best is None else max(best, c)
-    if best is not None:
-        state.update((best, True))
+    parts = list(batches)
+    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    order = np.lexsort(
+        (pdf["row_pos"].to_numpy(), pdf["pull_id"].to_numpy(), pdf["download_ts"].to_numpy())
+    )
+    cum = pdf["cum_volume"].to_numpy(dtype="float64", na_value=np.nan)[order]
+    seen, has = state.get if state.exists else (0, False)
+    known = ~np.isnan(cum)
+    # Largest value before each row, seeded with the state: a running maximum, shifted.
+    running = np.maximum.accumulate(np.concatenate(([float(seen) if has else -np.inf], np.where(known, cum, -np.inf))))
+    base = np.maximum(running[:-1], 0.0)
+    volume = np.where(known, np.maximum(cum - base, 0.0), 0.0).astype("int64")
+    if np.isfinite(running[-1]):
+        state.update((int(running[-1]), True))
     else:
         state.update((0, False))
-    day_end = dt.datetime.combine(pdf["download_date"].iloc[0], dt.time()) + dt.timedelta(days=1)
+    day = key[1]
+    day_end = dt.datetime(day.year, day.month, day.day) + dt.timedelta(days=1)
     state.setTimeoutTimestamp(int((day_end - dt.datetime(1970, 1, 1)).total_seconds() * 1000))
     yield pd.DataFrame(
         {
-            "pull_id": pdf["pull_id"].to_numpy(),
-            "row_pos": pdf["row_pos"].to_numpy(),
+            "pull_id": pdf["pull_id"].to_numpy()[order],
+            "row_pos": pdf["row_pos"].to_numpy()[order],
             "symbol": key[0],
             "contract_name": key[2],
-            "download_date": pdf["download_date"].to_numpy(),
-            "volume": out,
+            "download_date": day,
+            "volume": volume,
         }
     )
 
@@ -132,3 +132,74 @@ def stream_dedupe_snapshots(quotes: DataFrame, watermark: str = "1 day") -> Data
     return rows.dropDuplicates(["pull_id", "row_pos", EVENT_TIME]).select(
         "pull_id", "row_pos", "symbol", "contract_name", "download_ts", "cum_volume"
     )
+
+
+def _state_maxima(spark, state_path: str, days: DataFrame, batch_id: int) -> DataFrame | None:
+    """Largest cumulative value per contract-day recorded by micro-batches before ``batch_id``."""
+    from pyspark.sql.utils import AnalysisException
+
+    try:
+        stored = spark.read.schema(
+            "symbol string, contract_name string, max_cum long, download_date date, batch_id long"
+        ).parquet(state_path)
+        stored.limit(1).collect()
+    except AnalysisException:
+        return None
+    return (
+        stored.where(F.col("batch_id") < batch_id)
+        .join(days, "download_date", "left_semi")
+        .groupBy("symbol", "download_date", "contract_name")
+        .agg(F.max("max_cum").alias("_seen"))
+    )
+
+
+def increment_sink(out_path: str, state_path: str):
+    """foreachBatch function computing increments against a batch-versioned maxima table.
+
+    The running maximum per (symbol, day, contract) lives in a Parquet table partitioned
+    by day and micro-batch id. Batch N reads the maxima of batches before N for its own
+    days only (partition pruning keeps that to the live days), computes each row's new
+    volume with a window over the batch seeded by that maximum, and writes its increments
+    and its own maxima under ``batch_id=N``. A replayed batch reads the same earlier
+    maxima and overwrites its own output, so results are exactly-once and never revised.
+    All of it runs as JVM-side joins and windows, with no per-group Python call.
+    """
+    from pyspark.sql import Window
+
+    from chainlens.functions.volume import clamped_delta
+    from chainlens.operators.volume import CONTRACT_DAY, ROW_ORDER
+    from chainlens.streaming.common import write_batch_partition
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        # Used twice (increments, maxima); a micro-batch re-reads its own source files if lost.
+        batch_rows = batch.select(
+            "pull_id", "row_pos", "symbol", "contract_name", "download_ts", "download_date", "cum_volume"
+        ).persist()
+        seen = _state_maxima(spark, state_path, batch_rows.select("download_date").distinct(), batch_id)
+        if seen is not None:
+            rows = batch_rows.join(seen, CONTRACT_DAY, "left")
+        else:
+            rows = batch_rows.withColumn("_seen", F.lit(None).cast("long"))
+        w = Window.partitionBy(*CONTRACT_DAY).orderBy(*ROW_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+        base = F.greatest(F.col("_seen"), F.max("cum_volume").over(w))
+        out = rows.select(
+            "pull_id", "row_pos", "symbol", "contract_name", "download_date",
+            clamped_delta("cum_volume", base).alias("volume"),
+        )
+        write_batch_partition(out, batch_id, out_path)
+        maxima = (
+            batch_rows.where(F.col("cum_volume").isNotNull())
+            .groupBy(*CONTRACT_DAY)
+            .agg(F.max("cum_volume").alias("max_cum"))
+        )
+        (
+            maxima.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("download_date", "batch_id")
+            .parquet(state_path)
+        )
+        batch_rows.unpersist()
+
+    return sink
