@@ -127,15 +127,17 @@ def combined_history(history: DataFrame, quotes: DataFrame) -> DataFrame:
 def merged_history(quotes: DataFrame, history: DataFrame) -> DataFrame:
     """The history after upserting new increments keyed by (pull_id, row_pos).
 
-    New rows (repeats dropped) get their increments against the stored history; stored
-    rows are kept once each unless a new row has the same key, which replaces them.
-    Running the merge again over its own output with the same batch changes nothing.
+    New rows (repeats dropped) get their increments against the stored history, counted
+    once per stored row; stored rows are kept once each unless a new row has the same
+    key, which replaces them. Running the merge again over its own output with the same
+    batch changes nothing.
     """
-    new_rows = increments_against_history(quotes.dropDuplicates(ROW_KEY), history)
-    new_rows = new_rows.select(*history.columns)
-    kept = history.dropDuplicates(ROW_KEY).join(
-        new_rows.select(*ROW_KEY), ROW_KEY, "left_anti"
-    )
+    batch = quotes.dropDuplicates(ROW_KEY)
+    # The baseline is the stored table as the merge leaves it: each stored row once, and
+    # not the rows the batch replaces. A rerun over its own output then sees the same
+    # baseline and computes the same increments again.
+    kept = history.dropDuplicates(ROW_KEY).join(batch.select(*ROW_KEY), ROW_KEY, "left_anti")
+    new_rows = increments_against_history(batch, kept).select(*history.columns)
     return kept.unionByName(new_rows)
 
 

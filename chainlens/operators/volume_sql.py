@@ -60,12 +60,16 @@ SELECT * FROM (SELECT * FROM quote_history) UNION ALL BY NAME (SELECT * FROM opt
 
 MERGE_INCREMENTS_INTO_HISTORY_SQL = f"""
 WITH q AS (SELECT DISTINCT * FROM option_quotes),
+stored AS (SELECT symbol, download_date, contract_name, CAST(sum(volume) AS BIGINT) AS s
+           FROM (SELECT DISTINCT * FROM quote_history h
+                 WHERE NOT EXISTS (SELECT 1 FROM q WHERE q.pull_id = h.pull_id AND q.row_pos = h.row_pos))
+           WHERE volume IS NOT NULL GROUP BY ALL),
 new_rows AS (
   SELECT q.pull_id, q.row_pos, q.symbol, q.contract_name, q.download_ts, q.download_date,
          CAST(CASE WHEN q.cum_volume IS NULL THEN 0
               ELSE greatest(0, q.cum_volume - greatest(coalesce(h.s, 0), coalesce(q.m, 0))) END AS BIGINT) AS volume
   FROM (SELECT *, {_EARLIER_MAX} AS m FROM q) q
-  LEFT JOIN ({_STORED}) h USING (symbol, download_date, contract_name)),
+  LEFT JOIN stored h USING (symbol, download_date, contract_name)),
 old_rows AS (SELECT DISTINCT pull_id, row_pos, symbol, contract_name, download_ts, download_date, volume
              FROM quote_history)
 SELECT * FROM old_rows o WHERE NOT EXISTS (
