@@ -9,6 +9,7 @@ from chainlens.functions.time import in_session
 from chainlens.operators.fetch import EXPIRY_MARK, outcome_of
 from chainlens.operators.pages import page_status, quotes_from_pages
 from chainlens.operators.volume import increments_against_history
+from chainlens.plans.jobs import batch_days, history_for_days
 from chainlens.schemas import QUOTE_HISTORY
 from chainlens.session import cut_lineage
 from chainlens.sources.sinks import write_table
@@ -81,7 +82,8 @@ def collect_increments_sink(history_path: str, appended_path: str, **session_arg
         )
         for name in ("underlying_price", "pct_change", "implied_volatility"):
             rows = rows.withColumn(name, F.col(name).cast("string"))
-        history = spark.read.schema(QUOTE_HISTORY).parquet(history_path)
+        rows = cut_lineage(rows)
+        history = history_for_days(spark, history_path, batch_days(rows))
         new_rows = increments_against_history(rows, history).select(*QUOTE_HISTORY.fieldNames())
         fresh = cut_lineage(new_rows.join(history.select("pull_id", "row_pos").distinct(), ["pull_id", "row_pos"], "left_anti"))
         if not fresh.isEmpty():
