@@ -206,3 +206,24 @@ def intraday_volume_profile(history: DataFrame) -> DataFrame:
         ]
     )
     return m.select("download_date", F.inline(cells))
+
+
+def half_volume_time(history: DataFrame) -> DataFrame:
+    """Per symbol-day with bucketed volume: the first bucket by which half of it had traded.
+
+    Built on :func:`bucket_matrix`, so it costs the same single aggregation; the running
+    sum over the 26 buckets is an array expression per row.
+    """
+    cols = _bucket_columns()
+    vols = F.array(*[F.coalesce(F.col(c), F.lit(0).cast("long")) for c in cols])
+    m = bucket_matrix(history).select(*SYMBOL_DAY, vols.alias("_v"))
+    running = F.transform(
+        "_v", lambda _, i: F.aggregate(F.slice("_v", 1, i + 1), F.lit(0).cast("long"), lambda a, x: a + x)
+    )
+    total = F.aggregate("_v", F.lit(0).cast("long"), lambda a, x: a + x)
+    m = m.select(*SYMBOL_DAY, total.alias("bucket_volume"), running.alias("_run"))
+    first = F.array_position(F.transform("_run", lambda r: r * 2 >= F.col("bucket_volume")), True).cast("int")
+    labels = F.array(*[F.lit(label) for label in bucket_labels()])
+    return m.where(F.col("bucket_volume") > 0).select(
+        *SYMBOL_DAY, "bucket_volume", F.element_at(labels, first).alias("half_volume_bucket")
+    )

@@ -117,3 +117,13 @@ SELECT d.download_date, {_LABEL.replace('b *', 'g.b *')} AS bucket,
        CASE WHEN d.total <> 0 THEN coalesce(bv.v, 0) / d.total END AS share
 FROM days d CROSS JOIN {_BUCKETS} g LEFT JOIN bv ON bv.download_date = d.download_date AND bv.b = g.b
 """
+
+HALF_VOLUME_TIME_SQL = f"""
+WITH bv AS (SELECT symbol, download_date, {_BUCKET} AS b, coalesce(sum(volume), 0) AS v
+            FROM quote_history WHERE {_BUCKET} IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, sum(v) OVER (PARTITION BY symbol, download_date ORDER BY b) AS run,
+             sum(v) OVER (PARTITION BY symbol, download_date) AS total FROM bv)
+SELECT symbol, download_date, CAST(min(total) AS BIGINT) AS bucket_volume,
+       printf('%02d:%02d:00', (35100 + min(b) * 900) // 3600, ((35100 + min(b) * 900) % 3600) // 60) AS half_volume_bucket
+FROM r WHERE total > 0 AND run * 2 >= total GROUP BY symbol, download_date
+"""

@@ -66,3 +66,19 @@ SELECT stage, count(*) AS n, sum(seconds) AS total_s, min(seconds) AS min_s, avg
        max(seconds) AS max_s
 FROM stage_timings GROUP BY stage
 """
+
+EXPIRY_COVERAGE_SQL = """
+WITH l AS (SELECT DISTINCT symbol, listed_on, e.key AS expiration_key FROM (
+             SELECT symbol, listed_on, unnest(list_filter(expiries, lambda e: e.label IS NOT NULL
+                                                   AND length(trim(e.label)) > 0)) AS e
+             FROM expiry_lists WHERE expiries IS NOT NULL)),
+d AS (SELECT DISTINCT symbol, listed_on FROM expiry_lists WHERE expiries IS NOT NULL),
+p AS (SELECT DISTINCT symbol, CAST(download_ts AS DATE) AS listed_on, expiration_key
+      FROM chain_pages WHERE landed_url = requested_url)
+SELECT d.symbol, d.listed_on, count(l.expiration_key) AS listed_expiries,
+       count(p.expiration_key) AS loaded_expiries,
+       count(l.expiration_key) - count(p.expiration_key) AS missing_expiries
+FROM d LEFT JOIN l USING (symbol, listed_on)
+LEFT JOIN p ON p.symbol = l.symbol AND p.listed_on = l.listed_on AND p.expiration_key = l.expiration_key
+GROUP BY d.symbol, d.listed_on
+"""

@@ -306,3 +306,12 @@ def export_quotes_csv(spark, base):
 
 def table_write_modes(spark, base):
     return jobs.table_write_modes(_quotes(spark, base), fresh_dir(spark, "write-modes"))
+
+
+# Added analyses.
+def half_volume_time(spark, base):
+    return activity.half_volume_time(_hist(spark, base))
+
+
+def expiry_coverage(spark, base):
+    return fetch.expiry_coverage(_t(spark, base, "expiry_lists"), _t(spark, base, "chain_pages"))

@@ -17,6 +17,7 @@ CASES = [
     (activity.daily_symbol_statistics, activity_sql.DAILY_SYMBOL_STATISTICS_SQL),
     (activity.bucket_coverage, activity_sql.BUCKET_COVERAGE_SQL),
     (activity.intraday_volume_profile, activity_sql.INTRADAY_VOLUME_PROFILE_SQL),
+    (activity.half_volume_time, activity_sql.HALF_VOLUME_TIME_SQL),
 ]
 
 

@@ -17,6 +17,7 @@ CASES = {
     "pull_outcomes": (lambda s, b: fetch.pull_outcomes(_f(s, b)), fetch_sql.PULL_OUTCOMES_SQL),
     "fetch_retry_summary": (lambda s, b: fetch.fetch_retry_summary(_f(s, b)), fetch_sql.FETCH_RETRY_SUMMARY_SQL),
     "plan_chain_pages": (lambda s, b: fetch.plan_chain_pages(read_table(s, b, "expiry_lists"), BASE_URL), fetch_sql.PLAN_CHAIN_PAGES_SQL),
+    "expiry_coverage": (lambda s, b: fetch.expiry_coverage(read_table(s, b, "expiry_lists"), read_table(s, b, "chain_pages")), fetch_sql.EXPIRY_COVERAGE_SQL),
     "stage_timing_summary": (lambda s, b: fetch.stage_timing_summary(read_table(s, b, "stage_timings")), fetch_sql.STAGE_TIMING_SUMMARY_SQL),
 }
 
