@@ -220,7 +220,15 @@ def parse_pages(
 
     Select the columns you need before calling, so only they travel through Python.
     """
-    ensure_importable(pages.sparkSession)
+    spark = pages.sparkSession
+    ensure_importable(spark)
+    if not pages.isStreaming:
+        # Parsing is CPU-bound Python: a small archive read as a few large row groups
+        # would parse in a few tasks, so spread it over the cluster. A large archive
+        # already has more scan partitions than cores and is never reshuffled.
+        cores = spark.sparkContext.defaultParallelism
+        if pages.rdd.getNumPartitions() < cores:
+            pages = pages.repartition(cores)
     keep = [f for f in pages.schema.fields if f.name != html_col]
     out_schema = StructType(keep + PARSED_FIELDS)
     keep_names = [f.name for f in keep]
