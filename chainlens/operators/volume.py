@@ -79,12 +79,16 @@ def apply_snapshot(quotes: DataFrame, history: DataFrame) -> DataFrame:
     listed twice in one pull is diffed against the larger of S and its earlier listing,
     so it counts once. Other pulls are not consulted.
     """
-    rows = quotes.dropDuplicates(ROW_KEY)
+    from chainlens.operators.quality import first_copies
+
+    listing = ["pull_id", "contract_name"]
+    w = Window.partitionBy(*listing).orderBy("row_pos").rowsBetween(Window.unboundedPreceding, -1)
+    # Copies sit next to their original and carry its value, so they change no maximum.
+    rows = quotes.select(
+        "*", first_copies(listing, ["row_pos"]).alias("_first"), F.max("cum_volume").over(w).alias("_earlier")
+    ).where(F.col("_first"))
     sums = recorded_volume(history).select(*CONTRACT_DAY, F.col("recorded").alias("baseline"))
-    w = Window.partitionBy("pull_id", "contract_name").orderBy("row_pos").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    earlier = F.max("cum_volume").over(w)
+    earlier = F.col("_earlier")
     joined = rows.join(sums, CONTRACT_DAY, "left").withColumn(
         "baseline", F.coalesce(F.col("baseline"), F.lit(0).cast("long"))
     )
