@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from chainlens.schemas import TABLES
@@ -53,3 +54,17 @@ def stream_table(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
+
+
+def read_loose_pages(spark: SparkSession, path: str, pattern: str = "*.html") -> DataFrame:
+    """Loose saved HTML files as pages: (page_id, path, html), page_id a hash of the path.
+
+    Uses the ``binaryFile`` source, so files are listed and read by executors in parallel;
+    the page text is decoded as UTF-8 by a JVM-side expression.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
+    return files.select(
+        F.xxhash64("path").alias("page_id"),
+        F.col("path"),
+        F.decode(F.col("content"), "UTF-8").alias("html"),
+    )

@@ -137,3 +137,15 @@ def test_archive_counts_agree(spark, sf001):
     from_tables = pages.chain_tables(df).agg(F.sum("body_rows")).first()[0]
     from_status = pages.page_status(df).agg(F.sum("chain_rows")).first()[0]
     assert from_tables == from_status > 0
+
+
+def test_loose_html_files_parse_like_archived_pages(spark, tmp_path):
+    from chainlens.sources.tables import read_loose_pages
+
+    # Made-up saved pages on disk.
+    (tmp_path / "a.html").write_text(_page(_table(HEADER10, [CALL]), _table(HEADER10, [PUT])), encoding="utf-8")
+    (tmp_path / "b.txt").write_text("not a page", encoding="utf-8")
+    loose = read_loose_pages(spark, str(tmp_path))
+    assert loose.count() == 1
+    rows = pages.extract_page_tables(loose.select("page_id", "html")).collect()
+    assert sorted(r.cells[0] for r in rows) == sorted([CALL[0], PUT[0], "1"])
