@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the activity statistics return.
+"""Independent SQL statements (DuckDB dialect) stating what the activity statistics return.
 
 Each constant is an independent statement of one result over the stored tables,
 used by the tests to check the Spark jobs of :mod:`chainlens.operators.activity`.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the request-log operators of :mod:`chainlens.operators.fetch`."""
+"""Independent SQL statements (DuckDB dialect) for the request-log operators of :mod:`chainlens.operators.fetch`."""
 
 _EXACT = "coalesce(landed_url = requested_url, false)"
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality views of :mod:`chainlens.operators.quality`."""
+"""Independent SQL statements (DuckDB dialect) for the data-quality views of :mod:`chainlens.operators.quality`."""
 
 _TOD = "(epoch_us(download_ts) - epoch_us(date_trunc('day', download_ts)))"
 _IN_SESSION = f"({_TOD} > 35130000000 AND {_TOD} < 58500000000 AND isodow(download_ts) <= 5)"

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the rankings of :mod:`chainlens.operators.rankings`."""
+"""Independent SQL statements (DuckDB dialect) for the rankings of :mod:`chainlens.operators.rankings`."""
 
 _DAY_MAX = """SELECT symbol, download_date, contract_name, max(cum_volume) AS day_volume
               FROM option_quotes GROUP BY ALL"""

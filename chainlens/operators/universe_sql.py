@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the symbol-list operators of :mod:`chainlens.operators.universe`."""
+"""Independent SQL statements (DuckDB dialect) for the symbol-list operators of :mod:`chainlens.operators.universe`."""
 
 _TOD = "(epoch_us(download_ts) - epoch_us(date_trunc('day', download_ts)))"
 _BUCKET = f"""CASE WHEN {_TOD} > 35100000000 AND {_TOD} <= 58500000000

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the volume conversions of :mod:`chainlens.operators.volume`."""
+"""Independent SQL statements (DuckDB dialect) for the volume conversions of :mod:`chainlens.operators.volume`."""
 
 _EARLIER_MAX = """max(cum_volume) OVER (PARTITION BY symbol, download_date, contract_name
                    ORDER BY download_ts, pull_id, row_pos

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the daily activity heat map of :mod:`chainlens.plans.heatmap`."""
+"""Independent SQL statements (DuckDB dialect) for the daily activity heat map of :mod:`chainlens.plans.heatmap`."""
 
 from chainlens.operators.activity_sql import ACTIVITY_SCORES_SQL
 from chainlens.operators.universe_sql import ASSIGN_SHARDS_SQL

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of the final results of the streaming queries.
+"""Independent SQL statements (DuckDB dialect) of the final results of the streaming queries.
 
 A stream's final result, once every row has arrived, equals a batch query over the
 whole table; these statements give that batch result.

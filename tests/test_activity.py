@@ -23,6 +23,6 @@ CASES = [
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, fn, sql):
+def test_matches_independent_sql(spark, request, which, fn, sql):
     base = request.getfixturevalue(which)
     assert_same(fn(read_table(spark, base, "quote_history")), base, sql)

@@ -24,7 +24,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, name):
+def test_matches_independent_sql(spark, request, which, name):
     base = request.getfixturevalue(which)
     fn, sql = CASES[name]
     assert_same(fn(spark, base), base, sql)
