@@ -9,6 +9,9 @@ conversion is one window per contract and day rather than a cycle-by-cycle loop.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -149,30 +152,59 @@ _REPLAY_SCHEMA = "pull_id long, row_pos int, contract_name string, download_date
 
 
 def _replay_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replays one contract-day pull by pull: each row sees the sum before its pull."""
-    pdf = pdf.sort_values(["download_ts", "pull_id", "row_pos"], kind="stable")
-    total = int(pdf["_stored"].iloc[0]) if pd.notna(pdf["_stored"].iloc[0]) else 0
-    out = []
-    for _, pull in pdf.groupby(["download_ts", "pull_id"], sort=False):
-        cum = pull["cum_volume"]
-        vols = [0 if pd.isna(c) else max(0, int(c) - total) for c in cum]
-        total += sum(vols)
-        out.append(pull[["pull_id", "row_pos", "contract_name", "download_date"]].assign(volume=vols))
-    if not out:
-        return pd.DataFrame({c: [] for c in ["pull_id", "row_pos", "contract_name", "download_date", "volume"]})
-    return pd.concat(out, ignore_index=True)
-
+    """Replays the contract-days of one group pull by pull; each row sees the sum before its pull.
 
-def legacy_replay_increments(quotes: DataFrame, history: DataFrame) -> DataFrame:
+    Rows are sorted by (contract, time, pull, position) and walked once: the sum of a
+    contract-day grows by everything its previous pull assigned.
+    """
+    if pdf.empty:
+        return pd.DataFrame({c: [] for c in ["pull_id", "row_pos", "contract_name", "download_date", "volume"]})
+    order = np.lexsort((
+        pdf["row_pos"].to_numpy(), pdf["pull_id"].to_numpy(),
+        pdf["download_ts"].to_numpy(), pdf["contract_name"].to_numpy(),
+    ))
+    pdf = pdf.iloc[order]
+    contracts = pdf["contract_name"].tolist()
+    pulls = pdf["pull_id"].tolist()
+    stored = pdf["_stored"].to_numpy(dtype="float64", na_value=np.nan).tolist()
+    cum = pdf["cum_volume"].to_numpy(dtype="float64", na_value=np.nan).tolist()
+    out = [0] * len(cum)
+    contract = pull = None
+    total = pending = 0
+    for i, c in enumerate(cum):
+        if contracts[i] != contract:
+            contract, pull = contracts[i], pulls[i]
+            total = 0 if math.isnan(stored[i]) else int(stored[i])
+            pending = 0
+        elif pulls[i] != pull:
+            pull = pulls[i]
+            total += pending
+            pending = 0
+        if not math.isnan(c):
+            out[i] = max(0, int(c) - total)
+            pending += out[i]
+    return pd.DataFrame({
+        "pull_id": pdf["pull_id"].to_numpy(),
+        "row_pos": pdf["row_pos"].to_numpy(),
+        "contract_name": pdf["contract_name"].to_numpy(),
+        "download_date": pdf["download_date"].to_numpy(),
+        "volume": np.asarray(out, dtype="int64"),
+    })
+
+
+def legacy_replay_increments(quotes: DataFrame, history: DataFrame, groups_per_day: int | None = None) -> DataFrame:
     """The old collector's stored increments, double counting included, for reconciliation.
 
     The old cycle kept one sum per (contract, day), ignoring the symbol, and diffed every
     row of a pull against the sum as it was before that pull, then added all the pull's
-    values. With several listings per pull this is not a running maximum, so each
-    contract-day is replayed in order by a grouped pandas function. Groups are single
-    contracts on single days, so their size is bounded by the pulls of one day.
+    values. With several listings per pull this is not a running maximum, so contract-days
+    are replayed in order by a grouped pandas function. Groups are (day, hash bucket of the
+    contract name) with ``groups_per_day`` buckets (default: the shuffle partition count),
+    so each Python call handles many contracts and a contract-day never splits.
     """
-    ensure_importable(quotes.sparkSession)
+    spark = quotes.sparkSession
+    ensure_importable(spark)
+    buckets = groups_per_day or int(spark.conf.get("spark.sql.shuffle.partitions"))
     stored = (
         history.where(F.col("volume").isNotNull())
         .groupBy("contract_name", "download_date")
@@ -181,4 +213,5 @@ def legacy_replay_increments(quotes: DataFrame, history: DataFrame) -> DataFrame
     rows = quotes.select(
         "pull_id", "row_pos", "contract_name", "download_date", "download_ts", "cum_volume"
     ).join(stored, ["contract_name", "download_date"], "left")
-    return rows.groupBy("contract_name", "download_date").applyInPandas(_replay_group, _REPLAY_SCHEMA)
+    rows = rows.withColumn("_group", F.pmod(F.xxhash64("contract_name"), F.lit(buckets)))
+    return rows.groupBy("download_date", "_group").applyInPandas(_replay_group, _REPLAY_SCHEMA)

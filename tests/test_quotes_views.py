@@ -1,3 +1,4 @@
+import pandas as pd
 import pytest
 
 from chainlens.operators import quality, quality_sql, rankings, rankings_sql, volume, volume_sql
@@ -80,3 +81,31 @@ def test_incremental_volume_running_maximum(spark):
     ).selectExpr("*", "CAST(ts AS TIMESTAMP_NTZ) AS download_ts", "DATE'2025-03-03' AS download_date")
     got = [r.volume for r in volume.incremental_volume(q).orderBy("pull_id").collect()]
     assert got == [4, 6, 0, 0, 2, 0]
+
+
+def _brute_replay(base):
+    quotes = run_sql(base, "SELECT pull_id, row_pos, contract_name, download_date, download_ts, cum_volume FROM option_quotes")
+    stored = run_sql(base, "SELECT contract_name, download_date, sum(volume) AS s FROM quote_history "
+                           "WHERE volume IS NOT NULL GROUP BY ALL")
+    sums = {(r.contract_name, r.download_date): int(r.s) for r in stored.itertuples()}
+    out = []
+    pulls = quotes.sort_values(["download_ts", "pull_id"]).groupby(["download_ts", "pull_id"], sort=False)
+    for _, pull in pulls:
+        assigned = {}
+        for r in pull.itertuples():
+            key = (r.contract_name, r.download_date)
+            before = sums.get(key, 0)
+            v = 0 if pd.isna(r.cum_volume) else max(0, int(r.cum_volume) - before)
+            assigned[key] = assigned.get(key, 0) + v
+            out.append((r.pull_id, r.row_pos, r.contract_name, pd.Timestamp(r.download_date).date(), v))
+        for key, v in assigned.items():
+            sums[key] = sums.get(key, 0) + v
+    return sorted(out)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_legacy_replay_matches_cycle_by_cycle_replay(spark, request, which):
+    base = request.getfixturevalue(which)
+    got = volume.legacy_replay_increments(_q(spark, base), _h(spark, base))
+    rows = sorted((r.pull_id, r.row_pos, r.contract_name, r.download_date, r.volume) for r in got.collect())
+    assert rows == _brute_replay(base)
