@@ -41,79 +41,98 @@ def _symbols(spark, base):
 
 # Activity statistics over the stored history.
 def assign_bucket(spark: SparkSession, base: str) -> DataFrame:
+    """Each distinct pull with the start of its right-closed 15-minute trading bucket."""
     return activity.assign_bucket(_hist(spark, base))
 
 
 def volume_by_bucket(spark, base):
+    """Stored volume and pull count per symbol, day and 15-minute bucket."""
     return activity.volume_by_bucket(_hist(spark, base))
 
 
 def heatmap_wide(spark, base):
+    """Bucket volumes with one column per bucket, b0945 to b1600."""
     return activity.heatmap_wide(_hist(spark, base))
 
 
 def eod_volume(spark, base):
+    """Total stored volume per symbol and day, every pull counted."""
     return activity.eod_volume(_hist(spark, base))
 
 
 def pull_counts(spark, base):
+    """Distinct pull times per symbol and day."""
     return activity.pull_counts(_hist(spark, base))
 
 
 def activity_scores(spark, base):
+    """26 bucket scores per symbol-day against its busiest bucket; -1 for no data."""
     return activity.activity_scores(_hist(spark, base))
 
 
 def activity_tags(spark, base):
+    """Running count of pulls with new volume per symbol-day."""
     return activity.activity_tags(_hist(spark, base))
 
 
 def activity_gaps(spark, base):
+    """Shortest and longest time between pulls with new volume."""
     return activity.activity_gaps(_hist(spark, base))
 
 
 def intraday_volume_profile(spark, base):
+    """Each day's volume over all symbols per bucket, with its share."""
     return activity.intraday_volume_profile(_hist(spark, base))
 
 
 def daily_symbol_statistics(spark, base):
+    """Per symbol-day: volume, pulls, active pulls and gaps between them."""
     return activity.daily_symbol_statistics(_hist(spark, base))
 
 
 def bucket_coverage(spark, base):
+    """Buckets covered, pulls in buckets, first and last pull per symbol-day."""
     return activity.bucket_coverage(_hist(spark, base))
 
 
 def volume_by_pull(spark, base):
+    """Stored volume of each symbol at each pull time."""
     return activity.volume_by_pull(_hist(spark, base))
 
 
 def daily_activity_heatmap(spark, base):
+    """The heat map: bucket scores with the symbol's collection shard, by shard."""
     return _heatmap(_hist(spark, base), _symbols(spark, base))
 
 
 # Volume conversion.
 def incremental_volume(spark, base):
+    """New volume of each snapshot row against its contract-day's running maximum."""
     return volume.incremental_volume(_quotes(spark, base))
 
 
 def apply_snapshot(spark, base):
+    """Each pull diffed alone against the stored per-contract sums."""
     return volume.apply_snapshot(_quotes(spark, base), _hist(spark, base))
 
 
 def recorded_volume(spark, base):
+    """Stored increments summed per contract and day."""
     return volume.recorded_volume(_hist(spark, base))
 
 
 def contract_day_volume(spark, base):
+    """Per contract-day: highest cumulative value, pulls, first and last pull."""
     return volume.contract_day_volume(_quotes(spark, base))
 
 
 def history_overcount_check(spark, base):
+    """Contract-days whose stored increments exceed the highest value seen."""
     return volume.history_overcount_check(_hist(spark, base), _quotes(spark, base))
 
 
 def combined_history(spark, base):
+    """Stored and new snapshot rows in one table by column name."""
     cols = [
         "pull_id", "row_pos", "symbol", "resolved_symbol", "contract_name", "option_type",
         "expiration_label", "download_ts", "download_date", "source", "underlying_price",
@@ -124,194 +143,240 @@ def combined_history(spark, base):
 
 
 def legacy_replay_increments(spark, base):
+    """The old collector's increments, double counting included."""
     return volume.legacy_replay_increments(_quotes(spark, base), _hist(spark, base))
 
 
 # Snapshot quality.
 def in_session(spark, base):
+    """Pulls stamped strictly inside the weekday collection session."""
     return quality.in_session(_quotes(spark, base))
 
 
 def late_pulls(spark, base):
+    """Pulls stamped outside the session, with the reason."""
     return quality.late_pulls(_quotes(spark, base))
 
 
 def volume_dips(spark, base):
+    """Per symbol-day: rows with missing volume or volume below an earlier value."""
     return quality.volume_dips(_quotes(spark, base))
 
 
 def dedupe_snapshots(spark, base):
+    """One row per pull and contract: the first listing."""
     return quality.dedupe_snapshots(_quotes(spark, base))
 
 
 def pull_cadence(spark, base):
+    """Per symbol-day: pull times and the gaps between them."""
     return quality.pull_cadence(_quotes(spark, base))
 
 
 def symbol_renames(spark, base):
+    """Tickers collected under a different ticker after a rename."""
     return quality.symbol_renames(_quotes(spark, base))
 
 
 def parse_quote_cells(spark, base):
+    """Typed price, percent change, volatility and expiry date of each row."""
     return quality.parse_quote_cells(_quotes(spark, base))
 
 
 def underlying_price_series(spark, base):
+    """The underlying's price at each pull."""
     return quality.underlying_price_series(_quotes(spark, base))
 
 
 def quarantine_bad_quotes(spark, base):
+    """Rows breaking a validation rule, written to a quarantine table."""
     bad, _ = jobs.quarantine_bad_quotes(_quotes(spark, base), fresh_dir(spark, "quote-quarantine"))
     return bad
 
 
 # Rankings.
 def top_contracts_by_volume(spark, base):
+    """The five most traded contracts per symbol and day."""
     return rankings.top_contracts_by_volume(_quotes(spark, base))
 
 
 def top_symbols_by_volume(spark, base):
+    """The ten symbols with the most option volume per day."""
     return rankings.top_symbols_by_volume(_quotes(spark, base))
 
 
 def expiry_volume_profile(spark, base):
+    """Per symbol-day, volume and contracts per expiration label."""
     return rankings.expiry_volume_profile(_quotes(spark, base))
 
 
 def put_call_volume(spark, base):
+    """Daily call and put volume per symbol and their ratio."""
     return rankings.put_call_volume(_quotes(spark, base))
 
 
 def approx_distinct_contracts(spark, base):
+    """Approximate distinct contracts quoted per day."""
     return rankings.approx_distinct_contracts(_quotes(spark, base))
 
 
 def approx_pull_gap_quantiles(spark, base):
+    """Approximate quantiles of the time between pulls per symbol."""
     return rankings.approx_pull_gap_quantiles(_quotes(spark, base))
 
 
 # Symbol lists.
 def universe_freshness(spark, base):
+    """Whether the stored symbol list is up to date for the given day."""
     return universe.universe_freshness(read_table_or_empty(spark, base, "symbol_history"), FRESHNESS_DAY)
 
 
 def latest_universe(spark, base):
+    """The newest stored symbol list, each symbol once, in list order."""
     return universe.latest_universe(_symbols(spark, base))
 
 
 def assign_shards(spark, base):
+    """Collection shard of each symbol of the newest list."""
     return universe.assign_shards(_symbols(spark, base))
 
 
 def select_shard(spark, base):
+    """The symbols of shard 0 of the newest list."""
     return universe.select_shard(_symbols(spark, base), 0)
 
 
 def restrict_to_symbols(spark, base):
+    """Stored rows of symbols on the newest list."""
     rows = universe.restrict_to_symbols(_hist(spark, base), universe.latest_universe(_symbols(spark, base)))
     return rows.select("pull_id", "row_pos", "symbol", "contract_name", "download_ts", "volume")
 
 
 def attach_shards(spark, base):
+    """Per symbol-day volume with the symbol's shard, sorted by shard."""
     return universe.attach_shards(_hist(spark, base), _symbols(spark, base))
 
 
 def shard_outages(spark, base):
+    """Buckets in which no symbol of a shard was pulled on a day."""
     return universe.shard_outages(_hist(spark, base), _symbols(spark, base))
 
 
 def universe_changes(spark, base):
+    """Symbols added to or removed from the list between stored days."""
     return universe.universe_changes(_symbols(spark, base))
 
 
 def select_quotes(spark, base):
+    """One day's stored rows with known volume for that day's listed symbols."""
     rows = universe.select_quotes(_hist(spark, base), _symbols(spark, base), SELECTED_DAY)
     return rows.select("pull_id", "row_pos", "symbol", "contract_name", "download_ts", "volume")
 
 
 def build_universe(spark, base):
+    """Each index page's list: members of its two tables, then the extras."""
     return pages.build_universe(_t(spark, base, "index_pages"))
 
 
 def extract_constituents(spark, base):
+    """Members read from the first two tables of each index page."""
     return pages.extract_constituents(_t(spark, base, "index_pages"))
 
 
 # Archived pages.
 def extract_page_tables(spark, base):
+    """Every complete body row of every table of every archived page."""
     return pages.extract_page_tables(_t(spark, base, "chain_pages"))
 
 
 def chain_tables(spark, base):
+    """Tables with exactly ten header cells, with their body row counts."""
     return pages.chain_tables(_t(spark, base, "chain_pages"))
 
 
 def validate_chain_pages(spark, base):
+    """A status for every page load; unusable pages go to quarantine."""
     return jobs.validate_chain_pages(_t(spark, base, "chain_pages"), fresh_dir(spark, "page-quarantine"))
 
 
 def drop_empty_expiries(spark, base):
+    """Landed pages whose first table is empty, which the collector skips."""
     return pages.drop_empty_expiries(_t(spark, base, "chain_pages"))
 
 
 def classify_option_type(spark, base):
+    """Call or Put of each chain table by the collector's and the suffix rule."""
     return pages.classify_option_type(_t(spark, base, "chain_pages"))
 
 
 def extract_expirations(spark, base):
+    """Non-empty options of each page's expiry dropdown."""
     return pages.extract_expirations(_t(spark, base, "chain_pages"))
 
 
 def extract_quote_header(spark, base):
+    """Underlying price and market notice of each page."""
     return pages.extract_quote_header(_t(spark, base, "chain_pages"))
 
 
 def collect_quotes_from_pages(spark, base):
+    """Typed snapshot rows from accepted pages, written as the snapshot table."""
     return jobs.collect_quotes_from_pages(_t(spark, base, "chain_pages"), fresh_dir(spark, "snapshots"))
 
 
 # Request log and timings.
 def accepted_pages(spark, base):
+    """The first exact landing within the allowed tries for each requested page."""
     return fetch.accepted_pages(_t(spark, base, "fetch_log"))
 
 
 def resolve_symbols(spark, base):
+    """Per pull: ok, renamed, not found or 404, and the ticker its data belongs to."""
     return fetch.resolve_symbols(_t(spark, base, "fetch_log"))
 
 
 def pull_outcomes(spark, base):
+    """Per pull outcome written as a status table."""
     return jobs.write_pull_outcomes(_t(spark, base, "fetch_log"), fresh_dir(spark, "pull-outcomes"))
 
 
 def fetch_retry_summary(spark, base):
+    """Per day: requests, failed landings, retried and exhausted pages."""
     return fetch.fetch_retry_summary(_t(spark, base, "fetch_log"))
 
 
 def plan_chain_pages(spark, base):
+    """One option-page request URL per listed expiry."""
     return fetch.plan_chain_pages(_t(spark, base, "expiry_lists"), BASE_URL)
 
 
 def stage_timing_summary(spark, base):
+    """Count, total, minimum, mean and maximum seconds per stage."""
     return fetch.stage_timing_summary(_t(spark, base, "stage_timings"))
 
 
 def approx_stage_time_quantiles(spark, base):
+    """Approximate median and 95th percentile per stage."""
     return fetch.approx_stage_time_quantiles(_t(spark, base, "stage_timings"))
 
 
 # Sinks.
 def export_quotes_csv(spark, base):
+    """Snapshot rows written as numbered CSV, read back."""
     return jobs.export_quotes_csv(_quotes(spark, base), fresh_dir(spark, "quotes-csv"))
 
 
 def table_write_modes(spark, base):
+    """What append, overwrite and errorifexists do to the history sink."""
     return jobs.table_write_modes(_quotes(spark, base), fresh_dir(spark, "write-modes"))
 
 
 # Added analyses.
 def half_volume_time(spark, base):
+    """The first bucket by which half of a symbol-day's bucketed volume traded."""
     return activity.half_volume_time(_hist(spark, base))
 
 
 def expiry_coverage(spark, base):
+    """Per listed symbol-day: expiries listed, loaded and never loaded."""
     return fetch.expiry_coverage(_t(spark, base, "expiry_lists"), _t(spark, base, "chain_pages"))
