@@ -47,6 +47,7 @@ def stream_incremental_volume_in_state_store(spark: SparkSession, base: str) ->
 
 
 def stream_volume_by_bucket(spark: SparkSession, base: str) -> DataFrame:
+    """Running 15-minute volume per symbol, day and bucket, kept as an upserted table."""
     work = fresh_dir(spark, "stream-buckets")
     stream = volume_streams.stream_volume_by_bucket(stream_table(spark, base, "quote_history"))
     writer = stream.writeStream.outputMode("update").foreachBatch(volume_streams.upsert_bucket_volumes(f"{work}/out"))
@@ -55,6 +56,7 @@ def stream_volume_by_bucket(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_activity_heatmap(spark: SparkSession, base: str) -> DataFrame:
+    """Live heat map: bucket scores re-scored per symbol-day as increments arrive."""
     work = fresh_dir(spark, "stream-heatmap")
     stream = volume_streams.stream_bucket_matrix(stream_table(spark, base, "quote_history"))
     writer = stream.writeStream.outputMode("update").foreachBatch(volume_streams.upsert_heatmap(f"{work}/out"))
@@ -63,6 +65,7 @@ def stream_activity_heatmap(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_dedupe_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    """Snapshot rows written once each, re-ingested copies dropped."""
     work = fresh_dir(spark, "stream-dedupe")
     stream = volume_streams.stream_dedupe_snapshots(stream_table(spark, base, "option_quotes"))
     run_available(stream.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/ckpt")
@@ -71,6 +74,7 @@ def stream_dedupe_snapshots(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_in_universe(spark: SparkSession, base: str) -> DataFrame:
+    """Snapshot rows of symbols on the list in force for their day, list re-read per batch."""
     work = fresh_dir(spark, "stream-universe")
     writer = stream_table(spark, base, "option_quotes").writeStream.foreachBatch(
         in_universe_sink(table_path(base, "symbol_history"), f"{work}/out")
@@ -81,6 +85,7 @@ def stream_in_universe(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_validate_pages(spark: SparkSession, base: str) -> DataFrame:
+    """A status for every arriving page; pages that are not ok go to quarantine."""
     work = fresh_dir(spark, "stream-pages")
     writer = stream_table(spark, base, "chain_pages").writeStream.foreachBatch(
         page_streams.page_validation_sink(f"{work}/status", f"{work}/quarantine")
@@ -90,6 +95,7 @@ def stream_validate_pages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_pull_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """Per-pull outcome kept current while page requests arrive."""
     work = fresh_dir(spark, "stream-outcomes")
     stream = page_streams.stream_pull_outcomes(stream_table(spark, base, "fetch_log"))
     writer = stream.writeStream.outputMode("update").foreachBatch(page_streams.upsert_pull_outcomes(f"{work}/out"))
