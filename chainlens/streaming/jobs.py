@@ -97,10 +97,10 @@ def stream_validate_pages(spark: SparkSession, base: str) -> DataFrame:
 def stream_pull_outcomes(spark: SparkSession, base: str) -> DataFrame:
     """Per-pull outcome kept current while page requests arrive."""
     work = fresh_dir(spark, "stream-outcomes")
-    stream = page_streams.stream_pull_outcomes(stream_table(spark, base, "fetch_log"))
-    writer = stream.writeStream.outputMode("update").foreachBatch(page_streams.upsert_pull_outcomes(f"{work}/out"))
+    stream = page_streams.stream_pull_partials(stream_table(spark, base, "fetch_log"))
+    writer = stream.writeStream.outputMode("update").foreachBatch(page_streams.upsert_pull_partials(f"{work}/partials"))
     run_available(writer, f"{work}/ckpt")
-    return _read_back(spark, f"{work}/out", ["pull_id", "symbol", "outcome", "pages_ok", "requests"])
+    return page_streams.outcomes_from_partials(spark.read.parquet(f"{work}/partials"))
 
 
 def stream_late_pull_quarantine(spark: SparkSession, base: str, delay: str = "1 hour") -> DataFrame:

@@ -13,7 +13,7 @@ from chainlens.plans.jobs import batch_days, history_for_days
 from chainlens.schemas import QUOTE_HISTORY
 from chainlens.session import cut_lineage
 from chainlens.sources.sinks import write_table
-from chainlens.streaming.common import upsert_by_key, write_batch_partition
+from chainlens.streaming.common import EVENT_TIME, upsert_by_key, with_event_time, write_batch_partition
 
 
 def page_validation_sink(status_path: str, quarantine_path: str):
@@ -27,24 +27,40 @@ def page_validation_sink(status_path: str, quarantine_path: str):
     return sink
 
 
-def stream_pull_outcomes(fetch_log: DataFrame) -> DataFrame:
-    """Running per-pull outcome over a stream of page requests, emitted as updates.
+def stream_pull_partials(fetch_log: DataFrame, watermark: str = "1 hour") -> DataFrame:
+    """Running per-(pull, day) partial outcome over a stream of page requests, as updates.
 
     Streams allow one aggregation, so the per-page landing test is carried as two sets of
-    expiry URLs per pull (requested, and landed exactly); a pull requests a bounded number
-    of expiry pages, so the sets stay small.
+    expiry URLs (requested, and landed exactly); a pull requests a bounded number of
+    expiry pages, so the sets stay small. The event-time day is part of the key, so the
+    state of a day is dropped once the watermark passes its end; a pull whose requests
+    cross midnight has one partial per day, combined by :func:`outcomes_from_partials`.
     """
     expiry = F.col("requested_url").contains(EXPIRY_MARK)
     landed = F.coalesce(F.col("landed_url") == F.col("requested_url"), F.lit(False))
-    agg = fetch_log.groupBy("pull_id").agg(
+    rows = with_event_time(fetch_log, "fetched_at").withWatermark(EVENT_TIME, watermark)
+    return rows.groupBy("pull_id", F.window(EVENT_TIME, "1 day")).agg(
+        F.min(F.to_date("fetched_at")).alias("fetch_day"),
         F.min("symbol").alias("symbol"),
-        F.max(F.coalesce(F.col("lookup_result_url").isNotNull() & ~F.col("lookup_result_url").contains("/quote/"), F.lit(False))).alias("_nf"),
-        F.max(F.coalesce(F.col("has_options") == F.lit(False), F.lit(False))).alias("_no"),
-        F.collect_set(F.when(expiry, F.col("requested_url"))).alias("_asked"),
-        F.collect_set(F.when(expiry & landed, F.col("requested_url"))).alias("_got"),
+        F.max(F.coalesce(F.col("lookup_result_url").isNotNull() & ~F.col("lookup_result_url").contains("/quote/"), F.lit(False))).alias("not_found"),
+        F.max(F.coalesce(F.col("has_options") == F.lit(False), F.lit(False))).alias("no_options"),
+        F.collect_set(F.when(expiry, F.col("requested_url"))).alias("asked"),
+        F.collect_set(F.when(expiry & landed, F.col("requested_url"))).alias("got"),
         F.count(F.lit(1)).alias("requests"),
+    ).drop("window")
+
+
+def outcomes_from_partials(partials: DataFrame) -> DataFrame:
+    """Per pull: outcome, pages read and requests, combined from its per-day partials."""
+    per_pull = partials.groupBy("pull_id").agg(
+        F.min("symbol").alias("symbol"),
+        F.max("not_found").alias("_nf"),
+        F.max("no_options").alias("_no"),
+        F.array_distinct(F.flatten(F.collect_list("asked"))).alias("_asked"),
+        F.array_distinct(F.flatten(F.collect_list("got"))).alias("_got"),
+        F.sum("requests").alias("requests"),
     )
-    flags = agg.select(
+    flags = per_pull.select(
         "pull_id", "symbol", "_nf", "_no",
         (F.size(F.array_except("_asked", "_got")) > 0).alias("_ex"),
         F.size("_got").cast("long").alias("pages_ok"), "requests",
@@ -54,12 +70,11 @@ def stream_pull_outcomes(fetch_log: DataFrame) -> DataFrame:
     )
 
 
-def upsert_pull_outcomes(target: str, parts: int = 64):
-    """foreachBatch function keeping a per-pull outcome table current."""
+def upsert_pull_partials(target: str):
+    """foreachBatch function keeping the per-(pull, day) partials table current."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn("pull_part", F.pmod(F.xxhash64("pull_id"), F.lit(parts)))
-        upsert_by_key(keyed, target, ["pull_id"], "pull_part")
+        upsert_by_key(batch, target, ["pull_id", "fetch_day"], "fetch_day")
 
     return sink
 

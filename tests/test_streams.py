@@ -2,6 +2,7 @@
 
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from chainlens.operators import activity, volume
@@ -112,3 +113,28 @@ def test_late_rows_are_quarantined_not_dropped(spark, sf001):
     accepted = spark.read.parquet(f"{work}/acc")
     assert late.count() == quotes.where(F.col("download_date") == F.lit(days[0])).count()
     assert late.count() + accepted.count() == quotes.count()
+
+
+def test_pull_outcome_stream_equals_batch_across_restart(spark, sf001):
+    from chainlens.operators.fetch import pull_outcomes
+    from chainlens.schemas import FETCH_LOG
+    from chainlens.streaming import pages as page_streams
+
+    log = read_table(spark, sf001, "fetch_log")
+    src, work = tempfile.mkdtemp(), tempfile.mkdtemp()
+    # Split the small test log in two halves by time, the second arriving after a stop.
+    ordered = log.withColumn("_half", F.ntile(2).over(Window.orderBy("fetched_at", "fetch_id")))
+    ordered.where("_half = 1").drop("_half").coalesce(1).write.parquet(f"{src}/part00")
+
+    def run():
+        stream = spark.readStream.schema(FETCH_LOG).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
+        writer = page_streams.stream_pull_partials(stream).writeStream.outputMode("update").foreachBatch(
+            page_streams.upsert_pull_partials(f"{work}/partials"))
+        run_available(writer, f"{work}/ckpt")
+
+    run()
+    ordered.where("_half = 2").drop("_half").coalesce(1).write.parquet(f"{src}/part01")
+    run()
+    cols = ["pull_id", "symbol", "outcome", "pages_ok", "requests"]
+    got = _sorted_rows(page_streams.outcomes_from_partials(spark.read.parquet(f"{work}/partials")), cols)
+    assert got == _sorted_rows(pull_outcomes(log), cols)
