@@ -38,8 +38,12 @@ def with_global_position(
     and the rows come from the same materialised order. Rows equal in all order columns
     are interchangeable: their positions are consecutive.
     """
+    # The scan-order id breaks ties, so range partitioning can split a long run of rows
+    # with equal order keys (such as many copies of one row) over several partitions.
+    tie = F.monotonically_increasing_id().alias("_tie")
     tagged = cut_lineage(
-        df.orderBy(*order_cols).withColumn("_rid", F.monotonically_increasing_id())
+        df.select("*", tie).orderBy(*order_cols, "_tie").drop("_tie")
+        .withColumn("_rid", F.monotonically_increasing_id())
     )
     tagged = tagged.withColumn("_part", F.shiftright("_rid", _ROW_BITS)).withColumn(
         "_idx", F.col("_rid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
@@ -59,3 +63,22 @@ def with_global_position(
     if total_col:
         out = out.withColumn(total_col, F.col("_total"))
     return out.drop("_rid", "_part", "_idx", "_offset", "_total")
+
+
+def collapse_copies(df: DataFrame, count_col: str = "_copies") -> DataFrame:
+    """Exact copies of a row become one row carrying their number.
+
+    The aggregation is combined map-side before the shuffle, so even a run of copies
+    holding a large share of a table reaches the next stage as a single row.
+    """
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col))
+
+
+def expand_copies(df: DataFrame, count_col: str = "_copies", later_values: dict | None = None) -> DataFrame:
+    """Repeats each row ``count_col`` times; columns in ``later_values`` take the given
+    value on every copy after the first. The count column is dropped."""
+    idx = "_copy"
+    out = df.withColumn(idx, F.explode(F.sequence(F.lit(1), F.col(count_col).cast("int"))))
+    for name, value in (later_values or {}).items():
+        out = out.withColumn(name, F.when(F.col(idx) == 1, F.col(name)).otherwise(value))
+    return out.drop(idx, count_col)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlens.functions.volume import clamped_delta
+from chainlens.operators.common import collapse_copies, expand_copies
 from chainlens.session import ensure_importable
 
 CONTRACT_DAY = ["symbol", "download_date", "contract_name"]
@@ -39,10 +40,12 @@ def incremental_volume(quotes: DataFrame) -> DataFrame:
     cumulative value gives 0. The window is partitioned by contract, so even a heavy
     symbol spreads over as many partitions as it has contracts.
     """
-    return quotes.select(
-        "pull_id", "row_pos", "symbol", "contract_name", "download_ts", "download_date",
-        "cum_volume", clamped_delta("cum_volume", _earlier_max()).alias("volume"),
-    )
+    rows = collapse_copies(quotes.select(
+        "pull_id", "row_pos", "symbol", "contract_name", "download_ts", "download_date", "cum_volume"
+    ))
+    # A copy follows its original at once, so it adds nothing: only the first gets volume.
+    with_volume = rows.withColumn("volume", clamped_delta("cum_volume", _earlier_max()))
+    return expand_copies(with_volume, later_values={"volume": F.lit(0).cast("long")})
 
 
 def recorded_volume(history: DataFrame) -> DataFrame:
@@ -63,9 +66,10 @@ def increments_against_history(quotes: DataFrame, history: DataFrame) -> DataFra
     share one hash partitioning.
     """
     sums = recorded_volume(history).select(*CONTRACT_DAY, F.col("recorded").alias("_stored"))
-    joined = quotes.join(sums, CONTRACT_DAY, "left")
+    joined = collapse_copies(quotes).join(sums, CONTRACT_DAY, "left")
     base = F.greatest(F.coalesce(F.col("_stored"), F.lit(0).cast("long")), _earlier_max())
-    return joined.withColumn("volume", clamped_delta("cum_volume", base)).drop("_stored")
+    with_volume = joined.withColumn("volume", clamped_delta("cum_volume", base)).drop("_stored")
+    return expand_copies(with_volume, later_values={"volume": F.lit(0).cast("long")})
 
 
 def record_volume_increments(quotes: DataFrame, history: DataFrame) -> DataFrame:
@@ -82,16 +86,12 @@ def apply_snapshot(quotes: DataFrame, history: DataFrame) -> DataFrame:
     listed twice in one pull is diffed against the larger of S and its earlier listing,
     so it counts once. Other pulls are not consulted.
     """
-    from chainlens.operators.quality import first_copies
-
-    listing = ["pull_id", "contract_name"]
-    w = Window.partitionBy(*listing).orderBy("row_pos").rowsBetween(Window.unboundedPreceding, -1)
-    # Copies sit next to their original and carry its value, so they change no maximum.
-    rows = quotes.select(
-        "*", first_copies(listing, ["row_pos"]).alias("_first"), F.max("cum_volume").over(w).alias("_earlier")
-    ).where(F.col("_first"))
+    rows = quotes.dropDuplicates(ROW_KEY)
     sums = recorded_volume(history).select(*CONTRACT_DAY, F.col("recorded").alias("baseline"))
-    earlier = F.col("_earlier")
+    w = Window.partitionBy("pull_id", "contract_name").orderBy("row_pos").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    earlier = F.max("cum_volume").over(w)
     joined = rows.join(sums, CONTRACT_DAY, "left").withColumn(
         "baseline", F.coalesce(F.col("baseline"), F.lit(0).cast("long"))
     )
@@ -148,7 +148,9 @@ def merged_history(quotes: DataFrame, history: DataFrame) -> DataFrame:
     return kept.unionByName(new_rows)
 
 
-_REPLAY_SCHEMA = "pull_id long, row_pos int, contract_name string, download_date date, volume long"
+_REPLAY_SCHEMA = (
+    "pull_id long, row_pos int, contract_name string, download_date date, volume long, _copies long"
+)
 
 
 def _replay_group(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -158,7 +160,7 @@ def _replay_group(pdf: pd.DataFrame) -> pd.DataFrame:
     contract-day grows by everything its previous pull assigned.
     """
     if pdf.empty:
-        return pd.DataFrame({c: [] for c in ["pull_id", "row_pos", "contract_name", "download_date", "volume"]})
+        return pd.DataFrame({c: [] for c in ["pull_id", "row_pos", "contract_name", "download_date", "volume", "_copies"]})
     order = np.lexsort((
         pdf["row_pos"].to_numpy(), pdf["pull_id"].to_numpy(),
         pdf["download_ts"].to_numpy(), pdf["contract_name"].to_numpy(),
@@ -168,6 +170,7 @@ def _replay_group(pdf: pd.DataFrame) -> pd.DataFrame:
     pulls = pdf["pull_id"].tolist()
     stored = pdf["_stored"].to_numpy(dtype="float64", na_value=np.nan).tolist()
     cum = pdf["cum_volume"].to_numpy(dtype="float64", na_value=np.nan).tolist()
+    copies = pdf["_copies"].tolist()
     out = [0] * len(cum)
     contract = pull = None
     total = pending = 0
@@ -182,13 +185,14 @@ def _replay_group(pdf: pd.DataFrame) -> pd.DataFrame:
             pending = 0
         if not math.isnan(c):
             out[i] = max(0, int(c) - total)
-            pending += out[i]
+            pending += out[i] * copies[i]  # every copy stores the same value
     return pd.DataFrame({
         "pull_id": pdf["pull_id"].to_numpy(),
         "row_pos": pdf["row_pos"].to_numpy(),
         "contract_name": pdf["contract_name"].to_numpy(),
         "download_date": pdf["download_date"].to_numpy(),
         "volume": np.asarray(out, dtype="int64"),
+        "_copies": pdf["_copies"].to_numpy(),
     })
 
 
@@ -200,7 +204,8 @@ def legacy_replay_increments(quotes: DataFrame, history: DataFrame, groups_per_d
     values. With several listings per pull this is not a running maximum, so contract-days
     are replayed in order by a grouped pandas function. Groups are (day, hash bucket of the
     contract name) with ``groups_per_day`` buckets (default: the shuffle partition count),
-    so each Python call handles many contracts and a contract-day never splits.
+    so each Python call handles many contracts and a contract-day never splits. Exact
+    copies are collapsed (with their count) before the shuffle and expanded after.
     """
     spark = quotes.sparkSession
     ensure_importable(spark)
@@ -210,8 +215,9 @@ def legacy_replay_increments(quotes: DataFrame, history: DataFrame, groups_per_d
         .groupBy("contract_name", "download_date")
         .agg(F.sum("volume").alias("_stored"))
     )
-    rows = quotes.select(
+    rows = collapse_copies(quotes.select(
         "pull_id", "row_pos", "contract_name", "download_date", "download_ts", "cum_volume"
-    ).join(stored, ["contract_name", "download_date"], "left")
+    )).join(stored, ["contract_name", "download_date"], "left")
     rows = rows.withColumn("_group", F.pmod(F.xxhash64("contract_name"), F.lit(buckets)))
-    return rows.groupBy("download_date", "_group").applyInPandas(_replay_group, _REPLAY_SCHEMA)
+    replayed = rows.groupBy("download_date", "_group").applyInPandas(_replay_group, _REPLAY_SCHEMA)
+    return expand_copies(replayed)

@@ -167,15 +167,16 @@ def increment_sink(out_path: str, state_path: str):
     from pyspark.sql import Window
 
     from chainlens.functions.volume import clamped_delta
+    from chainlens.operators.common import collapse_copies, expand_copies
     from chainlens.operators.volume import CONTRACT_DAY, ROW_ORDER
     from chainlens.streaming.common import write_batch_partition
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # Used twice (increments, maxima); a micro-batch re-reads its own source files if lost.
-        batch_rows = batch.select(
+        batch_rows = collapse_copies(batch.select(
             "pull_id", "row_pos", "symbol", "contract_name", "download_ts", "download_date", "cum_volume"
-        ).persist()
+        )).persist()
         seen = _state_maxima(spark, state_path, batch_rows.select("download_date").distinct(), batch_id)
         if seen is not None:
             rows = batch_rows.join(seen, CONTRACT_DAY, "left")
@@ -183,10 +184,10 @@ def increment_sink(out_path: str, state_path: str):
             rows = batch_rows.withColumn("_seen", F.lit(None).cast("long"))
         w = Window.partitionBy(*CONTRACT_DAY).orderBy(*ROW_ORDER).rowsBetween(Window.unboundedPreceding, -1)
         base = F.greatest(F.col("_seen"), F.max("cum_volume").over(w))
-        out = rows.select(
-            "pull_id", "row_pos", "symbol", "contract_name", "download_date",
+        out = expand_copies(rows.select(
+            "pull_id", "row_pos", "symbol", "contract_name", "download_date", "_copies",
             clamped_delta("cum_volume", base).alias("volume"),
-        )
+        ), later_values={"volume": F.lit(0).cast("long")})
         write_batch_partition(out, batch_id, out_path)
         maxima = (
             batch_rows.where(F.col("cum_volume").isNotNull())
