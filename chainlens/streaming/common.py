@@ -54,8 +54,11 @@ def upsert_by_key(updates: DataFrame, target: str, keys: list[str], partition_co
     rows again and the table does not change.
     """
     spark = updates.sparkSession
-    updates = cut_lineage(updates)
+    # Used several times below; a lost block is recomputed from the micro-batch's source
+    # offsets, which the stream can always replay.
+    updates = updates.persist()
     if updates.isEmpty():
+        updates.unpersist()
         return
     try:
         stored = spark.read.schema(updates.schema).parquet(target)
@@ -76,3 +79,4 @@ def upsert_by_key(updates: DataFrame, target: str, keys: list[str], partition_co
         .partitionBy(partition_col)
         .parquet(target)
     )
+    updates.unpersist()
