@@ -133,3 +133,28 @@ def stream_collect_increments(spark: SparkSession, base: str, history_path: str)
     )
     run_available(writer, f"{work}/ckpt")
     return spark.read.parquet(f"{work}/appended").drop("batch_id")
+
+
+def start_live_collector(
+    spark: SparkSession,
+    pages_path: str,
+    history_path: str,
+    checkpoint: str,
+    appended_path: str,
+    every: str = "1 second",
+):
+    """Starts the collector as a continuously running stream and returns its query handle.
+
+    New page files arriving under ``pages_path`` are extracted, kept when stamped in the
+    session, turned into increments and appended to ``history_path`` every ``every``.
+    Stop it with ``query.stop()``; a restart with the same checkpoint resumes.
+    """
+    from chainlens.schemas import CHAIN_PAGES
+
+    stream = spark.readStream.schema(CHAIN_PAGES).parquet(pages_path)
+    return (
+        stream.writeStream.foreachBatch(page_streams.collect_increments_sink(history_path, appended_path))
+        .option("checkpointLocation", checkpoint)
+        .trigger(processingTime=every)
+        .start()
+    )

@@ -138,3 +138,21 @@ def test_pull_outcome_stream_equals_batch_across_restart(spark, sf001):
     cols = ["pull_id", "symbol", "outcome", "pages_ok", "requests"]
     got = _sorted_rows(page_streams.outcomes_from_partials(spark.read.parquet(f"{work}/partials")), cols)
     assert got == _sorted_rows(pull_outcomes(log), cols)
+
+
+def test_live_collector_appends_new_pages(spark, sf001):
+    from chainlens.streaming.jobs import start_live_collector
+
+    pages_dir, work = tempfile.mkdtemp(), tempfile.mkdtemp()
+    history = f"{work}/history"
+    read_table(spark, sf001, "quote_history").write.partitionBy("download_date").parquet(history)
+    before = spark.read.schema(QUOTE_HISTORY).parquet(history).count()
+    read_table(spark, sf001, "chain_pages").coalesce(1).write.parquet(f"{pages_dir}/batch0")
+    query = start_live_collector(spark, f"{pages_dir}/*", history, f"{work}/ckpt", f"{work}/appended")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    appended = spark.read.parquet(f"{work}/appended").count()
+    assert appended > 0
+    assert spark.read.schema(QUOTE_HISTORY).parquet(history).count() == before + appended
