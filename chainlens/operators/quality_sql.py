@@ -18,7 +18,7 @@ FROM option_quotes WHERE NOT {_IN_SESSION}
 VOLUME_DIPS_SQL = """
 WITH q AS (SELECT DISTINCT * FROM option_quotes),
 d AS (SELECT *, coalesce(cum_volume < max(cum_volume) OVER (
-          PARTITION BY symbol, download_date, contract_name ORDER BY download_ts, pull_id, row_pos
+          PARTITION BY download_date, contract_name ORDER BY download_ts, pull_id, row_pos
           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS dip FROM q)
 SELECT symbol, download_date, count(*) AS n_rows,
        count(*) FILTER (WHERE cum_volume IS NULL) AS null_rows,
