@@ -48,8 +48,10 @@ def ensure_importable(spark: SparkSession) -> None:
 
     Operators that run Python on executors (page parsing, grouped pandas functions,
     streaming state) reference functions of this package, so the executors' Python
-    workers must be able to import it. The package is zipped into the shared folder and
-    added with ``addPyFile``; a deployment that already installs it loses nothing.
+    workers must be able to import it. When the shared folder is a file-system path the
+    package is zipped there and added with ``addPyFile``. On a cluster whose shared folder
+    is a remote store, install the package on the executors (a wheel or ``--py-files``)
+    instead; nothing is written to a machine-local folder.
     """
     import os
     import zipfile
@@ -57,20 +59,19 @@ def ensure_importable(spark: SparkSession) -> None:
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
     target_dir = shared_dir(spark)
     if "://" in target_dir and not target_dir.startswith("file:"):
-        import tempfile
-
-        target_dir = tempfile.mkdtemp(prefix="chainlens-pyfiles-")  # driver side; Spark ships it
-    target_dir = target_dir.removeprefix("file:")
+        _SHIPPED.add(app)
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target_dir = target_dir.removeprefix("file://").removeprefix("file:")
     out_dir = os.path.join(target_dir, "chainlens-pyfiles", uuid.uuid4().hex[:12])
     os.makedirs(out_dir, exist_ok=True)
     archive = os.path.join(out_dir, "chainlens.zip")
     with zipfile.ZipFile(archive, "w") as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(archive)
