@@ -65,8 +65,19 @@ def stream_activity_heatmap(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_dedupe_snapshots(spark: SparkSession, base: str) -> DataFrame:
-    """Snapshot rows written once each, re-ingested copies dropped."""
+    """Snapshot rows written once each, re-ingested copies dropped however late they come."""
     work = fresh_dir(spark, "stream-dedupe")
+    writer = stream_table(spark, base, "option_quotes").writeStream.foreachBatch(
+        volume_streams.dedupe_sink(f"{work}/out", f"{work}/seen")
+    )
+    run_available(writer, f"{work}/ckpt")
+    return _read_back(spark, f"{work}/out", [
+        "pull_id", "row_pos", "symbol", "contract_name", "download_ts", "cum_volume"])
+
+
+def stream_dedupe_snapshots_in_state_store(spark: SparkSession, base: str) -> DataFrame:
+    """The same dedupe with Spark's state store, forgetting keys once the watermark passes."""
+    work = fresh_dir(spark, "stream-dedupe-state")
     stream = volume_streams.stream_dedupe_snapshots(stream_table(spark, base, "option_quotes"))
     run_available(stream.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/ckpt")
     return _read_back(spark, f"{work}/out", [

@@ -204,3 +204,44 @@ def increment_sink(out_path: str, state_path: str):
         batch_rows.unpersist()
 
     return sink
+
+
+def dedupe_sink(out_path: str, seen_path: str):
+    """foreachBatch function writing each (pull_id, row_pos) once, however late its copies come.
+
+    The keys already written live in a Parquet table partitioned by day and micro-batch
+    id. Batch N drops its own repeats (a map-side combined distinct), then the keys that
+    batches before N wrote for the same days (partition pruning keeps that to the batch's
+    days), and writes its rows and keys under ``batch_id=N``; a replay rewrites the same.
+    """
+    from pyspark.sql.utils import AnalysisException
+
+    from chainlens.streaming.common import write_batch_partition
+
+    columns = ["pull_id", "row_pos", "symbol", "contract_name", "download_ts", "download_date", "cum_volume"]
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select(*columns).dropDuplicates(["pull_id", "row_pos"]).persist()
+        try:
+            seen = spark.read.schema(
+                "pull_id long, row_pos int, download_date date, batch_id long"
+            ).parquet(seen_path)
+            seen.limit(1).collect()
+            days = rows.select("download_date").distinct()
+            earlier = seen.where(F.col("batch_id") < batch_id).join(days, "download_date", "left_semi")
+            fresh = rows.join(earlier.select("pull_id", "row_pos"), ["pull_id", "row_pos"], "left_anti")
+        except AnalysisException:
+            fresh = rows
+        write_batch_partition(fresh, batch_id, out_path)
+        (
+            rows.select("pull_id", "row_pos", "download_date")
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("download_date", "batch_id")
+            .parquet(seen_path)
+        )
+        rows.unpersist()
+
+    return sink

@@ -156,3 +156,19 @@ def test_live_collector_appends_new_pages(spark, sf001):
     appended = spark.read.parquet(f"{work}/appended").count()
     assert appended > 0
     assert spark.read.schema(QUOTE_HISTORY).parquet(history).count() == before + appended
+
+
+def test_dedupe_stream_drops_copies_arriving_days_later(spark, sf001):
+    from chainlens.streaming.volume import dedupe_sink
+
+    quotes = read_table(spark, sf001, "option_quotes")
+    days = _days(quotes)
+    src, work = tempfile.mkdtemp(), tempfile.mkdtemp()
+    _split_by_day(quotes, src, days)
+    # The first day is re-ingested once more after every other day has arrived.
+    quotes.where(F.col("download_date") == F.lit(days[0])).coalesce(1).write.parquet(f"{src}/part99")
+    stream = spark.readStream.schema(OPTION_QUOTES).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
+    run_available(stream.writeStream.foreachBatch(dedupe_sink(f"{work}/out", f"{work}/seen")), f"{work}/ckpt")
+    out = spark.read.parquet(f"{work}/out")
+    assert out.count() == quotes.select("pull_id", "row_pos").distinct().count()
+    assert out.select("pull_id", "row_pos").distinct().count() == out.count()
