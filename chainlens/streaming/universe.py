@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainlens.operators.common import checked_broadcast
 from chainlens.schemas import SYMBOL_HISTORY
 from chainlens.streaming.common import write_batch_partition
 
@@ -26,7 +27,12 @@ def rows_in_universe(rows: DataFrame, history: DataFrame) -> DataFrame:
         .where(F.col("_list").isNull() & F.col("as_of").isNotNull())
         .select(F.col("d").alias("download_date"), "as_of")
     )
-    members = history.select("as_of", "symbol").distinct()
+    # The lists in force are small; broadcasting them keeps a heavy symbol's rows where
+    # they are instead of shuffling them into one task.
+    members = checked_broadcast(
+        history.join(F.broadcast(mapping.select("as_of").distinct()), "as_of", "left_semi")
+        .select("as_of", "symbol").distinct()
+    )
     return (
         rows.join(F.broadcast(mapping), "download_date")
         .join(members, ["as_of", "symbol"], "left_semi")
