@@ -68,7 +68,7 @@ def stream_incremental_volume(quotes: DataFrame, watermark: str = "1 day") -> Da
     and dropped by an event-time timeout once the watermark passes the end of the day.
     Rows are processed in (download_ts, pull_id, row_pos) order within a micro-batch;
     emitted rows are never revised. Rows later than the watermark are dropped by Spark,
-    so route a stream through :func:`chainlens.streaming.routing.route_late_rows` first
+    so route a stream through :func:`chainlens.streaming.routing.late_row_router` first
     when late arrivals must be kept.
     """
     ensure_importable(quotes.sparkSession)
