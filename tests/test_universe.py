@@ -65,3 +65,22 @@ def test_heatmap_sorted_by_shard_nulls_last(spark, sf001):
     keys = [(r.shard is None, r.shard or 0, r.symbol, r.download_date, r.bucket) for r in rows]
     assert keys == sorted(keys)
     assert len(rows) % 26 == 0
+
+
+def test_missing_history_is_stale(spark, tmp_path):
+    from chainlens.sources.tables import read_table_or_empty
+
+    history = read_table_or_empty(spark, str(tmp_path), "symbol_history")
+    row = universe.universe_freshness(history, dt.date(2025, 3, 3)).collect()
+    assert len(row) == 1 and row[0].last_as_of is None and row[0].is_fresh is False
+
+
+def test_symbols_outside_the_list_keep_a_null_shard_and_sort_last(spark):
+    hist = spark.createDataFrame(
+        [(1, 0, "ZZ", "ZZ250321C00010000", dt.datetime(2025, 3, 3, 10), dt.date(2025, 3, 3), 4),
+         (2, 0, "AA", "AA250321C00010000", dt.datetime(2025, 3, 3, 10), dt.date(2025, 3, 3), 3)],
+        "pull_id long, row_pos int, symbol string, contract_name string, download_ts timestamp_ntz, "
+        "download_date date, volume long")
+    listed = spark.createDataFrame([("AA", dt.date(2025, 2, 28), 0)], "symbol string, as_of date, ord long")
+    rows = [(r.symbol, r.shard) for r in universe.attach_shards(hist, listed).collect()]
+    assert rows == [("AA", 0), ("ZZ", None)]
