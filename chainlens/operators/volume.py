@@ -144,8 +144,9 @@ def merged_history(quotes: DataFrame, history: DataFrame) -> DataFrame:
     # not the rows the batch replaces. A rerun over its own output then sees the same
     # baseline and computes the same increments again.
     kept = history.dropDuplicates(ROW_KEY).join(batch.select(*ROW_KEY), ROW_KEY, "left_anti")
-    new_rows = increments_against_history(batch, kept).select(*history.columns)
-    return kept.unionByName(new_rows)
+    new_rows = increments_against_history(batch, kept)
+    return kept.unionByName(new_rows.select(*[c for c in history.columns if c in new_rows.columns]),
+                            allowMissingColumns=True)
 
 
 _REPLAY_SCHEMA = (

@@ -53,6 +53,11 @@ OPTION_QUOTES = _fields(*_QUOTE_HEAD, ("cum_volume", LongType()), *_QUOTE_TAIL)
 # Stored history: volume is the increment recorded for that pull.
 QUOTE_HISTORY = _fields(*_QUOTE_HEAD, ("volume", LongType()), *_QUOTE_TAIL)
 
+# Stored history as written by this library: the increment plus the cumulative value it
+# came from, so a day's increments can be restated exactly. Files written without
+# cum_volume read it as null.
+STORED_HISTORY = _fields(*_QUOTE_HEAD, ("volume", LongType()), *_QUOTE_TAIL, ("cum_volume", LongType()))
+
 CHAIN_PAGES = _fields(
     ("page_id", LongType()),
     ("pull_id", LongType()),

@@ -10,7 +10,7 @@ from chainlens.operators.fetch import EXPIRY_MARK, outcome_of
 from chainlens.operators.pages import page_status, quotes_from_pages
 from chainlens.operators.volume import increments_against_history
 from chainlens.plans.jobs import batch_days, history_for_days
-from chainlens.schemas import QUOTE_HISTORY
+from chainlens.schemas import STORED_HISTORY
 from chainlens.session import cut_lineage
 from chainlens.sources.sinks import write_table
 from chainlens.streaming.common import EVENT_TIME, upsert_by_key, with_event_time, write_batch_partition
@@ -99,7 +99,7 @@ def collect_increments_sink(history_path: str, appended_path: str, **session_arg
             rows = rows.withColumn(name, F.col(name).cast("string"))
         rows = cut_lineage(rows)
         history = history_for_days(spark, history_path, batch_days(rows))
-        new_rows = increments_against_history(rows, history).select(*QUOTE_HISTORY.fieldNames())
+        new_rows = increments_against_history(rows, history).select(*STORED_HISTORY.fieldNames())
         fresh = cut_lineage(new_rows.join(history.select("pull_id", "row_pos").distinct(), ["pull_id", "row_pos"], "left_anti"))
         if not fresh.isEmpty():
             write_table(fresh, history_path, "append")

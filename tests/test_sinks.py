@@ -74,3 +74,18 @@ def test_refresh_symbol_list_appends_once(spark, sf001):
     assert added > 0
     assert spark.read.schema(SYMBOL_HISTORY).parquet(history).count() == before + added
     assert jobs.refresh_symbol_list(pages, history).count() == 0
+
+
+def test_appended_rows_keep_the_cumulative_value(spark, sf001):
+    from chainlens.schemas import STORED_HISTORY
+
+    history = tempfile.mkdtemp() + "/qh"
+    _copy(spark, sf001, "quote_history", history, "download_date")
+    quotes = read_table(spark, sf001, "option_quotes")
+    jobs.record_volume_increments(quotes, history)
+    stored = spark.read.schema(STORED_HISTORY).parquet(history)
+    appended = stored.join(quotes.select("pull_id").distinct(), "pull_id", "left_semi")
+    key = ["pull_id", "row_pos", "cum_volume"]
+    assert appended.select(*key).exceptAll(quotes.select(*key)).count() == 0
+    assert stored.join(quotes.select("pull_id").distinct(), "pull_id", "left_anti").where(
+        F.col("cum_volume").isNotNull()).count() == 0
