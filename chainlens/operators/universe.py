@@ -70,6 +70,12 @@ def restrict_to_symbols(quotes: DataFrame, symbols: DataFrame) -> DataFrame:
     return quotes.join(keys, "symbol", "left_semi")
 
 
+def order_by_shard(df: DataFrame, *then: str) -> DataFrame:
+    """Sorts by shard with missing shards last, then the given columns: a dead worker's
+    symbols then sit together as one band."""
+    return df.orderBy(F.asc_nulls_last("shard"), *then)
+
+
 def attach_shards(history: DataFrame, symbol_history: DataFrame, size: int = DEFAULT_SHARD_SIZE) -> DataFrame:
     """Each symbol-day's total volume with the symbol's shard in the newest list.
 
@@ -77,12 +83,8 @@ def attach_shards(history: DataFrame, symbol_history: DataFrame, size: int = DEF
     then symbol and day, so that a dead worker shows as a band.
     """
     shards = checked_broadcast(assign_shards(symbol_history, size).select("symbol", "shard"))
-    return (
-        eod_volume(history)
-        .join(shards, "symbol", "left")
-        .orderBy(F.asc_nulls_last("shard"), "symbol", "download_date")
-        .select(*SYMBOL_DAY, "volume", "shard")
-    )
+    joined = eod_volume(history).join(shards, "symbol", "left").select(*SYMBOL_DAY, "volume", "shard")
+    return order_by_shard(joined, "symbol", "download_date")
 
 
 def shard_outages(history: DataFrame, symbol_history: DataFrame, size: int = DEFAULT_SHARD_SIZE) -> DataFrame:

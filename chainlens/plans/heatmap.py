@@ -8,11 +8,10 @@ sorted by shard, so a collection worker that died shows as a band of -1 rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chainlens.operators.activity import activity_scores
 from chainlens.operators.common import checked_broadcast
-from chainlens.operators.universe import DEFAULT_SHARD_SIZE, assign_shards
+from chainlens.operators.universe import DEFAULT_SHARD_SIZE, assign_shards, order_by_shard
 
 
 def daily_activity_heatmap(
@@ -20,9 +19,7 @@ def daily_activity_heatmap(
 ) -> DataFrame:
     """26 scored buckets per symbol-day with the symbol's shard, ordered by shard."""
     shards = checked_broadcast(assign_shards(symbol_history, size).select("symbol", "shard"))
-    return (
-        activity_scores(history)
-        .join(shards, "symbol", "left")
-        .select("symbol", "download_date", "bucket", "volume", "score", "shard")
-        .orderBy(F.asc_nulls_last("shard"), "symbol", "download_date", "bucket")
+    scored = activity_scores(history).join(shards, "symbol", "left").select(
+        "symbol", "download_date", "bucket", "volume", "score", "shard"
     )
+    return order_by_shard(scored, "symbol", "download_date", "bucket")
