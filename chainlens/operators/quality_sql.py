@@ -82,3 +82,10 @@ SELECT pull_id, min(symbol) AS symbol, min(download_ts) AS download_ts,
        count(DISTINCT row_pos) AS n_rows
 FROM option_quotes GROUP BY pull_id
 """
+
+COLLECTION_THROUGHPUT_SQL = """
+SELECT download_date, CAST(hour(download_ts) AS INTEGER) AS hour,
+       count(DISTINCT (pull_id, row_pos)) AS rows, count(DISTINCT pull_id) AS pulls,
+       count(DISTINCT symbol) AS symbols
+FROM option_quotes GROUP BY ALL
+"""

@@ -380,3 +380,8 @@ def half_volume_time(spark, base):
 def expiry_coverage(spark, base):
     """Per listed symbol-day: expiries listed, loaded and never loaded."""
     return fetch.expiry_coverage(_t(spark, base, "expiry_lists"), _t(spark, base, "chain_pages"))
+
+
+def collection_throughput(spark, base):
+    """Snapshot rows, pulls and symbols collected per day and clock hour."""
+    return quality.collection_throughput(_quotes(spark, base))

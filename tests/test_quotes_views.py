@@ -32,6 +32,7 @@ CASES = {
     "quarantine_bad_quotes": (lambda s, b: quality.quarantine_bad_quotes(_q(s, b)), quality_sql.QUARANTINE_BAD_QUOTES_SQL),
     "dedupe_snapshots": (lambda s, b: quality.dedupe_snapshots(_q(s, b)), quality_sql.DEDUPE_SNAPSHOTS_SQL),
     "pull_cadence": (lambda s, b: quality.pull_cadence(_q(s, b)), quality_sql.PULL_CADENCE_SQL),
+    "collection_throughput": (lambda s, b: quality.collection_throughput(_q(s, b)), quality_sql.COLLECTION_THROUGHPUT_SQL),
     "symbol_renames": (lambda s, b: quality.symbol_renames(_q(s, b)), quality_sql.SYMBOL_RENAMES_SQL),
     "parse_quote_cells": (lambda s, b: quality.parse_quote_cells(_q(s, b)), quality_sql.PARSE_QUOTE_CELLS_SQL),
     "underlying_price_series": (lambda s, b: quality.underlying_price_series(_q(s, b)), quality_sql.UNDERLYING_PRICE_SERIES_SQL),
