@@ -7,9 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainlens.llm.words import words
+from chainlens.llm.words import neighbours, words
 
-WINDOW = 8  # words; a power of two, as the windows' hashes are built by doubling
+WINDOW = 8
 
 #: Function words of English, German, French and Spanish; running prose has several of them.
 STOP_WORDS = (
@@ -96,11 +96,7 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 
 def _repeat_words(counted: DataFrame) -> DataFrame:
     """Replaces ``hashes``, those of the words, by ``n_repeat_words``."""
-    for width in (1, 2, 4):  # hashes of 2, 4 and then 8 words, each from two of half the width
-        later = F.slice("hashes", width + 1, F.greatest(F.size("hashes") - width, F.lit(0)))
-        counted = counted.withColumn("later", later).withColumn(
-            "hashes", F.zip_with(F.slice("hashes", 1, F.size("later")), "later", lambda a, b: F.xxhash64(a, b))
-        ).drop("later")
+    counted = counted.withColumn("hashes", F.transform(neighbours(F.col("hashes"), WINDOW), lambda x: F.xxhash64(x)))
     repeats = F.size(F.array_distinct("hashes")) < F.size("hashes")
     entries = F.transform("hashes", lambda h, i: F.struct(h.alias("h"), i.alias("i")))
     placed = counted.withColumn("hashes", F.when(repeats, F.sort_array(entries)))
