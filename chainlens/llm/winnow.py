@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainlens.llm.words import words
+from chainlens.llm.words import neighbours, words
 
 GRAM = 5
 WINDOW = 16
@@ -18,12 +18,6 @@ WINDOW = 16
 PLACE_BITS = 24
 
 
-def shifted(items: str, size: int) -> Column:
-    """The column's runs of ``size`` neighbouring items, as structs; none if there are fewer."""
-    runs = F.arrays_zip(*[F.slice(items, k + 1, F.greatest(F.size(items) - k, F.lit(0))) for k in range(size)])
-    return F.slice(runs, 1, F.greatest(F.size(items) - (size - 1), F.lit(0)))
-
-
 def winnow(df: DataFrame, text: Column, out: str) -> DataFrame:
     """Adds array ``out`` of the selected hashes, packed with their places, in text order.
 
@@ -33,12 +27,16 @@ def winnow(df: DataFrame, text: Column, out: str) -> DataFrame:
     place = (1 << PLACE_BITS) - 1
     # The least packed value of a window is its least hash, with the largest place among ties.
     pack = lambda h, i: h.bitwiseAND(F.lit(~place)).bitwiseOR(F.lit(place) - i)
-    runs = F.when(F.size("_words") >= GRAM, F.transform(shifted("_words", GRAM), lambda x, i: pack(F.xxhash64(x), i)))
-    short = F.when(F.size("_words") > 0, F.array(pack(F.xxhash64("_words"), F.lit(0)))).otherwise(F.array().cast("array<bigint>"))
-    hashed = df.withColumn("_words", words(text)).withColumn("_words", F.coalesce(runs, short))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("_words") - (WINDOW - 1), F.lit(1)))
-    least = F.array_distinct(F.transform(starts, lambda i: F.array_min(F.slice("_words", i, WINDOW))))
-    return hashed.withColumn(out, F.when(F.size("_words") > 0, least).otherwise(F.col("_words"))).drop("_words")
+    hashed = df.withColumn("_runs", F.transform(words(text), lambda w: F.xxhash64(w)))
+    runs = F.transform(neighbours(F.col("_runs"), GRAM), lambda x, i: pack(F.xxhash64(x), i))
+    short = F.when(F.size("_runs") > 0, F.array(pack(F.xxhash64("_runs"), F.lit(0)))).otherwise(F.col("_runs"))
+    packed = hashed.withColumn("_runs", F.when(F.size("_runs") >= GRAM, runs).otherwise(short))
+    # The least of 16 neighbours is the least of four leasts of four.
+    least = lambda items, step: F.transform(neighbours(items, 4, step), lambda x: F.least(*[x[str(k)] for k in range(4)]))
+    fours = packed.withColumn("_fours", F.when(F.size("_runs") >= WINDOW, least(F.col("_runs"), 1)))
+    one = F.when(F.size("_runs") > 0, F.array(F.array_min("_runs"))).otherwise(F.col("_runs"))
+    chosen = F.when(F.col("_fours").isNotNull(), F.array_distinct(least(F.col("_fours"), 4))).otherwise(one)
+    return fours.withColumn(out, chosen).drop("_runs", "_fours")
 
 
 def fingerprint_text(selected: Column) -> Column:
@@ -63,7 +61,7 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def with_next_document(docs: DataFrame, slices: int | None = None) -> DataFrame:
-    """Adds next_text: the text of the next document by doc_id, after the last that of the first.
+    """Adds ``next``: text and own of the next document by doc_id, after the last those of the first.
 
     Documents are dealt into slices of the id range at approximate quantiles, and the first
     document of each slice is copied into the slice before, so that every task finds its
@@ -80,8 +78,7 @@ def with_next_document(docs: DataFrame, slices: int | None = None) -> DataFrame:
     # One row per slice, whose number is bounded by the setting.
     heads = dealt.groupBy("_slice").agg(F.min(key).alias("head"), F.count(F.lit(1)).alias("n")).orderBy("_slice").collect()
     if not heads:
-        return docs.withColumn("next_text", F.lit(None).cast("string"))
-    found = F.array(*[F.lit(r["_slice"]) for r in heads])
+        return docs.withColumn("next", F.struct("text", "own"))
     targets = {r["_slice"]: heads[k - 1]["_slice"] for k, r in enumerate(heads)}
     before = F.create_map(*[F.lit(x) for pair in targets.items() for x in pair])
     head = F.create_map(*[x for r in heads for x in (F.lit(r["_slice"]), F.struct(
@@ -91,9 +88,9 @@ def with_next_document(docs: DataFrame, slices: int | None = None) -> DataFrame:
         F.struct(F.col("_slice").alias("s"), F.lit(0).alias("guest")),
         F.struct(F.element_at(before, F.col("_slice")).alias("s"), F.lit(1).alias("guest")),
     )).otherwise(F.array(F.struct(F.col("_slice").alias("s"), F.lit(0).alias("guest"))))
-    spread = dealt.select("doc_id", "text", F.explode(places).alias("_at")).select("doc_id", "text", "_at.*")
+    spread = dealt.select("doc_id", "text", "own", F.explode(places).alias("_at")).select("doc_id", "text", "own", "_at.*")
     order = Window.partitionBy("s").orderBy("guest", F.asc_nulls_last("doc_id"), F.xxhash64("text"))
-    return spread.withColumn("next_text", F.lead("text").over(order)).where("guest = 0").drop("s", "guest")
+    return spread.withColumn("next", F.lead(F.struct("text", "own")).over(order)).where("guest = 0").drop("s", "guest")
 
 
 def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -106,13 +103,14 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     columns are not read; an empty table gives no rows.
     """
     named = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    paired = with_next_document(named).withColumn("next_text", F.coalesce("next_text", "text"))
+    paired = with_next_document(winnow(named, F.col("text"), "own"))
     n = F.length("text")
     half = F.floor(n / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half))
-    texts = paired.select("doc_id", "text", "next_text", n.cast("long").alias("n_chars"), edited.alias("edited"))
-    marked = winnow(texts, F.col("text"), "own").drop("text").withColumn("edited_sha256", F.sha2("edited", 256))
-    marked = winnow(winnow(marked, F.col("edited"), "other").drop("edited"), F.col("next_text"), "following").drop("next_text")
+    edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next.text", F.lit(1), half))
+    texts = paired.select(
+        "doc_id", "own", F.col("next.own").alias("following"), n.cast("long").alias("n_chars"), edited.alias("edited")
+    )
+    marked = winnow(texts.withColumn("edited_sha256", F.sha2("edited", 256)), F.col("edited"), "other").drop("edited")
     return marked.select(
         "doc_id", "n_chars", "edited_sha256",
         fingerprint_text(F.col("own")).alias("fingerprint"),
