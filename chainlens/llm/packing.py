@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from itertools import islice
@@ -10,8 +11,11 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from chainlens.session import cut_lineage, ensure_importable
 
@@ -24,24 +28,52 @@ KEPT_WORDS = 400_000
 _tokenizers: dict = {}
 
 
+_MARK = "\0"  # stands for the end of a word while it is merged
+_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+|\n")
+
+
+def _merges(vocabulary: dict[str, int]) -> tiktoken.Encoding:
+    """The vocabulary of a byte-level tokenizer with word ends, as ranks of byte strings."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in set(plain)]
+    byte_of = {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(others)}
+    as_bytes = lambda token: bytes(byte_of[c] for c in token.removesuffix("</w>")) + b"\0" * token.endswith("</w>")
+    ranks = {as_bytes(token): n for token, n in vocabulary.items()}
+    return tiktoken.Encoding("words", pat_str="[^\0]+\0", mergeable_ranks=ranks, special_tokens={})
+
+
 class WordTokenizer:
-    """Ids of texts for a tokenizer whose tokens never reach over white space.
+    """The ids that a lower-casing tokenizer with word ends gives to texts.
 
-    Each text is cut at plain spaces and line ends, and every different piece goes through
-    the tokenizer once as long as it stays at hand.
+    Its tokens never reach over white space, so each text is cut at plain spaces and line
+    ends, and the ids of different words are kept at hand. New words are merged together in
+    one call. Words with special tokens or null characters go through the tokenizer itself.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
         self._tokenizer = Tokenizer.from_file(path)
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
+        special = {x.content for x in self._tokenizer.get_added_tokens_decoder().values()}
+        self._merged = _merges({token: n for token, n in vocabulary.items() if token not in special})
+        self._break = vocabulary["\u010a</w>"]  # a line end, which no word holds
         self._ids: dict[str, bytes] = {"": b""}
 
+    def _learn(self, words: list[str]) -> None:
+        odd = [w for w in words if "<|" in w or _MARK in w]
+        for word, found in zip(odd, self._tokenizer.encode_batch(odd, add_special_tokens=False), strict=True):
+            self._ids[word] = np.array(found.ids, np.uint32).tobytes()
+        words = [w for w in words if w not in self._ids]
+        # Letter by letter, a capital sigma becomes the same letter everywhere in a word.
+        lower = unicodedata.normalize("NFC", "\n".join([*words, ""])).replace("\u03a3", "\u03c3").lower()
+        ids = np.array(self._merged.encode_ordinary(_MARK.join([*_PARTS.findall(lower), ""])), np.uint32)
+        ends = np.flatnonzero(ids == self._break) * 4
+        data, starts = ids.tobytes(), [0, *(ends[:-1] + 4).tolist()]
+        self._ids.update((w, data[a:b]) for w, a, b in zip(words, starts, ends.tolist(), strict=True))
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         pieces = [x.replace("\n", " ").split(" ") for x in texts]
-        missing = [w for w in set().union(*pieces) if w not in self._ids]
-        found = self._tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-        self._ids.update((w, np.array(x.ids, np.uint32).tobytes()) for w, x in zip(missing, found, strict=True))
+        if missing := [w for w in set().union(*pieces) if w not in self._ids]:
+            self._learn(missing)
         ids = [np.frombuffer(b"".join(map(self._ids.__getitem__, x)), np.uint32) for x in pieces]
         if len(self._ids) > KEPT_WORDS:  # frequent words came first, so these stay
             self._ids = dict(islice(self._ids.items(), KEPT_WORDS // 2))
