@@ -121,7 +121,7 @@ def identify(
         sums = [F.sum(F.when(F.col("_best") == k, F.col("_n")).otherwise(0)).cast("long") for k in range(size)]
         return cells.groupBy(*keys).agg(F.array(*sums).alias("n"))
 
-    overall = shares().select(F.transform("n", lambda x: x + F.lit(1)).alias("n")).first()["n"]
+    overall = shares().select(F.transform("n", lambda x: F.coalesce(x, F.lit(0)) + 1).alias("n")).first()["n"]
     corpus = F.array(*[F.lit(float(x) / sum(overall)) for x in overall])
     domains = shares("domain").select(F.col("domain").alias("_domain"), _smoothed(F.col("n"), corpus).alias("_towards"))
     hosts = shares("host", "domain").join(domains, F.col("domain").eqNullSafe(F.col("_domain"))).select(
