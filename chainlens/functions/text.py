@@ -38,12 +38,6 @@ def parse_double(text, drop: str = ",+%") -> Column:
                   cleaned.try_cast("double"))
 
 
-def parse_long(text) -> Column:
-    """Cell text such as '1,234' as a long; '-', '' or junk give null."""
-    cleaned = strip_edges(F.regexp_replace(_col(text), ",", ""))
-    return cleaned.try_cast("long")
-
-
 def parse_expiry_date(label) -> Column:
     """A label such as 'March 21, 2025' (English month name) as a date, else null."""
     label = _col(label)
@@ -92,9 +86,3 @@ def parse_cell_long(text) -> Column:
     """Cell text as a long after dropping ',', '+' and '%'; '-', '' or junk give null."""
     cleaned = strip_edges(F.regexp_replace(_col(text), r"[,+%]", ""))
     return F.when(cleaned.rlike(r"^-?[0-9]+$"), cleaned.try_cast("long"))
-
-
-def page_kind(url) -> Column:
-    """'lookup' or 'quote' by case-sensitive substring of a landed URL, else null."""
-    url = _col(url)
-    return F.when(url.contains("lookup"), F.lit("lookup")).when(url.contains("quote"), F.lit("quote"))

@@ -110,5 +110,11 @@ def in_session(
 
 def clock_text(ts, with_date: bool) -> Column:
     """The clock time as 'HH:MM:SS.ffffff', or with the date in front, six fraction digits."""
-    fmt = "yyyy-MM-dd HH:mm:ss.SSSSSS" if with_date else "HH:mm:ss.SSSSSS"
-    return F.date_format(_col(ts), fmt)
+    # Built from clock fields: date_format would move times that the session's zone skips.
+    us = time_of_day_us(ts)
+    seconds = F.floor(us / US_PER_SECOND)
+    clock = F.format_string(
+        "%02d:%02d:%02d.%06d", F.floor(seconds / 3600), F.floor(seconds / 60) % 60, seconds % 60, us % US_PER_SECOND
+    )
+    clock = F.when(_col(ts).isNotNull(), clock)
+    return F.concat(F.to_date(_col(ts)).cast("string"), F.lit(" "), clock) if with_date else clock

@@ -11,6 +11,8 @@ from chainlens.functions.time import epoch_us
 from chainlens.session import cut_lineage
 
 EVENT_TIME = "event_time"
+#: How long after later days a day's rows may still arrive and count in running totals.
+LATEST = "60 days"
 
 
 def with_event_time(df: DataFrame, ts_col: str = "download_ts") -> DataFrame:
@@ -62,14 +64,12 @@ def upsert_by_key(updates: DataFrame, target: str, keys: list[str], partition_co
         return
     try:
         stored = spark.read.schema(updates.schema).parquet(target)
-        stored.limit(1).collect()
     except AnalysisException:
         stored = None
     if stored is not None:
-        touched = updates.select(partition_col).distinct()
-        kept = stored.join(touched, partition_col, "left_semi").join(
-            updates.select(*keys), keys, "left_anti"
-        )
+        # Literal values prune the partitions at the scan; they are few, one per day.
+        touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
+        kept = stored.where(F.col(partition_col).isin(touched)).join(updates.select(*keys), keys, "left_anti")
         merged = cut_lineage(kept.unionByName(updates))
     else:
         merged = updates

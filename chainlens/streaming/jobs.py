@@ -143,7 +143,7 @@ def stream_collect_increments(spark: SparkSession, base: str, history_path: str)
         page_streams.collect_increments_sink(history_path, f"{work}/appended")
     )
     run_available(writer, f"{work}/ckpt")
-    return spark.read.parquet(f"{work}/appended").drop("batch_id")
+    return page_streams.appended_rows(spark, f"{work}/appended").drop("batch_id", "page_id")
 
 
 def start_live_collector(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.utils import AnalysisException
 
 from chainlens.functions.time import in_session
 from chainlens.operators.fetch import EXPIRY_MARK, outcome_of
@@ -13,7 +15,7 @@ from chainlens.plans.jobs import batch_days, history_for_days
 from chainlens.schemas import STORED_HISTORY
 from chainlens.session import cut_lineage
 from chainlens.sources.sinks import write_table
-from chainlens.streaming.common import EVENT_TIME, upsert_by_key, with_event_time, write_batch_partition
+from chainlens.streaming.common import EVENT_TIME, LATEST, upsert_by_key, with_event_time, write_batch_partition
 
 
 def page_validation_sink(status_path: str, quarantine_path: str):
@@ -27,13 +29,13 @@ def page_validation_sink(status_path: str, quarantine_path: str):
     return sink
 
 
-def stream_pull_partials(fetch_log: DataFrame, watermark: str = "1 hour") -> DataFrame:
+def stream_pull_partials(fetch_log: DataFrame, watermark: str = LATEST) -> DataFrame:
     """Running per-(pull, day) partial outcome over a stream of page requests, as updates.
 
     Streams allow one aggregation, so the per-page landing test is carried as two sets of
     expiry URLs (requested, and landed exactly); a pull requests a bounded number of
     expiry pages, so the sets stay small. The event-time day is part of the key, so the
-    state of a day is dropped once the watermark passes its end; a pull whose requests
+    state of a day is dropped once the watermark passes its end, ``watermark`` after it; a pull whose requests
     cross midnight has one partial per day, combined by :func:`outcomes_from_partials`.
     """
     expiry = F.col("requested_url").contains(EXPIRY_MARK)
@@ -79,30 +81,57 @@ def upsert_pull_partials(target: str):
     return sink
 
 
+def appended_rows(spark, appended_path: str) -> DataFrame:
+    """Rows the live collector appended, with their page and micro-batch; empty at first."""
+    schema = StructType([*STORED_HISTORY.fields, StructField("page_id", LongType()), StructField("batch_id", LongType())])
+    try:
+        return spark.read.schema(schema).parquet(appended_path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def _new_rows(batch: DataFrame, history_path: str, earlier: DataFrame, session_args: dict) -> DataFrame:
+    """The batch's snapshot rows as increments, numbered on from the stored rows of their pull."""
+    rows = quotes_from_pages(batch).where(in_session("download_ts", **session_args))
+    for name in ("underlying_price", "pct_change", "implied_volatility"):
+        rows = rows.withColumn(name, F.col(name).cast("string"))
+    rows = cut_lineage(rows)
+    days = batch_days(rows)
+    # A later load of an expiry page that an earlier batch stored adds nothing.
+    expiry = F.coalesce("expiration_label", F.lit("")).alias("_expiry")
+    stored = earlier.where(F.col("download_date").isin(days)).select("pull_id", expiry).distinct()
+    rows = rows.withColumn("_expiry", expiry).join(stored, ["pull_id", "_expiry"], "left_anti").drop("_expiry")
+    history = history_for_days(batch.sparkSession, history_path, days)
+    last = history.groupBy("pull_id").agg(F.max("row_pos").alias("_last"))
+    order = Window.partitionBy("pull_id").orderBy("page_id", "table_pos", "row_pos")
+    numbered = rows.withColumn("_n", F.row_number().over(order)).join(last, "pull_id", "left").withColumn(
+        "row_pos", (F.coalesce("_last", F.lit(-1)) + F.col("_n")).cast("int")
+    )
+    return increments_against_history(numbered.drop("_n", "_last").withColumn("source", F.lit("archive")), history)
+
+
 def collect_increments_sink(history_path: str, appended_path: str, **session_args):
     """foreachBatch function of the live collector.
 
-    Per micro-batch of archived pages: extract snapshot rows from the accepted pages,
-    keep pulls stamped in the session, number rows within each pull, turn cumulative
-    volume into increments against the stored history and earlier rows, and append the
-    rows not stored yet. A replayed batch finds its rows stored and appends nothing.
+    Per micro-batch of archived pages: extract snapshot rows from the accepted pages, keep
+    pulls stamped in the session, turn cumulative volume into increments against the stored
+    history, and append them. The pages of one pull may arrive in several batches.
+
+    A batch's rows are first written to ``appended_path`` under its number. If the batch is
+    replayed, these rows are taken from there, and those missing in the history are appended.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = quotes_from_pages(batch).where(in_session("download_ts", **session_args))
-        order = Window.partitionBy("pull_id").orderBy("page_id", "table_pos", "row_pos")
-        rows = rows.withColumn("row_pos", (F.row_number().over(order) - 1).cast("int")).withColumn(
-            "source", F.lit("archive")
-        )
-        for name in ("underlying_price", "pct_change", "implied_volatility"):
-            rows = rows.withColumn(name, F.col(name).cast("string"))
-        rows = cut_lineage(rows)
-        history = history_for_days(spark, history_path, batch_days(rows))
-        new_rows = increments_against_history(rows, history).select(*STORED_HISTORY.fieldNames())
-        fresh = cut_lineage(new_rows.join(history.select("pull_id", "row_pos").distinct(), ["pull_id", "row_pos"], "left_anti"))
-        if not fresh.isEmpty():
-            write_table(fresh, history_path, "append")
-        write_batch_partition(fresh, batch_id, appended_path)
+        done = appended_rows(spark, appended_path)
+        if done.where(F.col("batch_id") == batch_id).isEmpty():
+            rows = _new_rows(batch, history_path, done, session_args)
+            rows = cut_lineage(rows.select(*STORED_HISTORY.fieldNames(), "page_id"))
+            write_batch_partition(rows, batch_id, appended_path)
+        rows = appended_rows(spark, appended_path).where(F.col("batch_id") == batch_id).drop("batch_id", "page_id")
+        stored = history_for_days(spark, history_path, batch_days(rows)).select("pull_id", "row_pos").distinct()
+        missing = cut_lineage(rows.join(stored, ["pull_id", "row_pos"], "left_anti").select(*STORED_HISTORY.fieldNames()))
+        if not missing.isEmpty():
+            write_table(missing, history_path, "append")
 
     return sink

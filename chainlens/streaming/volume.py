@@ -14,7 +14,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from chainlens.functions.time import bucket_index, bucket_label_of
 from chainlens.operators.activity import SYMBOL_DAY, _bucket_columns
 from chainlens.session import ensure_importable
-from chainlens.streaming.common import EVENT_TIME, upsert_by_key, with_event_time
+from chainlens.streaming.common import EVENT_TIME, LATEST, upsert_by_key, with_event_time
 
 INCREMENT_SCHEMA = (
     "pull_id long, row_pos int, symbol string, contract_name string, download_date date, volume long"
@@ -80,7 +80,7 @@ def stream_incremental_volume(quotes: DataFrame, watermark: str = "1 day") -> Da
     )
 
 
-def stream_volume_by_bucket(history: DataFrame, watermark: str = "1 hour") -> DataFrame:
+def stream_volume_by_bucket(history: DataFrame, watermark: str = LATEST) -> DataFrame:
     """Running 15-minute volume per symbol, day and bucket, emitted as updates.
 
     The event-time day window is part of the key, so a day's state is dropped once the
@@ -95,7 +95,7 @@ def stream_volume_by_bucket(history: DataFrame, watermark: str = "1 hour") -> Da
     )
 
 
-def stream_bucket_matrix(history: DataFrame, watermark: str = "1 hour") -> DataFrame:
+def stream_bucket_matrix(history: DataFrame, watermark: str = LATEST) -> DataFrame:
     """Running 26-bucket volume vector per symbol-day, emitted as updates (see bucket_matrix)."""
     rows = with_event_time(history).withWatermark(EVENT_TIME, watermark)
     rows = rows.withColumn("b", bucket_index("download_ts")).where(F.col("b").isNotNull())
@@ -134,7 +134,7 @@ def stream_dedupe_snapshots(quotes: DataFrame, watermark: str = "1 day") -> Data
     )
 
 
-def _state_maxima(spark, state_path: str, days: DataFrame, batch_id: int) -> DataFrame | None:
+def _state_maxima(spark, state_path: str, days: list, batch_id: int) -> DataFrame | None:
     """Largest cumulative value per contract-day recorded by micro-batches before ``batch_id``."""
     from pyspark.sql.utils import AnalysisException
 
@@ -147,7 +147,7 @@ def _state_maxima(spark, state_path: str, days: DataFrame, batch_id: int) -> Dat
         return None
     return (
         stored.where(F.col("batch_id") < batch_id)
-        .join(days, "download_date", "left_semi")
+        .where(F.col("download_date").isin(days))
         .groupBy("symbol", "download_date", "contract_name")
         .agg(F.max("max_cum").alias("_seen"))
     )
@@ -228,8 +228,8 @@ def dedupe_sink(out_path: str, seen_path: str):
                 "pull_id long, row_pos int, download_date date, batch_id long"
             ).parquet(seen_path)
             seen.limit(1).collect()
-            days = rows.select("download_date").distinct()
-            earlier = seen.where(F.col("batch_id") < batch_id).join(days, "download_date", "left_semi")
+            days = [r[0] for r in rows.select("download_date").distinct().collect()]
+            earlier = seen.where((F.col("batch_id") < batch_id) & F.col("download_date").isin(days))
             fresh = rows.join(earlier.select("pull_id", "row_pos"), ["pull_id", "row_pos"], "left_anti")
         except AnalysisException:
             fresh = rows
