@@ -89,3 +89,20 @@ SELECT download_date, CAST(hour(download_ts) AS INTEGER) AS hour,
        count(DISTINCT symbol) AS symbols
 FROM option_quotes GROUP BY ALL
 """
+
+COLLECTION_STALLS_SQL = """
+WITH pulls AS (
+  SELECT DISTINCT symbol, download_date, download_ts FROM option_quotes
+  WHERE isodow(download_ts) <= 5 AND CAST(download_ts AS TIME) > TIME '09:45:30' AND CAST(download_ts AS TIME) < TIME '16:15:00'),
+marks AS (
+  SELECT *, false AS is_end FROM pulls
+  UNION ALL SELECT DISTINCT symbol, download_date, download_date + TIME '09:45:30', false FROM pulls
+  UNION ALL SELECT DISTINCT symbol, download_date, download_date + TIME '16:15:00', true FROM pulls),
+stretches AS (
+  SELECT symbol, download_date, lag(download_ts) OVER (PARTITION BY symbol, download_date ORDER BY download_ts) AS stall_start,
+         download_ts AS stall_end, is_end AS open_ended
+  FROM marks)
+SELECT symbol, download_date, stall_start, stall_end,
+       (epoch_us(stall_end) - epoch_us(stall_start)) / 1000000.0 AS stall_s, open_ended
+FROM stretches WHERE epoch_us(stall_end) - epoch_us(stall_start) > 900000000
+"""

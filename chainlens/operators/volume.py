@@ -9,16 +9,11 @@ conversion is one window per contract and day rather than a cycle-by-cycle loop.
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlens.functions.volume import clamped_delta
-from chainlens.operators.common import collapse_copies, expand_copies
-from chainlens.session import ensure_importable
+from chainlens.operators.common import checked_broadcast, collapse_copies, expand_copies
 
 CONTRACT_DAY = ["symbol", "download_date", "contract_name"]
 ROW_ORDER = ["download_ts", "pull_id", "row_pos"]
@@ -149,76 +144,68 @@ def merged_history(quotes: DataFrame, history: DataFrame) -> DataFrame:
                             allowMissingColumns=True)
 
 
-_REPLAY_SCHEMA = (
-    "pull_id long, row_pos int, contract_name string, download_date date, volume long, _copies long"
-)
-
+def restate_history(history: DataFrame) -> DataFrame:
+    """The stored rows, each once, with repaired increments, the stored value and a reason.
 
-def _replay_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replays the contract-days of one group pull by pull; each row sees the sum before its pull.
+    A pull with a null volume is raw: its collector could not read the history and stored
+    cumulative values, so its rows are measured against the total T that the repaired rows
+    before them add up to. Of the other rows, a contract listed twice in a pull counts once.
 
-    Rows are sorted by (contract, time, pull, position) and walked once: the sum of a
-    contract-day grows by everything its previous pull assigned.
+    T needs no row-by-row loop: a raw row lifts it to its own value, any other row adds to it.
+    With D the sum of what the other rows add so far, T is D plus the running maximum, from 0,
+    of raw value minus D. Columns added or replaced: volume, stored_volume, reason.
     """
-    if pdf.empty:
-        return pd.DataFrame({c: [] for c in ["pull_id", "row_pos", "contract_name", "download_date", "volume", "_copies"]})
-    order = np.lexsort((
-        pdf["row_pos"].to_numpy(), pdf["pull_id"].to_numpy(),
-        pdf["download_ts"].to_numpy(), pdf["contract_name"].to_numpy(),
-    ))
-    pdf = pdf.iloc[order]
-    contracts = pdf["contract_name"].tolist()
-    pulls = pdf["pull_id"].tolist()
-    stored = pdf["_stored"].to_numpy(dtype="float64", na_value=np.nan).tolist()
-    cum = pdf["cum_volume"].to_numpy(dtype="float64", na_value=np.nan).tolist()
-    copies = pdf["_copies"].tolist()
-    out = [0] * len(cum)
-    contract = pull = None
-    total = pending = 0
-    for i, c in enumerate(cum):
-        if contracts[i] != contract:
-            contract, pull = contracts[i], pulls[i]
-            total = 0 if math.isnan(stored[i]) else int(stored[i])
-            pending = 0
-        elif pulls[i] != pull:
-            pull = pulls[i]
-            total += pending
-            pending = 0
-        if not math.isnan(c):
-            out[i] = max(0, int(c) - total)
-            pending += out[i] * copies[i]  # every copy stores the same value
-    return pd.DataFrame({
-        "pull_id": pdf["pull_id"].to_numpy(),
-        "row_pos": pdf["row_pos"].to_numpy(),
-        "contract_name": pdf["contract_name"].to_numpy(),
-        "download_date": pdf["download_date"].to_numpy(),
-        "volume": np.asarray(out, dtype="int64"),
-        "_copies": pdf["_copies"].to_numpy(),
-    })
-
-
-def legacy_replay_increments(quotes: DataFrame, history: DataFrame, groups_per_day: int | None = None) -> DataFrame:
+    rows = history.dropDuplicates(ROW_KEY).withColumnRenamed("volume", "stored_volume")
+    raw_pulls = history.where(F.col("volume").isNull()).select("pull_id").distinct().withColumn("_raw", F.lit(True))
+    rows = rows.join(checked_broadcast(raw_pulls), "pull_id", "left")
+    raw = F.coalesce("_raw", F.lit(False))
+    listed = Window.partitionBy(*CONTRACT_DAY, "pull_id").orderBy("row_pos").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.select(
+        "*", F.max("stored_volume").over(listed).alias("_listed"), (F.count(F.lit(1)).over(listed) > 0).alias("_again")
+    ).withColumn("_added", F.when(raw, 0).otherwise(clamped_delta("stored_volume", "_listed")))
+    ordered = Window.partitionBy(*CONTRACT_DAY).orderBy(*ROW_ORDER)
+    rows = rows.withColumn("_sum", F.sum("_added").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+    lifted = F.max(F.when(raw, F.col("stored_volume") - F.col("_sum"))).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    total = F.col("_sum") + F.greatest(F.lit(0), lifted)  # before this row if it is raw, which adds nothing to the sum
+    reason = F.when(raw, "raw_pull").when(F.col("_again"), "listed_twice")
+    return rows.select(
+        "*", F.when(raw, clamped_delta("stored_volume", total)).otherwise(F.col("_added")).alias("volume"), reason.alias("reason")
+    ).drop("_raw", "_listed", "_again", "_added", "_sum")
+
+
+def legacy_replay_increments(quotes: DataFrame, history: DataFrame) -> DataFrame:
     """The old collector's stored increments, double counting included, for reconciliation.
 
     The old cycle kept one sum per (contract, day), ignoring the symbol, and diffed every
     row of a pull against the sum as it was before that pull, then added all the pull's
-    values. With several listings per pull this is not a running maximum, so contract-days
-    are replayed in order by a grouped pandas function. Groups are (day, hash bucket of the
-    contract name) with ``groups_per_day`` buckets (default: the shuffle partition count),
-    so each Python call handles many contracts and a contract-day never splits. Exact
-    copies are collapsed (with their count) before the shuffle and expanded after.
+    values. With several listings per pull this is not a running maximum, so the pulls of a
+    contract-day are put in order in one array and folded; their number is bounded by the
+    collection cadence. Exact copies are collapsed before and expanded after.
     """
-    spark = quotes.sparkSession
-    ensure_importable(spark)
-    buckets = groups_per_day or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    stored = (
-        history.where(F.col("volume").isNotNull())
-        .groupBy("contract_name", "download_date")
-        .agg(F.sum("volume").alias("_stored"))
+    day = ["contract_name", "download_date"]
+    stored = history.where(F.col("volume").isNotNull()).groupBy(*day).agg(F.sum("volume").alias("_stored"))
+    rows = collapse_copies(quotes.select("pull_id", "row_pos", *day, "download_ts", "cum_volume"))
+    pulls = rows.groupBy(*day, "download_ts", "pull_id").agg(
+        F.collect_list(F.struct("row_pos", "cum_volume", "_copies")).alias("rows")
     )
-    rows = collapse_copies(quotes.select(
-        "pull_id", "row_pos", "contract_name", "download_date", "download_ts", "cum_volume"
-    )).join(stored, ["contract_name", "download_date"], "left")
-    rows = rows.withColumn("_group", F.pmod(F.xxhash64("contract_name"), F.lit(buckets)))
-    replayed = rows.groupBy("download_date", "_group").applyInPandas(_replay_group, _REPLAY_SCHEMA)
-    return expand_copies(replayed)
+    days = pulls.groupBy(*day).agg(
+        F.sort_array(F.collect_list(F.struct("download_ts", "pull_id", "rows"))).alias("_pulls")
+    ).join(stored, day, "left")
+    zero = F.lit(0).cast("long")
+
+    def after(sums, pull):
+        """The sums before each pull so far, with the one after ``pull`` in front."""
+        last = F.get(sums, F.lit(0))
+        new = F.aggregate(  # every copy stores the same value
+            pull["rows"], zero, lambda acc, r: acc + clamped_delta(r["cum_volume"], last) * r["_copies"]
+        )
+        return F.concat(F.array(last + new), sums)
+
+    sums = F.reverse(F.aggregate("_pulls", F.array(F.coalesce("_stored", zero)), after))
+    replayed = (
+        days.withColumn("_sums", sums).select(*day, "_sums", F.posexplode("_pulls").alias("_at", "_pull"))
+        .select(*day, "_pull.pull_id", F.get("_sums", F.col("_at")).alias("_before"), F.inline("_pull.rows"))
+    )
+    return expand_copies(replayed.select(
+        "pull_id", "row_pos", *day, clamped_delta("cum_volume", "_before").alias("volume"), "_copies"
+    ))

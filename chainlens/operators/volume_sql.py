@@ -76,3 +76,23 @@ SELECT * FROM old_rows o WHERE NOT EXISTS (
   SELECT 1 FROM new_rows n WHERE n.pull_id = o.pull_id AND n.row_pos = o.row_pos)
 UNION ALL SELECT * FROM new_rows
 """
+
+RESTATE_HISTORY_SQL = """
+WITH RECURSIVE kept AS (
+  SELECT DISTINCT pull_id, row_pos, symbol, contract_name, download_ts, download_date, volume AS stored FROM quote_history),
+rows AS (
+  SELECT *, bool_or(stored IS NULL) OVER (PARTITION BY pull_id) AS raw,
+         max(stored) OVER same AS e, count(*) OVER same > 0 AS again,
+         row_number() OVER (PARTITION BY symbol, download_date, contract_name ORDER BY download_ts, pull_id, row_pos) AS n
+  FROM kept
+  WINDOW same AS (PARTITION BY pull_id, symbol, contract_name ORDER BY row_pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+walk AS (
+  SELECT *, greatest(0, coalesce(stored, 0)) AS volume, greatest(0, coalesce(stored, 0)) AS t FROM rows WHERE n = 1
+  UNION ALL
+  SELECT r.*, greatest(0, coalesce(r.stored, 0) - CASE WHEN r.raw THEN w.t ELSE coalesce(r.e, 0) END) AS v, w.t + v
+  FROM walk w JOIN rows r ON r.symbol = w.symbol AND r.download_date = w.download_date
+   AND r.contract_name = w.contract_name AND r.n = w.n + 1)
+SELECT pull_id, row_pos, symbol, contract_name, download_ts, download_date, stored AS stored_volume, volume,
+       CASE WHEN raw THEN 'raw_pull' WHEN again THEN 'listed_twice' END AS reason
+FROM walk
+"""

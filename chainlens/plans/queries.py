@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainlens.operators import activity, fetch, pages, quality, rankings, universe, volume
+from chainlens.operators import activity, chains, fetch, pages, quality, rankings, signals, universe, volume
 from chainlens.plans import jobs
 from chainlens.plans.heatmap import daily_activity_heatmap as _heatmap
 from chainlens.session import fresh_dir
@@ -147,6 +147,35 @@ def legacy_replay_increments(spark, base):
     return volume.legacy_replay_increments(_quotes(spark, base), _hist(spark, base))
 
 
+def restate_history(spark, base):
+    """The stored increments repaired and written as a new table, with what was changed and why."""
+    table = jobs.write_restated_history(_hist(spark, base), fresh_dir(spark, "restated-history"))
+    return table.select(
+        "pull_id", "row_pos", "symbol", "contract_name", "download_ts", "download_date", "stored_volume", "volume", "reason"
+    )
+
+
+# Chains and signals.
+def end_of_day_chain(spark, base):
+    """Each contract's last quote of the day and its volume, written by day."""
+    return jobs.write_end_of_day_chain(_quotes(spark, base), fresh_dir(spark, "closing-chains"))
+
+
+def volatility_term_structure(spark, base):
+    """At-the-money implied volatility per symbol, day and expiry."""
+    return chains.volatility_term_structure(_quotes(spark, base))
+
+
+def unusual_volume(spark, base):
+    """Bucket volumes beside what the symbol usually trades at that time of day."""
+    return signals.unusual_volume(_hist(spark, base), _quotes(spark, base))
+
+
+def put_share_next_move(spark, base):
+    """Correlation of the put share of volume with the next day's move, per symbol."""
+    return signals.put_share_next_move(_quotes(spark, base))
+
+
 # Snapshot quality.
 def in_session(spark, base):
     """Pulls stamped strictly inside the weekday collection session."""
@@ -324,6 +353,11 @@ def collect_quotes_from_pages(spark, base):
     return jobs.collect_quotes_from_pages(_t(spark, base, "chain_pages"), fresh_dir(spark, "snapshots"))
 
 
+def reconcile_pages_with_quotes(spark, base):
+    """Stored snapshot rows compared with the archived pages they were scraped from."""
+    return pages.reconcile_with_quotes(_t(spark, base, "quote_pages"), _quotes(spark, base))
+
+
 # Request log and timings.
 def accepted_pages(spark, base):
     """The first exact landing within the allowed tries for each requested page."""

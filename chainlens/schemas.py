@@ -117,6 +117,7 @@ TABLES = {
     "option_quotes": OPTION_QUOTES,
     "quote_history": QUOTE_HISTORY,
     "chain_pages": CHAIN_PAGES,
+    "quote_pages": CHAIN_PAGES,
     "fetch_log": FETCH_LOG,
     "stage_timings": STAGE_TIMINGS,
     "index_pages": INDEX_PAGES,

@@ -1,8 +1,9 @@
 """Streaming queries over a folder of stored tables, each a function of (spark, base).
 
-Each reads its source table as a file stream, processes everything available with a
-checkpoint in a fresh folder below the shared checkpoint folder, and returns the sink
-read back. Run again with the same checkpoint, a query resumes where it stopped.
+Each reads its source table as a file stream, processes everything available, and returns
+the sink read back. ``work`` is the folder for its checkpoint and results: started again with
+the same folder, a query resumes where it stopped. By default it takes a fresh folder below
+the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from chainlens.streaming import pages as page_streams
 from chainlens.streaming import volume as volume_streams
 from chainlens.streaming.common import run_available
 from chainlens.streaming.routing import late_row_router
+from chainlens.streaming.stalls import current_stalls, pull_times_sink
 from chainlens.streaming.universe import in_universe_sink
 
 
@@ -26,9 +28,9 @@ def _read_back(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(path).select(*columns)
 
 
-def stream_incremental_volume(spark: SparkSession, base: str) -> DataFrame:
+def stream_incremental_volume(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Streaming increments with the running maxima kept in a batch-versioned table."""
-    work = fresh_dir(spark, "stream-increments")
+    work = work or fresh_dir(spark, "stream-increments")
     writer = stream_table(spark, base, "option_quotes").writeStream.foreachBatch(
         volume_streams.increment_sink(f"{work}/out", f"{work}/maxima")
     )
@@ -37,36 +39,36 @@ def stream_incremental_volume(spark: SparkSession, base: str) -> DataFrame:
         "pull_id", "row_pos", "symbol", "contract_name", "download_date", "volume"])
 
 
-def stream_incremental_volume_in_state_store(spark: SparkSession, base: str) -> DataFrame:
+def stream_incremental_volume_in_state_store(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """The same increments with Spark's state store (applyInPandasWithState) holding the maxima."""
-    work = fresh_dir(spark, "stream-increments-state")
+    work = work or fresh_dir(spark, "stream-increments-state")
     stream = volume_streams.stream_incremental_volume(stream_table(spark, base, "option_quotes"))
     run_available(stream.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/ckpt")
     return _read_back(spark, f"{work}/out", [
         "pull_id", "row_pos", "symbol", "contract_name", "download_date", "volume"])
 
 
-def stream_volume_by_bucket(spark: SparkSession, base: str) -> DataFrame:
+def stream_volume_by_bucket(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Running 15-minute volume per symbol, day and bucket, kept as an upserted table."""
-    work = fresh_dir(spark, "stream-buckets")
+    work = work or fresh_dir(spark, "stream-buckets")
     stream = volume_streams.stream_volume_by_bucket(stream_table(spark, base, "quote_history"))
     writer = stream.writeStream.outputMode("update").foreachBatch(volume_streams.upsert_bucket_volumes(f"{work}/out"))
     run_available(writer, f"{work}/ckpt")
     return _read_back(spark, f"{work}/out", ["symbol", "download_date", "bucket", "volume"])
 
 
-def stream_activity_heatmap(spark: SparkSession, base: str) -> DataFrame:
+def stream_activity_heatmap(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Live heat map: bucket scores re-scored per symbol-day as increments arrive."""
-    work = fresh_dir(spark, "stream-heatmap")
+    work = work or fresh_dir(spark, "stream-heatmap")
     stream = volume_streams.stream_bucket_matrix(stream_table(spark, base, "quote_history"))
     writer = stream.writeStream.outputMode("update").foreachBatch(volume_streams.upsert_heatmap(f"{work}/out"))
     run_available(writer, f"{work}/ckpt")
     return _read_back(spark, f"{work}/out", ["symbol", "download_date", "bucket", "volume", "score"])
 
 
-def stream_dedupe_snapshots(spark: SparkSession, base: str) -> DataFrame:
+def stream_dedupe_snapshots(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Snapshot rows written once each, re-ingested copies dropped however late they come."""
-    work = fresh_dir(spark, "stream-dedupe")
+    work = work or fresh_dir(spark, "stream-dedupe")
     writer = stream_table(spark, base, "option_quotes").writeStream.foreachBatch(
         volume_streams.dedupe_sink(f"{work}/out", f"{work}/seen")
     )
@@ -75,18 +77,26 @@ def stream_dedupe_snapshots(spark: SparkSession, base: str) -> DataFrame:
         "pull_id", "row_pos", "symbol", "contract_name", "download_ts", "cum_volume"])
 
 
-def stream_dedupe_snapshots_in_state_store(spark: SparkSession, base: str) -> DataFrame:
+def stream_dedupe_snapshots_in_state_store(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """The same dedupe with Spark's state store, forgetting keys once the watermark passes."""
-    work = fresh_dir(spark, "stream-dedupe-state")
+    work = work or fresh_dir(spark, "stream-dedupe-state")
     stream = volume_streams.stream_dedupe_snapshots(stream_table(spark, base, "option_quotes"))
     run_available(stream.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/ckpt")
     return _read_back(spark, f"{work}/out", [
         "pull_id", "row_pos", "symbol", "contract_name", "download_ts", "cum_volume"])
 
 
-def stream_in_universe(spark: SparkSession, base: str) -> DataFrame:
+def stream_collection_stalls(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """Stretches of more than 15 minutes of a session in which a symbol was not pulled."""
+    work = work or fresh_dir(spark, "stream-stalls")
+    writer = stream_table(spark, base, "option_quotes").writeStream.foreachBatch(pull_times_sink(f"{work}/pulls"))
+    run_available(writer, f"{work}/ckpt")
+    return current_stalls(spark, f"{work}/pulls")
+
+
+def stream_in_universe(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Snapshot rows of symbols on the list in force for their day, list re-read per batch."""
-    work = fresh_dir(spark, "stream-universe")
+    work = work or fresh_dir(spark, "stream-universe")
     writer = stream_table(spark, base, "option_quotes").writeStream.foreachBatch(
         in_universe_sink(table_path(base, "symbol_history"), f"{work}/out")
     )
@@ -95,9 +105,9 @@ def stream_in_universe(spark: SparkSession, base: str) -> DataFrame:
         "pull_id", "row_pos", "symbol", "contract_name", "download_ts", "cum_volume"])
 
 
-def stream_validate_pages(spark: SparkSession, base: str) -> DataFrame:
+def stream_validate_pages(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """A status for every arriving page; pages that are not ok go to quarantine."""
-    work = fresh_dir(spark, "stream-pages")
+    work = work or fresh_dir(spark, "stream-pages")
     writer = stream_table(spark, base, "chain_pages").writeStream.foreachBatch(
         page_streams.page_validation_sink(f"{work}/status", f"{work}/quarantine")
     )
@@ -105,22 +115,24 @@ def stream_validate_pages(spark: SparkSession, base: str) -> DataFrame:
     return _read_back(spark, f"{work}/status", ["page_id", "pull_id", "status"])
 
 
-def stream_pull_outcomes(spark: SparkSession, base: str) -> DataFrame:
+def stream_pull_outcomes(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Per-pull outcome kept current while page requests arrive."""
-    work = fresh_dir(spark, "stream-outcomes")
+    work = work or fresh_dir(spark, "stream-outcomes")
     stream = page_streams.stream_pull_partials(stream_table(spark, base, "fetch_log"))
     writer = stream.writeStream.outputMode("update").foreachBatch(page_streams.upsert_pull_partials(f"{work}/partials"))
     run_available(writer, f"{work}/ckpt")
     return page_streams.outcomes_from_partials(spark.read.parquet(f"{work}/partials"))
 
 
-def stream_late_pull_quarantine(spark: SparkSession, base: str, delay: str = "1 hour") -> DataFrame:
+def stream_late_pull_quarantine(
+    spark: SparkSession, base: str, work: str | None = None, delay: str = "1 hour", files_per_batch: int = 1
+) -> DataFrame:
     """Routes snapshot rows: accepted for the stateful streams, or late into quarantine.
 
     Returns every row's key and time with ``routed`` = 'accepted' or 'quarantined'.
     """
-    work = fresh_dir(spark, "stream-late")
-    writer = stream_table(spark, base, "option_quotes", max_files_per_trigger=1).writeStream.foreachBatch(
+    work = work or fresh_dir(spark, "stream-late")
+    writer = stream_table(spark, base, "option_quotes", max_files_per_trigger=files_per_batch).writeStream.foreachBatch(
         late_row_router(f"{work}/accepted", f"{work}/quarantine", f"{work}/marks", delay)
     )
     run_available(writer, f"{work}/ckpt")
@@ -133,12 +145,12 @@ def stream_late_pull_quarantine(spark: SparkSession, base: str, delay: str = "1
     return accepted.unionByName(late)
 
 
-def stream_collect_increments(spark: SparkSession, base: str, history_path: str) -> DataFrame:
+def stream_collect_increments(spark: SparkSession, base: str, history_path: str, work: str | None = None) -> DataFrame:
     """The live collector over archived pages, appending increments to ``history_path``.
 
     Returns the rows appended.
     """
-    work = fresh_dir(spark, "stream-collect")
+    work = work or fresh_dir(spark, "stream-collect")
     writer = stream_table(spark, base, "chain_pages").writeStream.foreachBatch(
         page_streams.collect_increments_sink(history_path, f"{work}/appended")
     )

@@ -177,7 +177,8 @@ def increment_sink(out_path: str, state_path: str):
         batch_rows = collapse_copies(batch.select(
             "pull_id", "row_pos", "symbol", "contract_name", "download_ts", "download_date", "cum_volume"
         )).persist()
-        seen = _state_maxima(spark, state_path, batch_rows.select("download_date").distinct(), batch_id)
+        days = [r[0] for r in batch_rows.select("download_date").distinct().collect()]
+        seen = _state_maxima(spark, state_path, days, batch_id)
         if seen is not None:
             rows = batch_rows.join(seen, CONTRACT_DAY, "left")
         else:

@@ -23,7 +23,7 @@ def spark():
     session = builder.getOrCreate()
     # Tests run on one machine, so a local folder stands in for the shared one.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
+        session.sparkContext.setCheckpointDir(scratch)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -149,3 +149,35 @@ def test_loose_html_files_parse_like_archived_pages(spark, tmp_path):
     assert loose.count() == 1
     rows = pages.extract_page_tables(loose.select("page_id", "html")).collect()
     assert sorted(r.cells[0] for r in rows) == sorted([CALL[0], PUT[0], "1"])
+
+
+def test_expirations_and_header_of_a_page(spark):
+    html = _page(_table(HEADER10, [CALL]), "", options=[("1", "March 21, 2025"), ("2", ""), ("3", "someday")])
+    df = _pages_df(spark, [_row(1, html)])
+    found = [tuple(r) for r in pages.extract_expirations(df).orderBy("pos").collect()]
+    assert found == [(1, 0, "1", "March 21, 2025", dt.date(2025, 3, 21)), (1, 1, "3", "someday", None)]
+    header = pages.extract_quote_header(df).first()
+    assert (float(header.underlying_price), header.market_notice) == (1234.5, "As of 4:00PM EST. Market closed.")
+
+
+def test_stored_rows_are_compared_with_their_pages(spark):
+    other = [CALL[0].replace("C000", "C001"), *CALL[1:]]
+    mixed = [PUT[0].replace("P000", "P002"), *PUT[1:]]  # a put in the calls table is still a put
+    df = _pages_df(spark, [_row(1, _page(_table(HEADER10, [CALL, other, mixed]), _table(HEADER10, [PUT])))])
+    quotes = spark.createDataFrame(
+        [
+            (1, 0, CALL[0], "Call", 10.0, 1001.5, 1234, 56),
+            (1, 5, CALL[0], "Call", 11.0, 1001.5, 1234, 56),  # listed again: the first row counts
+            (1, 1, mixed[0], "Call", 10.0, 0.75, None, 7),
+            (1, 2, PUT[0], "Put", 10.0, 0.5, None, 7),
+            (1, 3, "gone", "Put", 10.0, 0.5, None, 7),
+            (2, 0, "of a pull without pages", "Put", 10.0, 0.5, None, 7),
+        ],
+        "pull_id long, row_pos int, contract_name string, option_type string, strike double, last_price double, "
+        "cum_volume long, open_interest long",
+    )
+    found = {r.contract_name: (r.status, r.differing, r.stored_rows) for r in pages.reconcile_with_quotes(df, quotes).collect()}
+    assert found == {
+        CALL[0]: ("match", [], 2), other[0]: ("page_only", [], 0), PUT[0]: ("match", [], 1),
+        mixed[0]: ("differs", ["option_type", "last_price"], 1), "gone": ("stored_only", [], 1),
+    }

@@ -1,7 +1,18 @@
 import pandas as pd
 import pytest
 
-from chainlens.operators import quality, quality_sql, rankings, rankings_sql, volume, volume_sql
+from chainlens.operators import (
+    chains,
+    chains_sql,
+    quality,
+    quality_sql,
+    rankings,
+    rankings_sql,
+    signals,
+    signals_sql,
+    volume,
+    volume_sql,
+)
 from chainlens.sources.tables import read_table
 from oracle import assert_same, run_sql
 
@@ -26,6 +37,15 @@ CASES = {
         lambda s, b: volume.merged_history(_q(s, b), _h(s, b)).select(
             "pull_id", "row_pos", "symbol", "contract_name", "download_ts", "download_date", "volume"),
         volume_sql.MERGE_INCREMENTS_INTO_HISTORY_SQL),
+    "restate_history": (
+        lambda s, b: volume.restate_history(_h(s, b)).select(
+            "pull_id", "row_pos", "symbol", "contract_name", "download_ts", "download_date", "stored_volume", "volume", "reason"),
+        volume_sql.RESTATE_HISTORY_SQL),
+    "end_of_day_chain": (lambda s, b: chains.end_of_day_chain(_q(s, b)), chains_sql.END_OF_DAY_CHAIN_SQL),
+    "volatility_term_structure": (lambda s, b: chains.volatility_term_structure(_q(s, b)), chains_sql.VOLATILITY_TERM_STRUCTURE_SQL),
+    "unusual_volume": (lambda s, b: signals.unusual_volume(_h(s, b), _q(s, b)), signals_sql.UNUSUAL_VOLUME_SQL),
+    "put_share_next_move": (lambda s, b: signals.put_share_next_move(_q(s, b)), signals_sql.PUT_SHARE_NEXT_MOVE_SQL),
+    "collection_stalls": (lambda s, b: quality.collection_stalls(_q(s, b)), quality_sql.COLLECTION_STALLS_SQL),
     "in_session": (lambda s, b: quality.in_session(_q(s, b)), quality_sql.IN_SESSION_SQL),
     "late_pulls": (lambda s, b: quality.late_pulls(_q(s, b)), quality_sql.LATE_PULLS_SQL),
     "volume_dips": (lambda s, b: quality.volume_dips(_q(s, b)), quality_sql.VOLUME_DIPS_SQL),
