@@ -36,7 +36,9 @@ def _stretches(lines: DataFrame, min_words: int) -> DataFrame:
     """Unbroken stretches of lines that each occur more than once, if they have the words."""
     common = lines.groupBy("line").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("line")
     in_doc = Window.partitionBy(*DOC).orderBy("pos")
-    found = lines.join(common, "line").dropDuplicates([*DOC, "pos"]).withColumn(
+    # Written before it is dealt by document, so that the join can split a very common line.
+    joined = cut_lineage(lines.join(common, "line"))
+    found = joined.dropDuplicates([*DOC, "pos"]).withColumn(
         "stretch", F.col("pos") - F.row_number().over(in_doc)
     )
     total = F.sum("words").over(Window.partitionBy(*DOC, "stretch"))
