@@ -13,13 +13,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlens.operators.common import checked_broadcast
 from chainlens.session import cut_lineage, ensure_importable
 
-#: Labelled documents per language from which the letter model is learned.
+#: Labelled texts per language from which the letter model is learned.
 SAMPLE_PER_LANGUAGE = 400
 UNKNOWN = "und"
 _CODES = 1 << 16
@@ -41,31 +41,38 @@ def trigram_codes(text: str | None) -> np.ndarray:
 def learn_letters(docs: DataFrame, text_col: str, language_col: str, per_language: int = SAMPLE_PER_LANGUAGE):
     """(languages, table) with the log-probability of each trigram code in each language.
 
-    Learned from at most ``per_language`` labelled documents of each language, chosen by hash.
+    Learned from at most ``per_language`` different labelled texts of each language, chosen by
+    hash; fewer where copies make up much of a language.
     The last language, ``und``, gives every code the same probability: text that no language
     explains better than that is in none of them.
     """
     labelled = docs.select(F.col(text_col).alias("text"), F.lower(language_col).alias("language")).where(
         F.col("language").rlike("^[a-z]{2,3}$") & (F.length("text") >= 50)
     )
+    # Labels of two or three letters: 18,252 at most.
+    counts = {r["language"]: r["n"] for r in labelled.groupBy("language").agg(F.count(F.lit(1)).alias("n")).collect()}
     # Languages that hold a thousandth of the corpus at least: a thousand at most.
-    counts = labelled.groupBy("language").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    languages = sorted(r["language"] for r in counts.where(F.col("n") * 1000 >= total).collect())
+    languages = sorted(k for k, n in counts.items() if n * 1000 >= sum(counts.values()))
+    shares = docs.sparkSession.createDataFrame(
+        [(k, 2.0 * per_language / counts[k]) for k in languages], "language string, share double"
+    )
+    # All languages in one pass: twice the texts needed by hash, without copies, then the exact number.
+    chosen = (
+        labelled.join(F.broadcast(shares), "language")
+        .where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < F.col("share") * (1 << 40))
+        .select("language", "text").distinct()
+        .withColumn("_n", F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64("text"))))
+        .where(F.col("_n") <= per_language)
+    )
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         seen = sum((np.bincount(trigram_codes(x), minlength=_CODES) for x in rows["text"]), np.zeros(_CODES, np.int64))
-        return pd.DataFrame({"language": rows["language"].iloc[:1], "counts": [seen.astype(np.int64).tobytes()]})
+        return pd.DataFrame({"language": rows["language"].iloc[:1], "counts": [seen.astype(np.int32).tobytes()]})
 
     table = np.full((_CODES, len(languages) + 1), -np.log(_CODES), np.float32)
-    for k, language in enumerate(languages):
-        share = (per_language * 2) / counts.where(F.col("language") == language).first()["n"]
-        chosen = labelled.where(
-            (F.col("language") == language) & (F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(min(1, share) * (1 << 20)) + 1)
-        ).limit(per_language)
-        rows = chosen.groupBy("language").applyInPandas(count, "language string, counts binary").collect()
-        seen = np.frombuffer(rows[0]["counts"], np.int64) if rows else np.zeros(_CODES)
-        table[:, k] = np.log((seen + 0.05) / (seen.sum() + 0.05 * _CODES))
+    for row in chosen.groupBy("language").applyInPandas(count, "language string, counts binary").collect():
+        seen = np.frombuffer(row["counts"], np.int32)
+        table[:, languages.index(row["language"])] = np.log((seen + 0.05) / (seen.sum() + 0.05 * _CODES))
     return [*languages, UNKNOWN], table
 
 
