@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from chainlens.session import ensure_importable
 
-#: Bytes of text that a task holds while it counts or scores.
+#: Bytes of text that a task holds while it counts or scores, unless told otherwise.
 BLOCK_BYTES = 8_000_000
 #: Added to the count of every single word, and of one unknown word.
 ALPHA = 0.1
@@ -179,13 +179,19 @@ def _score(docs: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
     })
 
 
-def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", folds: int = 10) -> DataFrame:
+def score_texts(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", folds: int = 10, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """The log10 probability of every whole text under the model, and under single words only.
 
     The model learns from the documents whose crc32(id) is not divisible by ``folds``; the
     others are held out. Returns doc_id, held_out, n_tokens, n_known (tokens that occur in
     the training documents), train_tokens, base_score and score.
 
+    A task holds ``block_bytes`` of text and needs several times that in memory. Every
+    block writes to as many buckets as there are blocks, so raise it for corpora beyond some
+    hundred gigabytes, together with the executors' memory. The scores do not depend on it.
+
     Null and empty texts hold one token, the end. Null ids are never held out. Repeated rows
     count and are scored as often as they occur. An empty table gives no rows; other columns
     are not read.
@@ -196,7 +202,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.col(id_col).cast("long").alias("doc_id"), F.coalesce(fold == 0, F.lit(False)).alias("held_out"), F.col(text_col).alias("text")
     )
     size = named.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    blocks = size // BLOCK_BYTES + 1
+    blocks = size // block_bytes + 1
     dealt = named.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks))).repartition(blocks, "block")
     packets = dealt.groupBy("block").applyInPandas(_count(blocks), _PACKET)
     replies = packets.groupBy("bucket").applyInPandas(_add_up(blocks), _REPLY)
