@@ -32,13 +32,32 @@ def _worded_lines(docs: DataFrame) -> DataFrame:
     )
 
 
+def _look_up(rows: DataFrame, table: DataFrame, keys: list[str], value: str, spread: list[str]) -> DataFrame:
+    """Adds ``value`` from ``table``, or null; the table has one row per key, with ``_n``, the
+    number of rows that have that key.
+
+    Keys that make up over a thousandth of these rows, fewer than a thousand keys, are
+    broadcast. Their rows, and those without a key, are dealt by the hash of the columns in
+    ``spread``, so a very common line or passage does not end up in one task.
+    """
+    total = table.agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0]
+    frequent = F.col("_n") * 1000 > total
+    often = table.where(frequent).select(*keys, F.col(value).alias("_often"))
+    rest = table.where(~frequent).select(*keys, F.lit(0).cast("long").alias("_turn"), F.col(value).alias("_rest"))
+    done = F.col("_often").isNotNull()
+    for key in keys:
+        done = done | F.col(key).isNull()
+    dealt = rows.join(F.broadcast(often), keys, "left").withColumn("_turn", F.when(done, F.xxhash64(*spread)).otherwise(0))
+    found = dealt.join(rest, [*keys, "_turn"], "left")
+    return found.withColumn(value, F.coalesce("_often", "_rest")).drop("_often", "_rest", "_turn")
+
+
 def _stretches(lines: DataFrame, min_words: int) -> DataFrame:
     """Unbroken stretches of lines that each occur more than once, if they have the words."""
-    common = lines.groupBy("line").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("line")
+    common = cut_lineage(lines.groupBy("line").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1"))
     in_doc = Window.partitionBy(*DOC).orderBy("pos")
-    # Written before it is dealt by document, so that the join can split a very common line.
-    joined = cut_lineage(lines.join(common, "line"))
-    found = joined.dropDuplicates([*DOC, "pos"]).withColumn(
+    repeated = _look_up(lines, common.withColumn("_common", F.lit(True)), ["line"], "_common", [*DOC, "pos"])
+    found = repeated.where("_common").drop("_common").dropDuplicates([*DOC, "pos"]).withColumn(
         "stretch", F.col("pos") - F.row_number().over(in_doc)
     )
     total = F.sum("words").over(Window.partitionBy(*DOC, "stretch"))
@@ -74,10 +93,10 @@ def _double(lines: DataFrame, level: int) -> DataFrame:
     below = f"r{level - 1}"
     paired = lines.withColumn("_next", F.lead(below, half).over(order))
     # Equal pairs are merged map-side, so a run with very many copies is one row to be sorted.
-    pairs = paired.where("_next is not null").select(F.col(below).alias("_a"), F.col("_next").alias("_b")).distinct()
-    ranks = with_global_position(pairs, ["_a", "_b"], f"r{level}")
-    same = (paired[below] == ranks["_a"]) & (paired["_next"] == ranks["_b"])
-    return cut_lineage(paired.join(ranks, same, "left").drop("_a", "_b", "_next"))
+    pair = [below, "_next"]
+    pairs = paired.where("_next is not null").groupBy(*pair).agg(F.count(F.lit(1)).alias("_n"))
+    ranks = with_global_position(pairs, pair, f"r{level}")
+    return cut_lineage(_look_up(paired, ranks, pair, f"r{level}", [*DOC, "pos"]).drop("_next"))
 
 
 def repeated_line_runs(
@@ -107,8 +126,9 @@ def repeated_line_runs(
         )
     interval = ["length", "head", "tail"]
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest", "start")
-    first = runs.groupBy(*interval).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    later = runs.join(first.drop("_n"), interval).where(~place.eqNullSafe(F.col("first")))
+    first = cut_lineage(runs.groupBy(*interval).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("_n")).where("_n > 1"))
+    copies = _look_up(runs, first, interval, "first", [*DOC, "start"]).where("first is not null")
+    later = copies.where(~place.eqNullSafe(F.col("first")))
     covered = later.select(*DOC, F.explode(F.sequence(F.col("start"), F.col("start") + F.col("length") - 1)).alias("pos")).distinct()
     same = lines["doc_id"].eqNullSafe(covered["doc_id"]) & (lines["digest"] == covered["digest"]) & (lines["pos"] == covered["pos"])
     return lines.join(covered, same, "left_semi").select(*DOC, "line_no")
