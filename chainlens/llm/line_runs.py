@@ -26,8 +26,10 @@ def _worded_lines(docs: DataFrame) -> DataFrame:
         F.split(F.coalesce("text", F.lit("")), "\n"),
         lambda x, i: F.struct(i.alias("line_no"), F.btrim(x, F.lit(BLANKS)).alias("line")),
     )
-    worded = F.posexplode(F.filter(lines, lambda x: x["line"] != "")).alias("pos", "at")
-    return docs.select("doc_id", F.xxhash64("text").alias("digest"), worded).select(
+    worded = F.posexplode(F.filter("lines", lambda x: x["line"] != "")).alias("pos", "at")
+    # Hashed before the lines are dealt out, once per text and not once per line.
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("digest"), lines.alias("lines"))
+    return hashed.select("doc_id", "digest", worded).select(
         *DOC, "pos", "at.line_no", F.xxhash64("at.line").alias("line"), word_count(F.col("at.line")).alias("words")
     )
 
