@@ -157,8 +157,9 @@ def fingerprint_links(prints: DataFrame, radius: int = 4) -> DataFrame:
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, radius: int = 4
 ) -> DataFrame:
-    """Per document: doc_id, fingerprint (long) and component_id, the smallest id reachable
-    over links of at most ``radius`` differing bits.
+    """Per document: doc_id, fingerprint (long), component_id, the smallest id reachable over
+    links of at most ``radius`` differing bits, component, the smallest such fingerprint, and
+    digest, a hash of the text.
 
     Equal fingerprints are joined first, so a group of copies takes part as one value. Null
     and empty texts have fingerprint 0 and link like any other. Null ids get a component but
@@ -166,14 +167,35 @@ def near_duplicates(
     table gives none, and other columns are not read.
     """
     ensure_importable(docs.sparkSession)
-    printed = cut_lineage(
-        docs.select(F.col(id_col).alias("doc_id"), _fingerprints(shingle)(F.col(text_col)).alias("fingerprint"))
-    )
+    printed = cut_lineage(docs.select(
+        F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("digest"),
+        _fingerprints(shingle)(F.col(text_col)).alias("fingerprint"),
+    ))
     prints = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     member = components(fingerprint_links(prints.select("fingerprint"), radius)).withColumnRenamed("node", "fingerprint")
     classes = prints.join(member, "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint")
     )
     names = classes.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = classes.join(names, "component").select("fingerprint", "component_id")
-    return printed.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = classes.join(names, "component").select("fingerprint", "component", "component_id")
+    return printed.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id", "component", "digest")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, radius: int = 4
+) -> DataFrame:
+    """One row of ``docs``, with all columns, for each group of near copies.
+
+    The smallest id stays, a null id only in a group without others. Of several rows with that
+    id one text stays, chosen by hash, and of rows equal in both one row.
+    """
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), "digest")
+    found = near_duplicates(docs, id_col, text_col, shingle, radius)
+    first = found.groupBy("component").agg(F.min(place).alias("at")).select("at.*")
+    # Joined and made single by the same keys, so that the texts are dealt once.
+    keyed = docs.select(
+        F.col(id_col).isNull().alias("unnamed"), F.coalesce(id_col, F.lit(0)).alias("id"),
+        F.xxhash64(text_col).alias("digest"), F.struct("*").alias("_row"),
+    )
+    keys = ["unnamed", "id", "digest"]
+    return keyed.join(first, keys).dropDuplicates(keys).select("_row.*")

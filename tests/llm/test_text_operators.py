@@ -101,6 +101,16 @@ def test_fingerprints_and_groups_match_all_pairs(spark):
     assert {k: (v[0] % (1 << 64), v[1]) for k, v in got.items()} == {k: (prints[k], group[k]) for k in range(len(texts))}
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    def kept(docs):
+        return sorted((str(r["doc_id"]), r["text"] or "") for r in simhash.drop_near_duplicates(docs).collect())
+
+    docs = odd_rows(spark)  # ids 0 to 2 have no words, like one null id; 4 and 5 are copies, 4 is there twice
+    assert kept(docs) == sorted([("0", ""), ("3", "one"), ("4", prose(1, 60)), ("6", prose(2, 30_000)), ("None", prose(3, 40))])
+    assert simhash.drop_near_duplicates(docs).columns == docs.columns
+    assert kept(docs.limit(0)) == []
+
+
 def test_covering_masks_miss_no_pair_and_large_buckets_are_split(monkeypatch):
     rng = random.Random(1)
     masks = simhash.covering_masks(4)
@@ -140,6 +150,16 @@ def test_line_runs_keep_the_first_copy_only(spark):
     assert got == {0: texts[0], 1: "\n".join([prose(3, 9), short, "", prose(4, 9)]), 2: texts[2], 3: "", 4: texts[4]}
 
 
+def test_line_runs_with_a_passage_in_most_documents(spark):
+    run = "\n".join(prose(70 + k, 13) for k in range(5))
+    texts = [f"{prose(1000 + k, 9)}\n{run}\n{prose(5000 + k, 9)}" for k in range(300)]
+    texts += [f"{prose(9000 + k // 2, 60)}\n{prose(20_000 + k, 5)}" for k in range(0, 40)]  # pairs with a line in common
+    got = by_id(line_runs.drop_repeated_lines(table(spark, texts)), "text")
+    for k, text in enumerate(texts):
+        lines = text.split("\n")
+        assert got[k] == (text if k == 0 or k >= 300 and k % 2 == 0 else "\n".join([lines[0], lines[-1]] if k < 300 else lines[1:]))
+
+
 def test_backoff_scores_match_a_plain_model(spark):
     texts = [" ".join(random.Random(k).choice(["a", "B", "c", "dd"]) for _ in range(k % 9)) for k in range(120)] + ["zz a", None]
     docs = [[*(x or "").lower().split(), ""] for x in texts]
