@@ -21,10 +21,14 @@ from chainlens.session import cut_lineage, ensure_importable
 
 #: Labelled texts per language from which the letter model is learned.
 SAMPLE_PER_LANGUAGE = 400
+#: Labelled texts that a language needs to be learned, however large the corpus is.
+LEAST_LABELLED = 5
 UNKNOWN = "und"
 _CODES = 1 << 16
 #: Trigrams overlap, so each counts as a third of an independent observation.
 _OVERLAP = 3.0
+#: Table entries that are looked up at once, so that long texts and many languages fit in memory.
+_LOOKED_UP = 1 << 22
 #: Observations by which a host leans on its domain, and a domain on the corpus.
 SMOOTHING = 5.0
 
@@ -38,21 +42,26 @@ def trigram_codes(text: str | None) -> np.ndarray:
     return mixed >> np.uint32(16)
 
 
+def primary_code(label: Column) -> Column:
+    """The label in lower case, without region or script: ``pt`` for ``pt-BR``."""
+    return F.regexp_replace(F.lower(label), "^([a-z]{2,3})[-_].*$", "$1")
+
+
 def learn_letters(docs: DataFrame, text_col: str, language_col: str, per_language: int = SAMPLE_PER_LANGUAGE):
     """(languages, table) with the log-probability of each trigram code in each language.
 
     Learned from at most ``per_language`` different labelled texts of each language, chosen by
-    hash; fewer where copies make up much of a language.
+    hash; fewer where copies make up much of a language. Every language with ``LEAST_LABELLED``
+    labelled texts is learned, whatever its share of the corpus.
     The last language, ``und``, gives every code the same probability: text that no language
     explains better than that is in none of them.
     """
-    labelled = docs.select(F.col(text_col).alias("text"), F.lower(language_col).alias("language")).where(
+    labelled = docs.select(F.col(text_col).alias("text"), primary_code(F.col(language_col)).alias("language")).where(
         F.col("language").rlike("^[a-z]{2,3}$") & (F.length("text") >= 50)
     )
     # Labels of two or three letters: 18,252 at most.
     counts = {r["language"]: r["n"] for r in labelled.groupBy("language").agg(F.count(F.lit(1)).alias("n")).collect()}
-    # Languages that hold a thousandth of the corpus at least: a thousand at most.
-    languages = sorted(k for k, n in counts.items() if n * 1000 >= sum(counts.values()))
+    languages = sorted(k for k, n in counts.items() if n >= LEAST_LABELLED)
     shares = docs.sparkSession.createDataFrame(
         [(k, 2.0 * per_language / counts[k]) for k in languages], "language string, share double"
     )
@@ -77,12 +86,17 @@ def learn_letters(docs: DataFrame, text_col: str, language_col: str, per_languag
 
 
 def _text_evidence(table: np.ndarray):
-    shared = table
+    shared, step = table, max(1, _LOOKED_UP // table.shape[1])
+
+    def add_up(text: str | None) -> np.ndarray:
+        codes = trigram_codes(text)
+        parts = (shared[codes[k : k + step]].sum(axis=0, dtype=np.float64) for k in range(0, len(codes), step))
+        return sum(parts, np.zeros(shared.shape[1])) / _OVERLAP
 
     @F.pandas_udf("array<double>")
     def evidence(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            yield pd.Series([shared[trigram_codes(x)].sum(axis=0, dtype=np.float64) / _OVERLAP for x in batch])
+            yield pd.Series([add_up(x) for x in batch])
 
     return evidence
 
@@ -115,6 +129,8 @@ def identify(
     none = F.lit(None).cast("string")
     given = {"declared": declared, "suffix": suffix, "host": host, "domain": domain}
     known = {k: F.lower(v) if v is not None else none for k, v in given.items()}
+    if declared is not None:
+        known["declared"] = primary_code(declared)
     rows = docs.select(F.struct("*").alias("_row"), F.col(text_col).alias("_text"), *[v.alias(k) for k, v in known.items()])
     languages, table = model or learn_letters(rows, "_text", "declared")
     size = len(languages)

@@ -206,6 +206,18 @@ def test_languages_on_held_out_documents(spark):
     assert {r["language"] for r in language.identify(noise, model=model).collect()} == {"und"}
 
 
+def test_a_rare_language_with_region_labels_is_learned_in_a_large_corpus(spark):
+    # Made-up languages: one in the letters a to j, one in k to t.
+    other = str.maketrans("abcdefghij", "klmnopqrst")
+    rare = [(-k, prose(k, 40).translate(other), "pt-BR" if k % 2 else "pt_PT") for k in range(1, 9)]
+    texts = F.element_at(F.array(*[F.lit(prose(k, 40)) for k in range(50)]), (F.col("id") % 50 + 1).cast("int"))
+    common = spark.range(12_000).select(F.col("id").alias("doc_id"), texts.alias("text"), F.lit("en").alias("lang"))
+    docs = common.union(spark.createDataFrame(rare, common.schema))
+    found = language.identify(docs, declared=F.col("lang"))
+    assert {r["language"] for r in found.where("doc_id < 0").collect()} == {"pt"}
+    assert found.where("doc_id >= 0 and language = 'en'").count() == 12_000
+
+
 def test_packing_holds_every_token_once_and_matches_the_tokenizer(spark):
     from tokenizers import Tokenizer
 
