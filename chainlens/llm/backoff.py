@@ -6,8 +6,10 @@ whose arcs hold the smoothed probability of each single word. A text is read onc
 to right and the logarithms of the weights add up.
 
 The model is never held in one place. Documents are dealt into blocks. Each block sends its
-different words and word pairs with their counts to buckets, by the hash of the state; a
-bucket adds up the counts of all blocks and answers each block with the numbers it needs.
+different word pairs with their counts to buckets, by the hash of both words, so that the
+many successors of a frequent word are spread over all buckets. A bucket adds up the counts
+of all blocks and answers each block with those of its pairs. Then each block adds up what it
+knows of every word, and a second dealing, by word, adds up these sums.
 """
 
 from __future__ import annotations
@@ -28,8 +30,9 @@ BLOCK_BYTES = 8_000_000
 #: Added to the count of every single word, and of one unknown word.
 ALPHA = 0.1
 
-_PACKET = "bucket long, block long, states binary, sizes binary, words binary, counts binary"
-_REPLY = "block long, bucket long, totals binary, state_numbers binary, words binary, pairs binary"
+_PACKET = "bucket long, block long, size long, keys binary, counts binary"
+_REPLY = "block long, bucket long, of_pairs boolean, size long, totals binary, numbers binary, first binary"
+_REPLY_COLUMNS = [x.split()[0] for x in _REPLY.split(", ")]
 
 
 def _packed(values, kind) -> bytes:
@@ -42,6 +45,16 @@ def _unpacked(data: bytes, kind, size: int) -> np.ndarray:
     return np.frombuffer(pa.decompress(data, size * np.dtype(kind).itemsize, codec="lz4", asbytes=True), kind)
 
 
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as their gaps, all first bytes before all second ones: the high bytes are mostly zero."""
+    return _packed(np.diff(keys, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T, np.uint8)
+
+
+def _unpacked_keys(data: bytes, size: int) -> np.ndarray:
+    gaps = np.ascontiguousarray(_unpacked(data, np.uint8, 8 * size).reshape(8, size).T)
+    return np.cumsum(gaps.reshape(-1).view("<u8"), dtype=np.uint64)
+
+
 class Block(NamedTuple):
     """The texts of a block as states: ``hashes`` of its different words in order, the place in
     it of every token and of the token before, and where each text starts."""
@@ -75,72 +88,111 @@ def _bucket_cuts(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return np.searchsorted(owner, np.arange(buckets + 1, dtype=np.uint64))
 
 
-def _pairs(block: Block) -> np.ndarray:
-    return block.state * len(block.hashes) + block.token
+class Pairs(NamedTuple):
+    """The different word pairs of a block: their ``keys`` in order, the place of each one's state
+    among the block's words, and the place of every token's pair in ``keys``."""
+
+    keys: np.ndarray
+    state: np.ndarray
+    token: np.ndarray
+
+
+def read_pairs(block: Block) -> Pairs:
+    n = len(block.hashes)
+    different, codes = np.unique(block.state * n + block.token, return_inverse=True)
+    state, word = np.divmod(different, n)
+    keys = (block.hashes[state] * np.uint64(0x9E3779B97F4A7C15)) ^ block.hashes[word]
+    order = np.argsort(keys)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return Pairs(keys[order], state[order], place[codes])
+
+
+def _learned(docs: pd.DataFrame, block: Block) -> np.ndarray:
+    return np.repeat(~docs["held_out"].to_numpy(bool), np.diff(np.append(block.starts, len(block.token))))
+
+
+def _packets(number: int, keys: np.ndarray, numbers: np.ndarray, buckets: int) -> pd.DataFrame:
+    """Deals sorted keys, each with its column of ``numbers``, to the buckets."""
+    cuts = _bucket_cuts(keys, buckets)
+    rows = [
+        (k, number, b - a, _packed_keys(keys[a:b]), _packed(numbers[:, a:b], np.uint32))
+        for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b
+    ]
+    return pd.DataFrame(rows, columns=["bucket", "block", "size", "keys", "counts"])
 
 
-def _count(buckets: int):
+def _count_pairs(buckets: int):
     def run(docs: pd.DataFrame) -> pd.DataFrame:
         block = read_block(docs["text"].tolist())
-        n = len(block.hashes)
-        lengths = np.diff(np.append(block.starts, len(block.token)))
-        learned = np.repeat(~docs["held_out"].to_numpy(bool), lengths)
-        words = np.bincount(block.token[learned], minlength=n)
-        both = np.sort(_pairs(block) * 2 + learned)
-        starts = np.flatnonzero(np.append(True, both[1:] >> 1 != both[:-1] >> 1))
-        counts = np.add.reduceat(both & 1, starts)
-        state, word = np.divmod(both[starts] >> 1, n)
-        cuts = _bucket_cuts(block.hashes, buckets)
-        ends = np.searchsorted(state, cuts)
-        sizes = np.bincount(state, minlength=n)
-        number = int(docs["block"].iloc[0])
-        rows = []
-        for k in range(buckets):
-            a, b, c, d = cuts[k], cuts[k + 1], ends[k], ends[k + 1]
-            rows.append((
-                k, number,
-                np.array([b - a, d - c], np.int64).tobytes() + block.hashes[a:b].tobytes(),
-                _packed(sizes[a:b], np.uint32), block.hashes[word[c:d]].tobytes(),
-                _packed(np.concatenate((words[a:b], counts[c:d])), np.uint32),
-            ))
-        return pd.DataFrame(rows, columns=["bucket", "block", "states", "sizes", "words", "counts"])
+        pairs = read_pairs(block)
+        counts = np.bincount(pairs.token[_learned(docs, block)], minlength=len(pairs.keys))
+        return _packets(int(docs["block"].iloc[0]), pairs.keys, counts[None, :], buckets)
 
     return run
 
 
-def _add_up(blocks: int):
-    """Adds up one bucket and answers every block. Rows of totals hold, of this bucket, the
+def _received(packets: pd.DataFrame, kinds: int):
+    """The different keys' number and places, where each is first seen, the sums of their numbers,
+    and where each packet starts."""
+    keys = np.concatenate([_unpacked_keys(x, n) for x, n in zip(packets["keys"], packets["size"], strict=True)])
+    numbers = np.concatenate(
+        [_unpacked(x, np.uint32, kinds * n).reshape(kinds, n) for x, n in zip(packets["counts"], packets["size"], strict=True)], axis=1
+    )
+    different, first, place = np.unique(keys, return_index=True, return_inverse=True)
+    sums = np.array([np.bincount(place, x, len(different)) for x in numbers]).astype(np.int64)
+    return place, first, sums, np.cumsum([0, *packets["size"]])
+
+
+def _add_up_pairs(packets: pd.DataFrame) -> pd.DataFrame:
+    """Answers every block with the counts of its pairs, and marks each pair for one block only."""
+    place, first, sums, cuts = _received(packets, 1)
+    marked = np.zeros(len(place), bool)
+    marked[first] = True
+    rows = [
+        (block, bucket, True, b - a, b"", _packed(sums[0][place[a:b]], np.uint32), np.packbits(marked[a:b]).tobytes())
+        for block, bucket, a, b in zip(packets["block"], packets["bucket"], cuts[:-1], cuts[1:], strict=True)
+    ]
+    return pd.DataFrame(rows, columns=_REPLY_COLUMNS)
+
+
+def _pair_counts(replies: pd.DataFrame) -> np.ndarray:
+    return np.concatenate([_unpacked(x, np.uint32, n) for x, n in zip(replies["numbers"], replies["size"], strict=True)])
+
+
+def _count_words(buckets: int):
+    """For each word of a block: how often it occurs, and how many of the pairs marked for this
+    block start with it and occur 1, 2, 3, 4 and more times."""
+
+    def run(docs: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
+        block = read_block(docs["text"].tolist())
+        pairs, n = read_pairs(block), len(block.hashes)
+        replies = replies.sort_values("bucket")
+        counts = _pair_counts(replies)
+        bits = [np.unpackbits(np.frombuffer(x, np.uint8), count=n) for x, n in zip(replies["first"], replies["size"], strict=True)]
+        counts = np.where(np.concatenate(bits), np.minimum(counts, 5), 0)
+        numbers = [np.bincount(block.token[_learned(docs, block)], minlength=n)]
+        numbers += [np.bincount(pairs.state[counts == k], minlength=n) for k in range(1, 6)]
+        return _packets(int(docs["block"].iloc[0]), block.hashes, np.array(numbers), buckets)
+
+    return run
+
+
+def _add_up_words(blocks: int):
+    """Adds up the words of one bucket. Every block gets the totals, which hold, of this bucket, the
     training tokens, the different words in them, and how many pairs occur 1, 2, 3, 4 times."""
 
     def run(packets: pd.DataFrame) -> pd.DataFrame:
-        heads = [np.frombuffer(x, np.int64, 2) for x in packets["states"]]
-        states = np.concatenate([np.frombuffer(x, np.uint64, offset=16) for x in packets["states"]])
-        sizes = np.concatenate([_unpacked(x, np.uint32, h[0]) for x, h in zip(packets["sizes"], heads, strict=True)])
-        after = np.concatenate([np.frombuffer(x, np.uint64) for x in packets["words"]])
-        counts = [_unpacked(x, np.uint32, h.sum()) for x, h in zip(packets["counts"], heads, strict=True)]
-        word_counts = np.concatenate([x[: h[0]] for x, h in zip(counts, heads, strict=True)])
-        pair_counts = np.concatenate([x[h[0] :] for x, h in zip(counts, heads, strict=True)])
-        known, state = np.unique(states, return_inverse=True)
-        of_word = np.bincount(state, word_counts, len(known)).astype(np.int64)
-        pair_state = np.repeat(state, sizes)
-        mixed = (known[pair_state] * np.uint64(0x9E3779B97F4A7C15)) ^ after
-        different, first, pair = np.unique(mixed, return_index=True, return_inverse=True)
-        of_pair = np.bincount(pair, pair_counts, len(different)).astype(np.int64)
-        owner = pair_state[first]
-        numbers = [np.bincount(owner, of_pair, len(known))]
-        numbers += [np.bincount(owner, x, len(known)) for x in (of_pair == 1, of_pair == 2, of_pair > 2)]
-        totals = np.array([of_word.sum(), (of_word > 0).sum(), *((of_pair == k).sum() for k in (1, 2, 3, 4))], np.int64)
-        cut_s = np.cumsum([0, *(h[0] for h in heads)])
-        cut_p = np.cumsum([0, *(h[1] for h in heads)])
-        rows = []
-        for k, block in enumerate(packets["block"]):
-            s, p = state[cut_s[k] : cut_s[k + 1]], pair[cut_p[k] : cut_p[k + 1]]
-            rows.append((
-                block, packets["bucket"].iloc[0], totals.tobytes(),
-                _packed(np.concatenate([x[s] for x in numbers]), np.uint32), _packed(of_word[s], np.uint32),
-                np.int64(len(s)).tobytes() + np.int64(len(p)).tobytes() + _packed(of_pair[p], np.uint32),
-            ))
-        return pd.DataFrame(rows, columns=["block", "bucket", "totals", "state_numbers", "words", "pairs"])
+        place, _, sums, cuts = _received(packets, 6)
+        totals = np.array([sums[0].sum(), (sums[0] > 0).sum(), *sums[1:5].sum(axis=1)], np.int64).tobytes()
+        numbers = np.array([*sums[:3], sums[3:].sum(axis=0)])
+        bucket, asked = packets["bucket"].iloc[0], set(packets["block"])
+        rows = [
+            (block, bucket, False, b - a, totals, _packed(numbers[:, place[a:b]], np.uint32), b"")
+            for block, a, b in zip(packets["block"], cuts[:-1], cuts[1:], strict=True)
+        ]
+        rows += [(k, bucket, False, 0, totals, b"", b"") for k in range(blocks) if k not in asked]
+        return pd.DataFrame(rows, columns=_REPLY_COLUMNS)
 
     return run
 
@@ -153,22 +205,27 @@ def discounts(ones: int, twos: int, threes: int, fours: int) -> np.ndarray:
     return np.clip(found, 0.05, [0.98, 1.95, 2.9])
 
 
+_SCORES = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+
+
 def _score(docs: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
+    if docs.empty:  # a block number that no document has
+        return pd.DataFrame(columns=_SCORES)
     block = read_block(docs["text"].tolist())
+    pairs = read_pairs(block)
     replies = replies.sort_values("bucket")
-    totals = np.sum([np.frombuffer(x, np.int64) for x in replies["totals"]], axis=0)
-    heads = [np.frombuffer(x, np.int64, 2) for x in replies["pairs"]]
-    rows = lambda name, n, at=0: [_unpacked(x[at:], np.uint32, n(h)) for x, h in zip(replies[name], heads, strict=True)]
-    seen = np.concatenate(rows("words", lambda h: h[0]))
-    pairs = np.concatenate(rows("pairs", lambda h: h[1], 16))
-    total, *by_count = np.concatenate([x.reshape(4, -1) for x in rows("state_numbers", lambda h: 4 * h[0])], axis=1).astype(float)
+    of_words = replies[~replies["of_pairs"].astype(bool)]
+    count = _pair_counts(replies[replies["of_pairs"].astype(bool)])[pairs.token].astype(float)
+    totals = np.sum([np.frombuffer(x, np.int64) for x in of_words["totals"]], axis=0)
+    seen, *by_count = np.concatenate(
+        [_unpacked(x, np.uint32, 4 * n).reshape(4, n) for x, n in zip(of_words["numbers"], of_words["size"], strict=True)], axis=1
+    ).astype(float)
+    total = seen  # every word is followed by another or by the end token, and that by the next text
     n_tokens, n_words = int(totals[0]), int(totals[1])
     base = np.log10((seen + ALPHA) / (n_tokens + ALPHA * (n_words + 1)))
     lost = discounts(*totals[2:])
     # The failure arc's weight: all that the state's arcs gave up; 1 for a state never seen.
     failure = np.where(total > 0, lost @ np.array(by_count) / np.maximum(total, 1), 1.0)
-    pair = np.unique(_pairs(block), return_inverse=True)[1]
-    count = pairs[pair].astype(float)
     arc = np.where(count > 0, count - lost[np.clip(count, 1, 3).astype(int) - 1], 0.0) / np.maximum(total[block.state], 1)
     score = np.log10(arc + failure[block.state] * 10.0 ** base[block.token])
     add = lambda x: np.add.reduceat(x, block.starts)
@@ -204,9 +261,12 @@ def score_texts(
     size = named.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = size // block_bytes + 1
     dealt = named.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks))).repartition(blocks, "block")
-    packets = dealt.groupBy("block").applyInPandas(_count(blocks), _PACKET)
-    replies = packets.groupBy("bucket").applyInPandas(_add_up(blocks), _REPLY)
-    return dealt.groupBy("block").cogroup(replies.groupBy("block")).applyInPandas(
+    pairs = dealt.groupBy("block").applyInPandas(_count_pairs(blocks), _PACKET)
+    # Dealt by block once, for both steps that read these answers.
+    of_pairs = pairs.groupBy("bucket").applyInPandas(_add_up_pairs, _REPLY).repartition(blocks, "block")
+    words = dealt.groupBy("block").cogroup(of_pairs.groupBy("block")).applyInPandas(_count_words(blocks), _PACKET)
+    of_words = words.groupBy("bucket").applyInPandas(_add_up_words(blocks), _REPLY).repartition(blocks, "block")
+    return dealt.groupBy("block").cogroup(of_pairs.union(of_words).groupBy("block")).applyInPandas(
         _score,
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )

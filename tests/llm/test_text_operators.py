@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from llm.helpers import odd_rows, prose, table
@@ -188,6 +189,16 @@ def test_backoff_scores_match_a_plain_model(spark):
         assert got[k][5] == pytest.approx(sum(math.log10(arc(a, w)) for a, w in zip(["", *d], d)))
 
 
+def test_successors_of_a_frequent_word_are_spread_over_all_buckets(spark):
+    texts = [" ".join(f"the w{k}x{j}" for j in range(500)) for k in range(40)]
+    docs = pd.DataFrame({"text": texts, "held_out": False, "block": 0})
+    sizes = backoff._count_pairs(16)(docs)["size"]
+    assert len(sizes) == 16 and sizes.max() < 1.2 * sizes.mean()
+    # The scores do not depend on how many blocks and buckets there are.
+    one, many = (by_id(backoff.score_texts(table(spark, texts), block_bytes=n), "score") for n in (8_000_000, 40_000))
+    assert many == pytest.approx(one)
+
+
 def test_licenses_survive_spelling_case_and_copyright_lines(spark):
     mit = dict(reversed(licenses.WORDINGS))["MIT"]
     texts = ["Copyright (c) 2020 Someone\n\n" + mit.upper().replace("LICENSE", "LICENCE"), "a\nreleased under the MIT licence\nb", mit + " more", None]
