@@ -48,6 +48,20 @@ def write_batch_partition(batch: DataFrame, batch_id: int, target: str) -> None:
     )
 
 
+def write_partials(partials: DataFrame, batch_id: int, target: str, day_col: str) -> None:
+    """Writes what one micro-batch adds to each day, by day and batch; a replay writes the same.
+
+    Nothing is forgotten or revised, so rows count however late they come.
+    """
+    (
+        partials.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(day_col, "batch_id")
+        .parquet(target)
+    )
+
+
 def upsert_by_key(updates: DataFrame, target: str, keys: list[str], partition_col: str) -> None:
     """Replaces rows of ``target`` that share ``keys`` with ``updates``; adds the rest.
 

@@ -58,12 +58,14 @@ def stream_volume_by_bucket(spark: SparkSession, base: str, work: str | None = N
 
 
 def stream_activity_heatmap(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
-    """Live heat map: bucket scores re-scored per symbol-day as increments arrive."""
+    """Live heat map: bucket scores of all increments that have arrived, however late."""
     work = work or fresh_dir(spark, "stream-heatmap")
-    stream = volume_streams.stream_bucket_matrix(stream_table(spark, base, "quote_history"))
-    writer = stream.writeStream.outputMode("update").foreachBatch(volume_streams.upsert_heatmap(f"{work}/out"))
+    writer = stream_table(spark, base, "quote_history").writeStream.foreachBatch(
+        volume_streams.bucket_matrix_sink(f"{work}/partials")
+    )
     run_available(writer, f"{work}/ckpt")
-    return _read_back(spark, f"{work}/out", ["symbol", "download_date", "bucket", "volume", "score"])
+    return volume_streams.heatmap_from_partials(spark, f"{work}/partials").select(
+        "symbol", "download_date", "bucket", "volume", "score")
 
 
 def stream_dedupe_snapshots(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
@@ -118,10 +120,11 @@ def stream_validate_pages(spark: SparkSession, base: str, work: str | None = Non
 def stream_pull_outcomes(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Per-pull outcome kept current while page requests arrive."""
     work = work or fresh_dir(spark, "stream-outcomes")
-    stream = page_streams.stream_pull_partials(stream_table(spark, base, "fetch_log"))
-    writer = stream.writeStream.outputMode("update").foreachBatch(page_streams.upsert_pull_partials(f"{work}/partials"))
+    writer = stream_table(spark, base, "fetch_log").writeStream.foreachBatch(
+        page_streams.pull_partials_sink(f"{work}/partials")
+    )
     run_available(writer, f"{work}/ckpt")
-    return page_streams.outcomes_from_partials(spark.read.parquet(f"{work}/partials"))
+    return page_streams.outcomes_from_partials(spark.read.schema(page_streams.PULL_PARTIALS).parquet(f"{work}/partials"))
 
 
 def stream_late_pull_quarantine(

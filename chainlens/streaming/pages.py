@@ -15,7 +15,7 @@ from chainlens.plans.jobs import batch_days, history_for_days
 from chainlens.schemas import STORED_HISTORY
 from chainlens.session import cut_lineage
 from chainlens.sources.sinks import write_table
-from chainlens.streaming.common import EVENT_TIME, LATEST, upsert_by_key, with_event_time, write_batch_partition
+from chainlens.streaming.common import write_batch_partition, write_partials
 
 
 def page_validation_sink(status_path: str, quarantine_path: str):
@@ -29,31 +29,38 @@ def page_validation_sink(status_path: str, quarantine_path: str):
     return sink
 
 
-def stream_pull_partials(fetch_log: DataFrame, watermark: str = LATEST) -> DataFrame:
-    """Running per-(pull, day) partial outcome over a stream of page requests, as updates.
+PULL_PARTIALS = (
+    "pull_id long, symbol string, not_found boolean, no_options boolean, asked array<string>, got array<string>, "
+    "requests long, fetch_day date, batch_id long"
+)
 
-    Streams allow one aggregation, so the per-page landing test is carried as two sets of
-    expiry URLs (requested, and landed exactly); a pull requests a bounded number of
-    expiry pages, so the sets stay small. The event-time day is part of the key, so the
-    state of a day is dropped once the watermark passes its end, ``watermark`` after it; a pull whose requests
-    cross midnight has one partial per day, combined by :func:`outcomes_from_partials`.
+
+def pull_partials_sink(target: str):
+    """foreachBatch function storing what each micro-batch tells about each pull, by day and batch.
+
+    The landing test is carried as two sets of expiry URLs (requested, and landed exactly); a
+    pull requests a bounded number of expiry pages, so the sets stay small. The parts of a pull
+    are combined by :func:`outcomes_from_partials`.
     """
     expiry = F.col("requested_url").contains(EXPIRY_MARK)
     landed = F.coalesce(F.col("landed_url") == F.col("requested_url"), F.lit(False))
-    rows = with_event_time(fetch_log, "fetched_at").withWatermark(EVENT_TIME, watermark)
-    return rows.groupBy("pull_id", F.window(EVENT_TIME, "1 day")).agg(
-        F.min(F.to_date("fetched_at")).alias("fetch_day"),
-        F.min("symbol").alias("symbol"),
-        F.max(F.coalesce(F.col("lookup_result_url").isNotNull() & ~F.col("lookup_result_url").contains("/quote/"), F.lit(False))).alias("not_found"),
-        F.max(F.coalesce(F.col("has_options") == F.lit(False), F.lit(False))).alias("no_options"),
-        F.collect_set(F.when(expiry, F.col("requested_url"))).alias("asked"),
-        F.collect_set(F.when(expiry & landed, F.col("requested_url"))).alias("got"),
-        F.count(F.lit(1)).alias("requests"),
-    ).drop("window")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        partials = batch.groupBy("pull_id", F.to_date("fetched_at").alias("fetch_day")).agg(
+            F.min("symbol").alias("symbol"),
+            F.max(F.coalesce(F.col("lookup_result_url").isNotNull() & ~F.col("lookup_result_url").contains("/quote/"), F.lit(False))).alias("not_found"),
+            F.max(F.coalesce(F.col("has_options") == F.lit(False), F.lit(False))).alias("no_options"),
+            F.collect_set(F.when(expiry, F.col("requested_url"))).alias("asked"),
+            F.collect_set(F.when(expiry & landed, F.col("requested_url"))).alias("got"),
+            F.count(F.lit(1)).alias("requests"),
+        )
+        write_partials(partials, batch_id, target, "fetch_day")
+
+    return sink
 
 
 def outcomes_from_partials(partials: DataFrame) -> DataFrame:
-    """Per pull: outcome, pages read and requests, combined from its per-day partials."""
+    """Per pull: outcome, pages read and requests, combined from its partials of all days and batches."""
     per_pull = partials.groupBy("pull_id").agg(
         F.min("symbol").alias("symbol"),
         F.max("not_found").alias("_nf"),
@@ -72,15 +79,6 @@ def outcomes_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def upsert_pull_partials(target: str):
-    """foreachBatch function keeping the per-(pull, day) partials table current."""
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, target, ["pull_id", "fetch_day"], "fetch_day")
-
-    return sink
-
-
 def appended_rows(spark, appended_path: str) -> DataFrame:
     """Rows the live collector appended, with their page and micro-batch; empty at first."""
     schema = StructType([*STORED_HISTORY.fields, StructField("page_id", LongType()), StructField("batch_id", LongType())])

@@ -7,14 +7,14 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from chainlens.functions.time import bucket_index, bucket_label_of
-from chainlens.operators.activity import SYMBOL_DAY, _bucket_columns
+from chainlens.operators.activity import SYMBOL_DAY, _bucket_columns, bucket_matrix, scores_from_matrix
 from chainlens.session import ensure_importable
-from chainlens.streaming.common import EVENT_TIME, LATEST, upsert_by_key, with_event_time
+from chainlens.streaming.common import EVENT_TIME, LATEST, upsert_by_key, with_event_time, write_partials
 
 INCREMENT_SCHEMA = (
     "pull_id long, row_pos int, symbol string, contract_name string, download_date date, volume long"
@@ -95,29 +95,28 @@ def stream_volume_by_bucket(history: DataFrame, watermark: str = LATEST) -> Data
     )
 
 
-def stream_bucket_matrix(history: DataFrame, watermark: str = LATEST) -> DataFrame:
-    """Running 26-bucket volume vector per symbol-day, emitted as updates (see bucket_matrix)."""
-    rows = with_event_time(history).withWatermark(EVENT_TIME, watermark)
-    rows = rows.withColumn("b", bucket_index("download_ts")).where(F.col("b").isNotNull())
-    sums = [F.sum(F.when(F.col("b") == i, F.col("volume"))).alias(c) for i, c in enumerate(_bucket_columns())]
-    return rows.groupBy(F.window(EVENT_TIME, "1 day"), *SYMBOL_DAY).agg(*sums).drop("window")
-
-
-def upsert_bucket_volumes(target: str):
-    """foreachBatch function keeping a (symbol, day, bucket) volume table current."""
+def bucket_matrix_sink(target: str):
+    """foreachBatch function storing each micro-batch's 26 bucket volumes per symbol-day."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, target, ["symbol", "download_date", "bucket"], "download_date")
+        write_partials(bucket_matrix(batch), batch_id, target, "download_date")
 
     return sink
 
 
-def upsert_heatmap(target: str):
-    """foreachBatch function turning updated bucket vectors into scored heat-map rows."""
-    from chainlens.operators.activity import scores_from_matrix
+def heatmap_from_partials(spark: SparkSession, target: str) -> DataFrame:
+    """The scored heat map of all rows that arrived so far, from the stored bucket volumes."""
+    columns = _bucket_columns()
+    schema = ", ".join(["symbol string", *(f"`{c}` long" for c in columns), "download_date date", "batch_id long"])
+    stored = spark.read.schema(schema).parquet(target)
+    return scores_from_matrix(stored.groupBy(*SYMBOL_DAY).agg(*[F.sum(c).alias(c) for c in columns]))
+
+
+def upsert_bucket_volumes(target: str):
+    """foreachBatch function keeping a (symbol, day, bucket) volume table current."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(scores_from_matrix(batch), target, ["symbol", "download_date", "bucket"], "download_date")
+        upsert_by_key(batch, target, ["symbol", "download_date", "bucket"], "download_date")
 
     return sink
 

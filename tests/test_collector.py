@@ -52,14 +52,17 @@ def test_jobs_without_history_or_rows(spark, sf001, tmp_path):
 
 def test_heatmap_counts_days_that_arrive_in_reverse(spark, sf001, tmp_path):
     history = read_table(spark, sf001, "quote_history")
+    # Made-up older history, 100 days before the rest, is filled in last.
+    back = F.expr("interval 100 days")
+    history = history.union(history.withColumns({
+        "download_ts": F.col("download_ts") - back, "download_date": F.date_sub("download_date", 100)}))
     days = sorted((r[0] for r in history.select("download_date").distinct().collect()), reverse=True)
-    matrix = lambda stream: volume_streams.stream_bucket_matrix(stream).writeStream.outputMode("update")
     for day in days:  # one run per day, resumed from the same checkpoint
         history.where(F.col("download_date") == F.lit(day)).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
         stream = spark.readStream.schema(QUOTE_HISTORY).parquet(f"{tmp_path}/in")
-        run_available(matrix(stream).foreachBatch(volume_streams.upsert_heatmap(f"{tmp_path}/out")), f"{tmp_path}/ckpt")
+        run_available(stream.writeStream.foreachBatch(volume_streams.bucket_matrix_sink(f"{tmp_path}/out")), f"{tmp_path}/ckpt")
     columns = ["symbol", "download_date", "bucket", "volume"]
-    got = spark.read.parquet(f"{tmp_path}/out").select(*columns)
+    got = volume_streams.heatmap_from_partials(spark, f"{tmp_path}/out").select(*columns)
     want = activity.activity_scores(history).select(*columns)
     assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
 

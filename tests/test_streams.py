@@ -121,15 +121,19 @@ def test_pull_outcome_stream_equals_batch_across_restart(spark, sf001):
     from chainlens.streaming import pages as page_streams
 
     log = read_table(spark, sf001, "fetch_log")
+    # Made-up: the requests of the second half of the log are 100 days older than the first half's.
+    late = F.percent_rank().over(Window.orderBy("fetched_at", "fetch_id")) >= 0.5
+    log = log.withColumn("_late", late).withColumn(
+        "fetched_at", F.when(F.col("_late"), F.col("fetched_at") - F.expr("interval 100 days")).otherwise(F.col("fetched_at"))
+    )
     src, work = tempfile.mkdtemp(), tempfile.mkdtemp()
     # Split the small test log in two halves by time, the second arriving after a stop.
-    ordered = log.withColumn("_half", F.ntile(2).over(Window.orderBy("fetched_at", "fetch_id")))
+    ordered = log.withColumn("_half", F.when(F.col("_late"), 2).otherwise(1)).drop("_late")
     ordered.where("_half = 1").drop("_half").coalesce(1).write.parquet(f"{src}/part00")
 
     def run():
         stream = spark.readStream.schema(FETCH_LOG).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
-        writer = page_streams.stream_pull_partials(stream).writeStream.outputMode("update").foreachBatch(
-            page_streams.upsert_pull_partials(f"{work}/partials"))
+        writer = stream.writeStream.foreachBatch(page_streams.pull_partials_sink(f"{work}/partials"))
         run_available(writer, f"{work}/ckpt")
 
     run()
