@@ -1,8 +1,11 @@
 """Wordings of public software and content licences, by SPDX identifier.
 
-Each wording is complete: a short licence, or the notice by which a text is placed under one.
+Each wording is complete: a licence, or the notice by which a text is placed under one. Long
+licences are files in ``license_texts``, named by their identifier.
 """
 
+from importlib.resources import files
+
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
 limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
@@ -47,7 +50,10 @@ _MIT_TEXT = (
 )
 _ISC_CONDITION = ", provided that the above copyright notice and this permission notice appear in all copies."
 
+_LONG = ("Apache-2.0", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0")
+
 WORDINGS = (
+    *((name, (files("chainlens.llm") / "license_texts" / f"{name}.txt").read_text("utf-8")) for name in _LONG),
     ("MIT", _MIT_TEXT),
     ("MIT", "MIT License\n" + _MIT_TEXT),
     ("MIT", "Released under the MIT License."),

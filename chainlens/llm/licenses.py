@@ -8,20 +8,25 @@ from pyspark.sql import functions as F
 from chainlens.llm.known_licenses import SAME_SPELLINGS, WORDINGS
 
 _COPYRIGHT_LINE = "(?m)^[^\\p{L}\\p{N}\\n]*(copyright\\b|©|\\(c\\)|all rights reserved)[^\\n]*$"
+#: The copyright statement alone, where a licence notice follows on its line.
+_COPYRIGHT_STATEMENT = _COPYRIGHT_LINE.removesuffix("[^\\n]*$") + (
+    "[^\\n]*?(?=\\b(released under|(this work is )?licen[sc]ed under|this program is free software"
+    "|permission is hereby granted|permission to use|redistribution and use)\\b|$)"
+)
 
 
-def canonical(text: Column) -> Column:
+def canonical(text: Column, copyright: str = _COPYRIGHT_LINE) -> Column:
     """Lower case, without copyright lines and punctuation, one spelling for each word and one
     space between words. Line ends count as spaces."""
-    bare = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, " ")
+    bare = F.regexp_replace(F.lower(text), copyright, " ")
     plain = F.btrim(F.regexp_replace(bare, "[^\\p{L}\\p{N}]+", " "))
     spelling = F.create_map(*[F.lit(x) for pair in SAME_SPELLINGS for x in pair])
     return F.array_join(F.transform(F.split(plain, " "), lambda w: F.coalesce(F.element_at(spelling, w), w)), " ")
 
 
-def digest(text: Column) -> Column:
+def digest(text: Column, copyright: str = _COPYRIGHT_LINE) -> Column:
     """SHA-256 of the canonical text."""
-    return F.sha2(canonical(text), 256)
+    return F.sha2(canonical(text, copyright), 256)
 
 
 def known_digests(spark: SparkSession, wordings=WORDINGS) -> DataFrame:
@@ -51,7 +56,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.col("line").rlike("(?i)licen[sc]e|permission|redistribution") & (F.length("line") <= 2 * longest)
     )
     notices = (
-        lines.select("doc_id", "_text", digest(F.col("line")).alias("digest")).join(known, "digest")
+        lines.select("doc_id", "_text", digest(F.col("line"), _COPYRIGHT_STATEMENT).alias("digest")).join(known, "digest")
         .groupBy("doc_id", "_text").agg(F.sort_array(F.collect_set("license")).alias("notices"))
         .select(F.col("doc_id").alias("_id"), F.col("_text").alias("_same"), "notices")
     )

@@ -207,6 +207,17 @@ def test_licenses_survive_spelling_case_and_copyright_lines(spark):
     }
 
 
+def test_whole_long_licenses_and_notices_after_a_copyright_are_found(spark):
+    names = ["Apache-2.0", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "CC0-1.0"]
+    folder = os.path.join(os.path.dirname(licenses.__file__), "license_texts")
+    texts = [open(f"{folder}/{x}.txt", encoding="utf-8").read() for x in names]
+    # A made-up holder.
+    texts.append("a\nCopyright (c) 2020 X. Released under the MIT License.\nb")
+    found = by_id(licenses.scan_licenses(table(spark, texts)), "license", "notices")
+    assert [found[k][0] for k in range(5)] == names
+    assert found[5] == (None, ["MIT"])
+
+
 def test_languages_on_held_out_documents(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     fold = F.pmod(F.xxhash64("doc_id"), F.lit(2))
