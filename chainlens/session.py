@@ -71,7 +71,7 @@ def ensure_importable(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w") as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
-                if name.endswith(".py"):
+                if name.endswith((".py", ".txt")):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(archive)
