@@ -10,11 +10,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.llm import backoff, language, licenses, line_runs, mixing, packing, quality, simhash, warc, winnow
+from chainlens.llm import backoff, language, licenses, line_runs, middles, mixing, packing, quality, simhash, warc, winnow
+from chainlens.llm import token_files as ids
+from chainlens.llm import vector_codes as codes
 from chainlens.session import fresh_dir
 from chainlens.sources.tables import table_path
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -111,3 +114,32 @@ def page_archives(spark: SparkSession, base: str) -> DataFrame:
     return warc.read_archives(files).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "path", "record_offset"
     )
+
+
+def token_files(spark: SparkSession, base: str) -> DataFrame:
+    """Writes all documents' token ids to compressed files and returns what reading them back gives."""
+    folder = fresh_dir(spark, "tokens")
+    uri = folder if "://" in folder else "file://" + folder.removeprefix("file:")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER)
+    found = ids.read_token_ids(ids.write_token_ids(_documents(spark, base), uri, path))
+    return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def vector_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Every vector's code of 16 parts, its error, and a digest of the codebooks."""
+    vectors = codes.usable_vectors(spark.read.parquet(table_path(base, "embeddings")), "embedding", n_parts=16)
+    codebooks = codes.learn_codebooks(vectors)
+    return codes.encode_vectors(vectors, codebooks).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(codes.codebooks_digest(codebooks)).alias("codebooks_sha256"), "label",
+    )
+
+
+def filled_middles(spark: SparkSession, base: str) -> DataFrame:
+    """Every document rearranged to learn filling in its middle, and the text restored from that."""
+    found = middles.fill_in_middle(_documents(spark, base))
+    restored = middles.restore(F.col("form"), F.col("output"))
+    return found.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
