@@ -22,7 +22,7 @@ def clamped_delta(value, base) -> Column:
 
 
 def peak_score(value, peak) -> Column:
-    """sqrt(value) / sqrt(peak); -1 when the value is null or the peak is null or 0."""
+    """sqrt(value) / sqrt(peak); -1 when the value is null or negative or the peak is null or not above 0."""
     value, peak = _col(value), _col(peak)
     score = F.sqrt(value.cast("double")) / F.sqrt(peak.cast("double"))
-    return F.when(value.isNull() | peak.isNull() | (peak == 0), F.lit(-1.0)).otherwise(score)
+    return F.when(value.isNull() | (value < 0) | peak.isNull() | (peak <= 0), F.lit(-1.0)).otherwise(score)

@@ -8,6 +8,8 @@ before the shuffle and a heavy symbol never lands whole in one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -227,3 +229,42 @@ def half_volume_time(history: DataFrame) -> DataFrame:
     return m.where(F.col("bucket_volume") > 0).select(
         *SYMBOL_DAY, "bucket_volume", F.element_at(labels, first).alias("half_volume_bucket")
     )
+
+
+def trading_day_phases(history: DataFrame) -> DataFrame:
+    """Each symbol-day's 26 bucket volumes cut into three phases that differ most.
+
+    The cuts make the squared distances of the buckets from the mean of their phase smallest,
+    which is where the phases' totals squared over their lengths add up to most. That sum is
+    compared exactly: every term is multiplied by a common multiple of all lengths. Of equal
+    cuts the earliest wins. Days without a positive bucket volume are left out.
+    """
+    n = BUCKET_COUNT
+    volumes = F.array(*[F.coalesce(F.col(c), F.lit(0)) for c in _bucket_columns()])
+    days = bucket_matrix(history).select(*SYMBOL_DAY, volumes.alias("_v")).where(F.array_max("_v") > 0)
+    running = F.aggregate("_v", F.array(F.lit(0).cast("long")), lambda sums, v: F.concat(sums, F.array(F.element_at(sums, -1) + v)))
+    days = days.withColumn("_sums", running)  # what was traded before each bucket, and in all
+    total = lambda start, end: F.get("_sums", end) - F.get("_sums", start)
+    multiple = math.lcm(*range(1, n - 1))
+
+    def spread(start, end):
+        whole = total(start, end).cast("decimal(15,0)")
+        return (whole * whole * (F.lit(multiple).cast("decimal(11,0)") / (end - start)).cast("decimal(11,0)")).cast("decimal(38,0)")
+
+    cuts = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(n - 2)), lambda second: F.transform(
+        F.sequence(second + 1, F.lit(n - 1)),
+        lambda third: F.struct(
+            (spread(F.lit(0), second) + spread(second, third) + spread(third, F.lit(n))).alias("spread"),
+            (-second).alias("second"), (-third).alias("third"),
+        ),
+    )))
+    best = days.withColumn("_best", F.array_max(cuts))
+    starts = [F.lit(0), -F.col("_best.second"), -F.col("_best.third"), F.lit(n)]
+    phases = F.array(*[
+        F.struct(F.lit(k + 1).alias("phase"), a.alias("_from"), b.alias("_to"), total(a, b).alias("volume"))
+        for k, (a, b) in enumerate(zip(starts, starts[1:]))
+    ])
+    return best.select(*SYMBOL_DAY, F.inline(phases)).select(
+        *SYMBOL_DAY, "phase", bucket_label_of("_from").alias("first_bucket"), bucket_label_of(F.col("_to") - 1).alias("last_bucket"),
+        "volume", (F.col("volume") / (F.col("_to") - F.col("_from"))).alias("mean_volume"),
+    )

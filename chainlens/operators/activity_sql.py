@@ -127,3 +127,20 @@ SELECT symbol, download_date, CAST(min(total) AS BIGINT) AS bucket_volume,
        printf('%02d:%02d:00', (35100 + min(b) * 900) // 3600, ((35100 + min(b) * 900) % 3600) // 60) AS half_volume_bucket
 FROM r WHERE total > 0 AND run * 2 >= total GROUP BY symbol, download_date
 """
+
+# All 300 ways to cut a day, compared in whole numbers: 5354228880 is divisible by 1 to 24.
+TRADING_DAY_PHASES_SQL = f"""
+WITH bv AS ({_BUCKET_VOLUMES}),
+days AS (SELECT symbol, download_date FROM bv GROUP BY ALL HAVING max(v) > 0),
+cells AS (SELECT d.*, g.b, coalesce(bv.v, 0) AS v FROM days d CROSS JOIN {_BUCKETS} g LEFT JOIN bv USING (symbol, download_date, b)),
+cuts AS (SELECT s.range AS s, t.range AS t FROM range(1, 25) s JOIN range(2, 26) t ON s.range < t.range),
+phases AS (
+  SELECT symbol, download_date, s, t, CASE WHEN b < s THEN 1 WHEN b < t THEN 2 ELSE 3 END AS phase,
+         min(b) AS a, max(b) AS z, sum(v)::HUGEINT AS volume, count(*) AS n
+  FROM cells CROSS JOIN cuts GROUP BY ALL),
+scored AS (SELECT *, sum(volume * volume * (5354228880 // n)) OVER (PARTITION BY symbol, download_date, s, t) AS spread FROM phases),
+best AS (SELECT * FROM scored QUALIFY rank() OVER (PARTITION BY symbol, download_date ORDER BY spread DESC, s, t) = 1)
+SELECT symbol, download_date, phase, {_LABEL.replace("b *", "a *")} AS first_bucket, {_LABEL.replace("b *", "z *")} AS last_bucket,
+       CAST(volume AS BIGINT) AS volume, CAST(volume AS DOUBLE) / n AS mean_volume
+FROM best
+"""

@@ -82,3 +82,26 @@ FROM d LEFT JOIN l USING (symbol, listed_on)
 LEFT JOIN p ON p.symbol = l.symbol AND p.listed_on = l.listed_on AND p.expiration_key = l.expiration_key
 GROUP BY d.symbol, d.listed_on
 """
+
+FAILING_REQUEST_PATHS_SQL = """
+WITH steps AS (
+  SELECT *, CASE WHEN contains(lookup_result_url, '/quote/') THEN 'renamed' WHEN lookup_result_url IS NOT NULL THEN 'not_found'
+                 WHEN NOT has_options THEN 'no_options' WHEN landed_url = requested_url THEN 'loaded'
+                 WHEN landed_url IS NULL THEN 'no_answer' ELSE 'wrong_page' END AS step
+  FROM fetch_log),
+kept AS (
+  SELECT * FROM steps QUALIFY NOT (step = 'loaded' AND coalesce(lag(step) OVER (PARTITION BY pull_id ORDER BY fetched_at, fetch_id), '') = 'loaded')),
+paths AS (SELECT pull_id, string_agg(step, ' > ' ORDER BY fetched_at, fetch_id) AS path FROM kept GROUP BY ALL),
+missing AS (
+  SELECT DISTINCT pull_id FROM (
+    SELECT pull_id, requested_url FROM fetch_log WHERE contains(requested_url, '&date=')
+    GROUP BY ALL HAVING NOT bool_or(coalesce(landed_url = requested_url, false)))),
+outcomes AS (
+  SELECT pull_id, min(symbol) AS symbol,
+         CASE WHEN bool_or(coalesce(NOT contains(lookup_result_url, '/quote/'), false)) THEN 'not_found'
+              WHEN bool_or(coalesce(NOT has_options, false)) THEN 'no_option_data'
+              WHEN pull_id IN (FROM missing) THEN 'tries_exhausted' END AS outcome
+  FROM fetch_log GROUP BY pull_id)
+SELECT outcome, path, count(*) AS pulls, count(DISTINCT symbol) AS symbols
+FROM outcomes JOIN paths USING (pull_id) WHERE outcome IS NOT NULL GROUP BY ALL
+"""

@@ -12,8 +12,22 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainlens.operators import activity, chains, fetch, pages, quality, rankings, signals, universe, volume
-from chainlens.plans import jobs
+from chainlens.operators import (
+    activity,
+    arrivals,
+    chains,
+    companies,
+    fetch,
+    layouts,
+    pages,
+    quality,
+    rankings,
+    signals,
+    turnover,
+    universe,
+    volume,
+)
+from chainlens.plans import heatmap, jobs
 from chainlens.plans.heatmap import daily_activity_heatmap as _heatmap
 from chainlens.session import fresh_dir
 from chainlens.sources.tables import read_table, read_table_or_empty
@@ -419,3 +433,48 @@ def expiry_coverage(spark, base):
 def collection_throughput(spark, base):
     """Snapshot rows, pulls and symbols collected per day and clock hour."""
     return quality.collection_throughput(_quotes(spark, base))
+
+
+# Late pulls, repairs and changes over time.
+def volume_as_known(spark, base):
+    """Each symbol-day's volume by the moment from which it was known."""
+    return arrivals.volume_as_known(_quotes(spark, base), _t(spark, base, "pull_arrivals"))
+
+
+def approx_arrival_delays(spark, base):
+    """The delay that covers 99% of pulls, per day and so far, from stored daily summaries."""
+    stored = jobs.store_daily_summaries(arrivals.delay_summaries(_t(spark, base, "pull_arrivals")), fresh_dir(spark, "delays"))
+    return arrivals.delays_from_summaries(stored)
+
+
+def approx_contract_turnover(spark, base):
+    """Contracts kept, gone and added between any two days, from stored daily summaries."""
+    summaries = turnover.contract_summaries(_quotes(spark, base), _hist(spark, base))
+    return turnover.turnover_from_summaries(jobs.store_daily_summaries(summaries, fresh_dir(spark, "contracts")))
+
+
+def repair_heatmap(spark, base):
+    """Stores the heat map of the history as it stands, then corrects it from the repaired history."""
+    target = fresh_dir(spark, "heatmap")
+    heatmap.write_heatmap(_hist(spark, base), target)
+    return heatmap.repair_heatmap(_hist(spark, base), target)
+
+
+def company_volume_series(spark, base):
+    """Daily option volume of each company under all its tickers."""
+    return companies.company_volume_series(_quotes(spark, base))
+
+
+def failing_request_paths(spark, base):
+    """The sequences of page requests that lead to each failed outcome."""
+    return fetch.failing_request_paths(_t(spark, base, "fetch_log"))
+
+
+def trading_day_phases(spark, base):
+    """Three phases of each symbol's trading day, cut where its volume changes most."""
+    return activity.trading_day_phases(_hist(spark, base))
+
+
+def page_layouts(spark, base):
+    """All archived pages grouped by layout, with the time each layout was in use."""
+    return layouts.page_layouts(_t(spark, base, "chain_pages").unionByName(_t(spark, base, "quote_pages")))

@@ -90,6 +90,12 @@ STAGE_TIMINGS = _fields(
     ("seconds", DoubleType()),
 )
 
+PULL_ARRIVALS = _fields(
+    ("pull_id", LongType()),
+    ("download_ts", TimestampNTZType()),
+    ("arrived_ts", TimestampNTZType()),
+)
+
 INDEX_PAGES = _fields(
     ("page_id", LongType()),
     ("as_of", DateType()),
@@ -120,6 +126,7 @@ TABLES = {
     "quote_pages": CHAIN_PAGES,
     "fetch_log": FETCH_LOG,
     "stage_timings": STAGE_TIMINGS,
+    "pull_arrivals": PULL_ARRIVALS,
     "index_pages": INDEX_PAGES,
     "symbol_history": SYMBOL_HISTORY,
     "expiry_lists": EXPIRY_LISTS,

@@ -146,6 +146,32 @@ def _path(node, steps):
     return node
 
 
+def element_tree(html: str | None) -> _Node:
+    """The page's elements; markup that breaks off leaves what was complete before."""
+    builder = _TreeBuilder()
+    try:
+        builder.feed(html or "")
+        builder.close()
+    except Exception:  # as in parse_page
+        pass
+    return builder.root
+
+
+element_text = _text
+
+
+def elements_with_paths(root: _Node):
+    """(path, element, tables around it) of all elements, a path being tags with their ids joined by '/'."""
+    todo = [("", c, ()) for c in root.children if not isinstance(c, str)]
+    while todo:
+        above, node, tables = todo.pop()
+        name = node.tag if node.attrs.get("id") is None else f"{node.tag}#{node.attrs['id']}"
+        path = f"{above}/{name}" if above else name
+        yield path, node, tables
+        inside = (*tables, node) if node.tag == "table" else tables
+        todo.extend((path, c, inside) for c in node.children if not isinstance(c, str))
+
+
 def parse_page(html: str | None, price_anchor: str, notice_anchor: str) -> dict:
     """Tables, first-dropdown options and header fields of one page."""
     out = {"tables": [], "options": [], "price_text": None, "notice": None}

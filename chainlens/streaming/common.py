@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from chainlens.functions.time import epoch_us
@@ -33,6 +34,17 @@ def run_available(writer, checkpoint: str) -> StreamingQuery:
     return query
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """A sink's table with its schema; empty if no batch has written any file yet."""
+    columns = spark.createDataFrame([], schema)
+    try:
+        return spark.read.schema(columns.schema).parquet(path).select(*columns.columns)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return columns
+
+
 def write_batch_partition(batch: DataFrame, batch_id: int, target: str) -> None:
     """Writes one micro-batch's rows to ``target/batch_id=N``, replacing an earlier attempt.
 

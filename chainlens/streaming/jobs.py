@@ -18,14 +18,16 @@ from chainlens.session import fresh_dir
 from chainlens.sources.tables import stream_table, table_path
 from chainlens.streaming import pages as page_streams
 from chainlens.streaming import volume as volume_streams
-from chainlens.streaming.common import run_available
+from chainlens.streaming.common import read_or_empty, run_available
 from chainlens.streaming.routing import late_row_router
 from chainlens.streaming.stalls import current_stalls, pull_times_sink
 from chainlens.streaming.universe import in_universe_sink
 
 
-def _read_back(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+SNAPSHOT_KEYS = (
+    "pull_id long, row_pos int, symbol string, contract_name string, download_ts timestamp_ntz, cum_volume long"
+)
+BUCKET_VOLUMES = "symbol string, download_date date, bucket string, volume long"
 
 
 def stream_incremental_volume(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
@@ -35,8 +37,7 @@ def stream_incremental_volume(spark: SparkSession, base: str, work: str | None =
         volume_streams.increment_sink(f"{work}/out", f"{work}/maxima")
     )
     run_available(writer, f"{work}/ckpt")
-    return _read_back(spark, f"{work}/out", [
-        "pull_id", "row_pos", "symbol", "contract_name", "download_date", "volume"])
+    return read_or_empty(spark, f"{work}/out", volume_streams.INCREMENT_SCHEMA)
 
 
 def stream_incremental_volume_in_state_store(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
@@ -44,8 +45,7 @@ def stream_incremental_volume_in_state_store(spark: SparkSession, base: str, wor
     work = work or fresh_dir(spark, "stream-increments-state")
     stream = volume_streams.stream_incremental_volume(stream_table(spark, base, "option_quotes"))
     run_available(stream.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/ckpt")
-    return _read_back(spark, f"{work}/out", [
-        "pull_id", "row_pos", "symbol", "contract_name", "download_date", "volume"])
+    return read_or_empty(spark, f"{work}/out", volume_streams.INCREMENT_SCHEMA)
 
 
 def stream_volume_by_bucket(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
@@ -54,7 +54,7 @@ def stream_volume_by_bucket(spark: SparkSession, base: str, work: str | None = N
     stream = volume_streams.stream_volume_by_bucket(stream_table(spark, base, "quote_history"))
     writer = stream.writeStream.outputMode("update").foreachBatch(volume_streams.upsert_bucket_volumes(f"{work}/out"))
     run_available(writer, f"{work}/ckpt")
-    return _read_back(spark, f"{work}/out", ["symbol", "download_date", "bucket", "volume"])
+    return read_or_empty(spark, f"{work}/out", BUCKET_VOLUMES)
 
 
 def stream_activity_heatmap(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
@@ -75,8 +75,7 @@ def stream_dedupe_snapshots(spark: SparkSession, base: str, work: str | None = N
         volume_streams.dedupe_sink(f"{work}/out", f"{work}/seen")
     )
     run_available(writer, f"{work}/ckpt")
-    return _read_back(spark, f"{work}/out", [
-        "pull_id", "row_pos", "symbol", "contract_name", "download_ts", "cum_volume"])
+    return read_or_empty(spark, f"{work}/out", SNAPSHOT_KEYS)
 
 
 def stream_dedupe_snapshots_in_state_store(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
@@ -84,8 +83,7 @@ def stream_dedupe_snapshots_in_state_store(spark: SparkSession, base: str, work:
     work = work or fresh_dir(spark, "stream-dedupe-state")
     stream = volume_streams.stream_dedupe_snapshots(stream_table(spark, base, "option_quotes"))
     run_available(stream.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/ckpt")
-    return _read_back(spark, f"{work}/out", [
-        "pull_id", "row_pos", "symbol", "contract_name", "download_ts", "cum_volume"])
+    return read_or_empty(spark, f"{work}/out", SNAPSHOT_KEYS)
 
 
 def stream_collection_stalls(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
@@ -103,8 +101,7 @@ def stream_in_universe(spark: SparkSession, base: str, work: str | None = None)
         in_universe_sink(table_path(base, "symbol_history"), f"{work}/out")
     )
     run_available(writer, f"{work}/ckpt")
-    return _read_back(spark, f"{work}/out", [
-        "pull_id", "row_pos", "symbol", "contract_name", "download_ts", "cum_volume"])
+    return read_or_empty(spark, f"{work}/out", SNAPSHOT_KEYS)
 
 
 def stream_validate_pages(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
@@ -114,7 +111,7 @@ def stream_validate_pages(spark: SparkSession, base: str, work: str | None = Non
         page_streams.page_validation_sink(f"{work}/status", f"{work}/quarantine")
     )
     run_available(writer, f"{work}/ckpt")
-    return _read_back(spark, f"{work}/status", ["page_id", "pull_id", "status"])
+    return read_or_empty(spark, f"{work}/status", "page_id long, pull_id long, status string")
 
 
 def stream_pull_outcomes(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
@@ -124,7 +121,7 @@ def stream_pull_outcomes(spark: SparkSession, base: str, work: str | None = None
         page_streams.pull_partials_sink(f"{work}/partials")
     )
     run_available(writer, f"{work}/ckpt")
-    return page_streams.outcomes_from_partials(spark.read.schema(page_streams.PULL_PARTIALS).parquet(f"{work}/partials"))
+    return page_streams.outcomes_from_partials(read_or_empty(spark, f"{work}/partials", page_streams.PULL_PARTIALS))
 
 
 def stream_late_pull_quarantine(
@@ -141,8 +138,8 @@ def stream_late_pull_quarantine(
     run_available(writer, f"{work}/ckpt")
     cols = ["pull_id", "row_pos", "symbol", "contract_name", "download_ts"]
     routed = StructType(OPTION_QUOTES.fields + [StructField("batch_id", LongType())])
-    accepted = spark.read.schema(routed).parquet(f"{work}/accepted").select(*cols)
-    late = spark.read.schema(routed).parquet(f"{work}/quarantine").select(*cols)
+    accepted = read_or_empty(spark, f"{work}/accepted", routed).select(*cols)
+    late = read_or_empty(spark, f"{work}/quarantine", routed).select(*cols)
     accepted = accepted.withColumn("routed", F.lit("accepted"))
     late = late.withColumn("routed", F.lit("quarantined"))
     return accepted.unionByName(late)

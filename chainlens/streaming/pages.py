@@ -125,7 +125,8 @@ def collect_increments_sink(history_path: str, appended_path: str, **session_arg
         if done.where(F.col("batch_id") == batch_id).isEmpty():
             rows = _new_rows(batch, history_path, done, session_args)
             rows = cut_lineage(rows.select(*STORED_HISTORY.fieldNames(), "page_id"))
-            write_batch_partition(rows, batch_id, appended_path)
+            # By day, so that later batches of other days do not open these files.
+            write_partials(rows, batch_id, appended_path, "download_date")
         rows = appended_rows(spark, appended_path).where(F.col("batch_id") == batch_id).drop("batch_id", "page_id")
         stored = history_for_days(spark, history_path, batch_days(rows)).select("pull_id", "row_pos").distinct()
         missing = cut_lineage(rows.join(stored, ["pull_id", "row_pos"], "left_anti").select(*STORED_HISTORY.fieldNames()))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.operators.quality import collection_stalls
+from chainlens.streaming.common import read_or_empty
 
 PULL_TIMES = "symbol string, download_ts timestamp_ntz, download_date date, batch_id long"
 
@@ -34,4 +35,4 @@ def current_stalls(spark: SparkSession, target: str) -> DataFrame:
     They are found when read, so a late pull splits, shortens or removes a stall reported
     before. A filter on download_date reads only those days.
     """
-    return collection_stalls(spark.read.schema(PULL_TIMES).parquet(target))
+    return collection_stalls(read_or_empty(spark, target, PULL_TIMES))

@@ -14,7 +14,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from chainlens.functions.time import bucket_index, bucket_label_of
 from chainlens.operators.activity import SYMBOL_DAY, _bucket_columns, bucket_matrix, scores_from_matrix
 from chainlens.session import ensure_importable
-from chainlens.streaming.common import EVENT_TIME, LATEST, upsert_by_key, with_event_time, write_partials
+from chainlens.streaming.common import EVENT_TIME, LATEST, read_or_empty, upsert_by_key, with_event_time, write_partials
 
 INCREMENT_SCHEMA = (
     "pull_id long, row_pos int, symbol string, contract_name string, download_date date, volume long"
@@ -108,7 +108,7 @@ def heatmap_from_partials(spark: SparkSession, target: str) -> DataFrame:
     """The scored heat map of all rows that arrived so far, from the stored bucket volumes."""
     columns = _bucket_columns()
     schema = ", ".join(["symbol string", *(f"`{c}` long" for c in columns), "download_date date", "batch_id long"])
-    stored = spark.read.schema(schema).parquet(target)
+    stored = read_or_empty(spark, target, schema)
     return scores_from_matrix(stored.groupBy(*SYMBOL_DAY).agg(*[F.sum(c).alias(c) for c in columns]))
 
 

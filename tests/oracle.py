@@ -9,7 +9,7 @@ import pandas as pd
 
 TABLES = [
     "option_quotes", "quote_history", "chain_pages", "fetch_log", "stage_timings",
-    "index_pages", "symbol_history", "expiry_lists",
+    "index_pages", "symbol_history", "expiry_lists", "pull_arrivals", "quote_pages",
 ]
 
 
