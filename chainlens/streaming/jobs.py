@@ -18,6 +18,7 @@ from chainlens.session import fresh_dir
 from chainlens.sources.tables import stream_table, table_path
 from chainlens.streaming import pages as page_streams
 from chainlens.streaming import volume as volume_streams
+from chainlens.streaming.alerts import ALERTS, stall_alerts, use_timers
 from chainlens.streaming.common import read_or_empty, run_available
 from chainlens.streaming.routing import late_row_router
 from chainlens.streaming.stalls import current_stalls, pull_times_sink
@@ -94,6 +95,15 @@ def stream_collection_stalls(spark: SparkSession, base: str, work: str | None =
     return current_stalls(spark, f"{work}/pulls")
 
 
+def stream_stall_alerts(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """Alerts for symbols that are no longer pulled, raised while other symbols still are."""
+    work = work or fresh_dir(spark, "stream-alerts")
+    use_timers(spark)
+    alerts = stall_alerts(stream_table(spark, base, "option_quotes"))
+    run_available(alerts.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/ckpt")
+    return read_or_empty(spark, f"{work}/out", ALERTS)
+
+
 def stream_in_universe(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Snapshot rows of symbols on the list in force for their day, list re-read per batch."""
     work = work or fresh_dir(spark, "stream-universe")
