@@ -7,26 +7,37 @@ from pyspark.sql import functions as F
 
 from chainlens.llm.known_licenses import SAME_SPELLINGS, WORDINGS
 
-_COPYRIGHT_LINE = "(?m)^[^\\p{L}\\p{N}\\n]*(copyright\\b|©|\\(c\\)|all rights reserved)[^\\n]*$"
-#: The copyright statement alone, where a licence notice follows on its line.
-_COPYRIGHT_STATEMENT = _COPYRIGHT_LINE.removesuffix("[^\\n]*$") + (
-    "[^\\n]*?(?=\\b(released under|(this work is )?licen[sc]ed under|this program is free software"
-    "|permission is hereby granted|permission to use|redistribution and use)\\b|$)"
+_MARK = "(?:©|\\(c\\))"
+_YEAR = "[\\[<{(]?(?:[0-9]{4}|y{2,4}|year)\\b"
+#: What "copyright" at the start of a paragraph may be followed by in a licence's own sentences.
+_NO_OWNER = "licen[sc]e|holder|notice|law|owner|interest|permission|protect|statement|and|or|in|is"
+#: Openings of the sentences that follow a copyright statement.
+_NEXT = (
+    "everyone is permitted", "permission is", "permission to", "released under", "(?:this work is )?licen[sc]ed under",
+    "redistribution and use", "this program", "this library", "this software", "\\w+ comes with absolutely",
+)
+#: A copyright statement: a mark, a year, a placeholder or an owner, and what follows up to the next
+#: sentence or empty line. Line ends don't matter, so it is the same however the text is wrapped.
+_STATEMENT = (
+    f"(?s)(?:\\bcopyright\\s+(?:{_MARK}|by\\b|(?={_YEAR}))|{_MARK}\\s*(?={_YEAR})"
+    f"|(?:\\A|\\n\\s*\\n)[^\\p{{L}}\\p{{N}}\\n]*copyright\\s+(?!{_NO_OWNER}|\\W))"
+    "(?:(?:(?!\\n\\s*\\n).){0,200}?(?:all rights reserved"
+    f"|(?=\\b(?:{'|'.join(_NEXT).replace(' ', chr(92) + 's+')})\\b)|(?=\\n\\s*\\n|\\s*\\z))|[^\\n]*)"
 )
 
 
-def canonical(text: Column, copyright: str = _COPYRIGHT_LINE) -> Column:
-    """Lower case, without copyright lines and punctuation, one spelling for each word and one
+def canonical(text: Column) -> Column:
+    """Lower case, without copyright statements and punctuation, one spelling for each word and one
     space between words. Line ends count as spaces."""
-    bare = F.regexp_replace(F.lower(text), copyright, " ")
+    bare = F.regexp_replace(F.lower(text), _STATEMENT, " ")
     plain = F.btrim(F.regexp_replace(bare, "[^\\p{L}\\p{N}]+", " "))
     spelling = F.create_map(*[F.lit(x) for pair in SAME_SPELLINGS for x in pair])
     return F.array_join(F.transform(F.split(plain, " "), lambda w: F.coalesce(F.element_at(spelling, w), w)), " ")
 
 
-def digest(text: Column, copyright: str = _COPYRIGHT_LINE) -> Column:
+def digest(text: Column) -> Column:
     """SHA-256 of the canonical text."""
-    return F.sha2(canonical(text, copyright), 256)
+    return F.sha2(canonical(text), 256)
 
 
 def known_digests(spark: SparkSession, wordings=WORDINGS) -> DataFrame:
@@ -46,17 +57,16 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     The known digests are a short constant table, so both lookups are broadcast hash joins.
     """
     known = F.broadcast(known_digests(docs.sparkSession, wordings))
-    longest = max((len(text) for _, text in wordings), default=0)
     text = F.coalesce(text_col, F.lit(""))
     named = docs.select(
         F.col(id_col).alias("doc_id"), digest(text).alias("digest"), F.xxhash64(text).alias("_text"), text.alias("text")
     )
-    # A line can only be a known wording if it speaks of a licence and is not much longer than one.
+    # A line can only be a known wording if it speaks of a licence.
     lines = named.select("doc_id", "_text", F.explode(F.split("text", "\n")).alias("line")).where(
-        F.col("line").rlike("(?i)licen[sc]e|permission|redistribution") & (F.length("line") <= 2 * longest)
+        F.col("line").rlike("(?i)licen[sc]e|permission|redistribution")
     )
     notices = (
-        lines.select("doc_id", "_text", digest(F.col("line"), _COPYRIGHT_STATEMENT).alias("digest")).join(known, "digest")
+        lines.select("doc_id", "_text", digest(F.col("line")).alias("digest")).join(known, "digest")
         .groupBy("doc_id", "_text").agg(F.sort_array(F.collect_set("license")).alias("notices"))
         .select(F.col("doc_id").alias("_id"), F.col("_text").alias("_same"), "notices")
     )

@@ -4,6 +4,8 @@ import json
 import math
 import os
 import random
+import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -207,6 +209,22 @@ def test_licenses_survive_spelling_case_and_copyright_lines(spark):
     }
 
 
+@pytest.mark.parametrize("width", [60, 80, 1_000_000])
+def test_every_wording_is_known_however_it_is_wrapped(spark, width):
+    texts, names = [], []
+    for name, text in licenses.WORDINGS:
+        paragraphs = [textwrap.fill(p, width) for p in re.split(r"\n\s*\n", text)]
+        texts += ["\n\n".join(paragraphs), textwrap.fill(text, width, break_on_hyphens=False)]
+        names += [name, name]
+    found = by_id(licenses.scan_licenses(table(spark, texts)), "license")
+    assert [found[k] for k in range(len(names))] == names
+
+
+def test_notices_in_very_long_lines_are_found(spark):
+    padded = "released under the MIT licence" + "." * 2_000_000
+    assert by_id(licenses.scan_licenses(table(spark, [f"a\n{padded}\nb", "b"])), "notices") == {0: ["MIT"], 1: []}
+
+
 def test_whole_long_licenses_and_notices_after_a_copyright_are_found(spark):
     names = ["Apache-2.0", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "CC0-1.0"]
     folder = os.path.join(os.path.dirname(licenses.__file__), "license_texts")
