@@ -45,14 +45,23 @@ def _unpacked(data: bytes, kind, size: int) -> np.ndarray:
     return np.frombuffer(pa.decompress(data, size * np.dtype(kind).itemsize, codec="lz4", asbytes=True), kind)
 
 
+def _packed_numbers(values: np.ndarray) -> bytes:
+    """64-bit numbers, all first bytes before all second ones: the high bytes are mostly zero."""
+    return _packed(np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(-1, 8).T, np.uint8)
+
+
+def _unpacked_numbers(data: bytes, size: int) -> np.ndarray:
+    planes = _unpacked(data, np.uint8, 8 * size).reshape(8, size)
+    return np.ascontiguousarray(planes.T).reshape(-1).view("<u8")
+
+
 def _packed_keys(keys: np.ndarray) -> bytes:
-    """Sorted keys as their gaps, all first bytes before all second ones: the high bytes are mostly zero."""
-    return _packed(np.diff(keys, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T, np.uint8)
+    """Sorted keys as their gaps."""
+    return _packed_numbers(np.diff(keys, prepend=np.uint64(0)))
 
 
 def _unpacked_keys(data: bytes, size: int) -> np.ndarray:
-    gaps = np.ascontiguousarray(_unpacked(data, np.uint8, 8 * size).reshape(8, size).T)
-    return np.cumsum(gaps.reshape(-1).view("<u8"), dtype=np.uint64)
+    return np.cumsum(_unpacked_numbers(data, size), dtype=np.uint64)
 
 
 class Block(NamedTuple):
@@ -116,7 +125,7 @@ def _packets(number: int, keys: np.ndarray, numbers: np.ndarray, buckets: int) -
     """Deals sorted keys, each with its column of ``numbers``, to the buckets."""
     cuts = _bucket_cuts(keys, buckets)
     rows = [
-        (k, number, b - a, _packed_keys(keys[a:b]), _packed(numbers[:, a:b], np.uint32))
+        (k, number, b - a, _packed_keys(keys[a:b]), _packed_numbers(numbers[:, a:b]))
         for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b
     ]
     return pd.DataFrame(rows, columns=["bucket", "block", "size", "keys", "counts"])
@@ -137,7 +146,7 @@ def _received(packets: pd.DataFrame, kinds: int):
     and where each packet starts."""
     keys = np.concatenate([_unpacked_keys(x, n) for x, n in zip(packets["keys"], packets["size"], strict=True)])
     numbers = np.concatenate(
-        [_unpacked(x, np.uint32, kinds * n).reshape(kinds, n) for x, n in zip(packets["counts"], packets["size"], strict=True)], axis=1
+        [_unpacked_numbers(x, kinds * n).reshape(kinds, n) for x, n in zip(packets["counts"], packets["size"], strict=True)], axis=1
     )
     different, first, place = np.unique(keys, return_index=True, return_inverse=True)
     sums = np.array([np.bincount(place, x, len(different)) for x in numbers]).astype(np.int64)
@@ -150,14 +159,14 @@ def _add_up_pairs(packets: pd.DataFrame) -> pd.DataFrame:
     marked = np.zeros(len(place), bool)
     marked[first] = True
     rows = [
-        (block, bucket, True, b - a, b"", _packed(sums[0][place[a:b]], np.uint32), np.packbits(marked[a:b]).tobytes())
+        (block, bucket, True, b - a, b"", _packed_numbers(sums[0][place[a:b]]), np.packbits(marked[a:b]).tobytes())
         for block, bucket, a, b in zip(packets["block"], packets["bucket"], cuts[:-1], cuts[1:], strict=True)
     ]
     return pd.DataFrame(rows, columns=_REPLY_COLUMNS)
 
 
 def _pair_counts(replies: pd.DataFrame) -> np.ndarray:
-    return np.concatenate([_unpacked(x, np.uint32, n) for x, n in zip(replies["numbers"], replies["size"], strict=True)])
+    return np.concatenate([_unpacked_numbers(x, n) for x, n in zip(replies["numbers"], replies["size"], strict=True)])
 
 
 def _count_words(buckets: int):
@@ -188,7 +197,7 @@ def _add_up_words(blocks: int):
         numbers = np.array([*sums[:3], sums[3:].sum(axis=0)])
         bucket, asked = packets["bucket"].iloc[0], set(packets["block"])
         rows = [
-            (block, bucket, False, b - a, totals, _packed(numbers[:, place[a:b]], np.uint32), b"")
+            (block, bucket, False, b - a, totals, _packed_numbers(numbers[:, place[a:b]]), b"")
             for block, a, b in zip(packets["block"], cuts[:-1], cuts[1:], strict=True)
         ]
         rows += [(k, bucket, False, 0, totals, b"", b"") for k in range(blocks) if k not in asked]
@@ -218,7 +227,7 @@ def _score(docs: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
     count = _pair_counts(replies[replies["of_pairs"].astype(bool)])[pairs.token].astype(float)
     totals = np.sum([np.frombuffer(x, np.int64) for x in of_words["totals"]], axis=0)
     seen, *by_count = np.concatenate(
-        [_unpacked(x, np.uint32, 4 * n).reshape(4, n) for x, n in zip(of_words["numbers"], of_words["size"], strict=True)], axis=1
+        [_unpacked_numbers(x, 4 * n).reshape(4, n) for x, n in zip(of_words["numbers"], of_words["size"], strict=True)], axis=1
     ).astype(float)
     total = seen  # every word is followed by another or by the end token, and that by the next text
     n_tokens, n_words = int(totals[0]), int(totals[1])

@@ -24,6 +24,15 @@ SAMPLE_PER_LANGUAGE = 400
 #: Labelled texts that a language needs to be learned, however large the corpus is.
 LEAST_LABELLED = 5
 UNKNOWN = "und"
+#: Labels that count: the two-letter codes of ISO 639-1, and widely written languages without one.
+LANGUAGES = """
+aa ab ae af ak am an ar as av ay az ba be bg bi bm bn bo br bs ca ce ch co cr cs cu cv cy da de dv dz ee el en eo es et eu
+fa ff fi fj fo fr fy ga gd gl gn gu gv ha he hi ho hr ht hu hy hz ia id ie ig ii ik io is it iu ja jv ka kg ki kj kk kl km kn
+ko kr ks ku kv kw ky la lb lg li ln lo lt lu lv mg mh mi mk ml mn mr ms mt my na nb nd ne ng nl nn no nr nv ny oc oj om or os
+pa pi pl ps pt qu rm rn ro ru rw sa sc sd se sg si sk sl sm sn so sq sr ss st su sv sw ta te tg th ti tk tl tn to tr ts tt tw
+ty ug uk ur uz ve vi vo wa wo xh yi yo za zh zu
+arz ast ceb ckb fil haw hmn war
+""".split()
 _CODES = 1 << 16
 #: Trigrams overlap, so each counts as a third of an independent observation.
 _OVERLAP = 3.0
@@ -52,14 +61,15 @@ def learn_letters(docs: DataFrame, text_col: str, language_col: str, per_languag
 
     Learned from at most ``per_language`` different labelled texts of each language, chosen by
     hash; fewer where copies make up much of a language. Every language with ``LEAST_LABELLED``
-    labelled texts is learned, whatever its share of the corpus.
+    labelled texts is learned, whatever its share of the corpus; labels that are no known
+    language, of which web pages have thousands, are ignored.
     The last language, ``und``, gives every code the same probability: text that no language
     explains better than that is in none of them.
     """
     labelled = docs.select(F.col(text_col).alias("text"), primary_code(F.col(language_col)).alias("language")).where(
-        F.col("language").rlike("^[a-z]{2,3}$") & (F.length("text") >= 50)
+        F.col("language").isin(LANGUAGES) & (F.length("text") >= 50)
     )
-    # Labels of two or three letters: 18,252 at most.
+    # One row per known language.
     counts = {r["language"]: r["n"] for r in labelled.groupBy("language").agg(F.count(F.lit(1)).alias("n")).collect()}
     languages = sorted(k for k, n in counts.items() if n >= LEAST_LABELLED)
     shares = docs.sparkSession.createDataFrame(

@@ -18,6 +18,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainlens.llm.files import dealt_out
 from chainlens.session import cut_lineage, ensure_importable
 
 MAGIC = b"\x1f\x8b\x08"
@@ -77,7 +78,9 @@ def write_archives(pages: DataFrame, folder: str, least_payload: int = 0) -> Dat
 
     Of pages with equal payloads of at least ``least_payload`` bytes, the one with the largest
     page_id is a response and the others revisit it. Null html is an empty payload; a null url
-    is left out. Pages equal in id and payload as well all become responses.
+    is left out. Pages equal in id and payload as well all become responses. A page with a null id
+    is written without a number and read back with null; it becomes a response only where all its
+    copies have null ids. An empty table writes no archive; other columns are not read.
     """
     ensure_importable(pages.sparkSession)
     html = F.coalesce("html", F.lit(""))
@@ -183,7 +186,8 @@ def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame
         "path", "start", F.least(F.col("start") + split_bytes, F.col("size")).alias("end")
     )
     types = "path string, record_offset long, page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
-    return ranges.repartition("path", "start").mapInArrow(_read_ranges, types)
+    tasks = dealt_out(ranges.withColumn("bytes", F.col("end") - F.col("start")), "bytes", split_bytes)
+    return tasks.select("path", "start", "end").mapInArrow(_read_ranges, types)
 
 
 def archive_files(spark: SparkSession, folder: str) -> DataFrame:

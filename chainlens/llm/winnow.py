@@ -14,8 +14,10 @@ from chainlens.llm.words import neighbours, words
 
 GRAM = 5
 WINDOW = 16
-#: Low bits of a packed value hold the place; the rest hold the hash.
-PLACE_BITS = 24
+#: Low bits of a packed value hold the place, enough for any array; the other 33 hold the hash.
+PLACE_BITS = 31
+#: Bytes of text that a task orders by id to find each document's next one.
+SLICE_BYTES = 128 << 20
 
 
 def winnow(df: DataFrame, text: Column, out: str) -> DataFrame:
@@ -40,10 +42,10 @@ def winnow(df: DataFrame, text: Column, out: str) -> DataFrame:
 
 
 def fingerprint_text(selected: Column) -> Column:
-    """The fingerprint as text: place and 10 hex digits of the hash for each selected run."""
+    """The fingerprint as text: place and 9 hex digits of the hash for each selected run."""
     place = (1 << PLACE_BITS) - 1
     one = lambda x: F.concat_ws(
-        ":", (F.lit(place) - x.bitwiseAND(F.lit(place))).cast("string"), F.lpad(F.hex(F.shiftrightunsigned(x, PLACE_BITS)), 10, "0")
+        ":", (F.lit(place) - x.bitwiseAND(F.lit(place))).cast("string"), F.lpad(F.hex(F.shiftrightunsigned(x, PLACE_BITS)), 9, "0")
     )
     return F.array_join(F.transform(selected, one), " ")
 
@@ -68,14 +70,17 @@ def with_next_document(docs: DataFrame, slices: int | None = None) -> DataFrame:
     neighbours without one sort of the whole table in a single task. Null ids come last;
     equal ids are ordered by their text.
     """
+    usual = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if slices is None:
-        slices = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = sorted(set(docs.approxQuantile("doc_id", [k / slices for k in range(1, slices)], 1 / (4 * slices))))
+        size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+        slices = max(usual, size // SLICE_BYTES)
+    shares = [k / slices for k in range(1, slices)]
+    cuts = sorted(set(docs.approxQuantile("doc_id", shares, 1 / (4 * slices)))) if shares else []
     bounds = F.array(*[F.lit(int(c)) for c in cuts]).cast("array<bigint>")
     number = F.size(F.filter(bounds, lambda b: b <= F.col("doc_id")))
     dealt = docs.withColumn("_slice", F.when(F.col("doc_id").isNull(), len(cuts)).otherwise(number))
     key = F.struct(F.col("doc_id").isNull().alias("n"), "doc_id", F.xxhash64("text").alias("t"))
-    # One row per slice, whose number is bounded by the setting.
+    # One row per slice.
     heads = dealt.groupBy("_slice").agg(F.min(key).alias("head"), F.count(F.lit(1)).alias("n")).orderBy("_slice").collect()
     if not heads:
         return docs.withColumn("next", F.struct("text", "own"))
@@ -89,6 +94,8 @@ def with_next_document(docs: DataFrame, slices: int | None = None) -> DataFrame:
         F.struct(F.element_at(before, F.col("_slice")).alias("s"), F.lit(1).alias("guest")),
     )).otherwise(F.array(F.struct(F.col("_slice").alias("s"), F.lit(0).alias("guest"))))
     spread = dealt.select("doc_id", "text", "own", F.explode(places).alias("_at")).select("doc_id", "text", "own", "_at.*")
+    if slices > usual:
+        spread = spread.repartition(slices, "s")
     order = Window.partitionBy("s").orderBy("guest", F.asc_nulls_last("doc_id"), F.xxhash64("text"))
     return spread.withColumn("next", F.lead(F.struct("text", "own")).over(order)).where("guest = 0").drop("s", "guest")
 

@@ -63,6 +63,17 @@ def test_quality_counts_match_a_plain_count(spark):
     assert got == {k: plain(x) for k, x in enumerate(texts)}
 
 
+def test_prose_in_languages_without_a_stop_word_list_is_kept(spark):
+    russian = "Вчера мы долго гуляли по старому городу и говорили о том, как быстро меняется жизнь вокруг нас. Потом начался дождь."
+    polish = "Wczoraj długo spacerowaliśmy po starym mieście, rozmawiając o książkach, podróżach oraz planach na kolejne spokojne lato nad jeziorem, gdzie mieszka babcia."
+    english = "Yesterday we walked through the old town for a long time and talked about how quickly life is changing around us all."
+    rows = [(russian, "ru"), (polish, "pl"), (polish, None), (english, "en"), (prose(1, 60), "en"), (prose(1, 60), "en-GB"), (english + " the" * 250_000, "en")]
+    docs = spark.createDataFrame([(k, *r) for k, r in enumerate(rows)], "doc_id long, text string, lang string")
+    broken = by_id(quality.apply_rules(docs), "broken_rules")
+    assert broken == {0: [], 1: [], 2: [], 3: [], 4: ["stop_word_ratio"], 5: ["stop_word_ratio"], 6: []}
+    assert quality.apply_rules(docs.drop("lang")).where(F.size("broken_rules") > 0).count() == 0
+
+
 def test_source_targets_refill_what_caps_leave_over(spark):
     sizes = spark.createDataFrame([("a", 1000), ("b", 10), ("c", 10), (None, 1000)], "source string, source_size long")
     got = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
@@ -201,6 +212,15 @@ def test_successors_of_a_frequent_word_are_spread_over_all_buckets(spark):
     assert many == pytest.approx(one)
 
 
+def test_counts_beyond_32_bits_are_kept():
+    numbers = np.array([[0, 1, 2**32 + 5], [2**40, 7, 0]])
+    assert backoff._unpacked_numbers(backoff._packed_numbers(numbers), 6).reshape(2, 3).tolist() == numbers.tolist()
+    keys = np.array([3, 9], np.uint64)
+    packets = backoff._packets(0, keys, np.array([[3 * 2**31, 5]]), 1)
+    _, _, sums, _ = backoff._received(pd.concat([packets, packets]), 1)
+    assert sums.tolist() == [[6 * 2**31, 10]]
+
+
 def test_licenses_survive_spelling_case_and_copyright_lines(spark):
     mit = dict(reversed(licenses.WORDINGS))["MIT"]
     texts = ["Copyright (c) 2020 Someone\n\n" + mit.upper().replace("LICENSE", "LICENCE"), "a\nreleased under the MIT licence\nb", mit + " more", None]
@@ -258,6 +278,12 @@ def test_a_rare_language_with_region_labels_is_learned_in_a_large_corpus(spark):
     assert found.where("doc_id >= 0 and language = 'en'").count() == 12_000
 
 
+def test_labels_that_are_no_language_are_not_learned(spark):
+    rows = [(k, prose(k, 40), ["en", "zq", "xx-yy", "default"][k % 4]) for k in range(80)]  # made-up labels
+    languages, _ = language.learn_letters(spark.createDataFrame(rows, "doc_id long, text string, lang string"), "text", "lang")
+    assert languages == ["en", "und"]
+
+
 def test_packing_holds_every_token_once_and_matches_the_tokenizer(spark):
     from tokenizers import Tokenizer
 
@@ -302,6 +328,37 @@ def test_winnowing_selects_what_a_plain_winnowing_selects(spark):
     assert got[3][2] == 1.0
 
 
+def test_places_and_hashes_of_a_fingerprint_stay_apart(spark):
+    packed = spark.range(1).select(F.array(F.lit((5 << winnow.PLACE_BITS) | (2**31 - 1 - 20_000_000))).alias("x"))
+    assert packed.select(winnow.fingerprint_text(F.col("x"))).first()[0] == "20000000:000000005"
+
+
+def test_fingerprints_do_not_depend_on_the_slices(spark):
+    docs = table(spark, [prose(k, 30 + k) for k in range(40)]).select("doc_id", "text", F.array(F.length("text").cast("long")).alias("own"))
+    want = {k: docs.collect()[(k + 1) % 40]["text"] for k in range(40)}
+    for slices in (1, 5, 30):
+        assert {r["doc_id"]: r["next"]["text"] for r in winnow.with_next_document(docs, slices).collect()} == want
+
+
+def test_archives_of_odd_and_empty_tables(spark, tmp_path):
+    # An extra column has the name of one that the reader returns.
+    schema = "page_id long, url string, html string, path string"
+    rows = [(None, None, None, "x"), (None, "http://a.example/ä b", "<p>", "x"), (3, None, "<p>", "x"), (3, None, "<p>", "x")]
+    found = warc.read_archives(warc.write_archives(spark.createDataFrame(rows, schema), f"file://{tmp_path}/odd")).collect()
+    got = sorted((str(r["page_id"]), r["payload_bytes"], r["record_type"], str(r["refers_to"])) for r in found)
+    assert got == [("3", 3, "response", "None"), ("3", 3, "response", "None"), ("None", 0, "response", "None"), ("None", 3, "revisit", "3")]
+    none = warc.write_archives(spark.createDataFrame([], schema), f"file://{tmp_path}/none")
+    assert warc.read_archives(none).count() == 0
+
+
+def test_splits_of_an_archive_are_read_by_many_tasks(spark, tmp_path):
+    pages = spark.createDataFrame([(k, None, prose(k, 3000)) for k in range(40)], "page_id long, url string, html string")
+    files = warc.write_archives(pages.coalesce(1), f"file://{tmp_path}/a")
+    size = files.first()["size"]
+    read = warc.read_archives(files, split_bytes=size // 20).withColumn("task", F.spark_partition_id())
+    assert read.count() == 40 and read.select("task").distinct().count() >= 10
+
+
 def test_archives_round_trip_in_any_split(spark, tmp_path):
     pages = spark.createDataFrame(
         [(k, f"http://a.example/{k}", x) for k, x in enumerate(["<p>é</p>", None, "<p>é</p>", "", prose(1, 20_000), "<p>é</p>"])],
