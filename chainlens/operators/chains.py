@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlens.functions.text import parse_decimal, parse_double, parse_expiry_date, suffix_option_type
@@ -70,3 +70,20 @@ def volatility_term_structure(quotes: DataFrame) -> DataFrame:
         *expiry, F.datediff(parse_expiry_date("expiration_label"), "download_date").alias("days_to_expiry"),
         "underlying_price", F.col("_atm.strike").alias("atm_strike"), F.col("_atm.volatility").alias("atm_volatility"),
     )
+
+
+def opened_positions(quotes: DataFrame) -> DataFrame:
+    """Each contract-day's volume beside the change of its open interest by its next collected day.
+
+    ``opened_share`` is that change over the volume: near 1 when trades opened positions, negative
+    when they closed them, and null without a volume or without open interest on both days.
+    """
+    place = F.struct("download_ts", "pull_id", (-F.col("row_pos")).alias("_pos"), "open_interest")
+    days = quotes.groupBy("symbol", "download_date", "contract_name").agg(
+        F.max("cum_volume").alias("volume"), F.max(F.when(F.col("open_interest").isNotNull(), place))["open_interest"].alias("open_interest")
+    )
+    following = Window.partitionBy("symbol", "contract_name").orderBy("download_date")
+    return days.withColumns({
+        "next_date": F.lead("download_date").over(following),
+        "interest_change": F.lead("open_interest").over(following) - F.col("open_interest"),
+    }).withColumn("opened_share", F.when(F.col("volume") > 0, F.col("interest_change") / F.col("volume")))

@@ -39,3 +39,19 @@ FROM (SELECT DISTINCT symbol, download_date, expiration_label FROM option_quotes
 LEFT JOIN latest USING (symbol, download_date, expiration_label)
 LEFT JOIN atm USING (symbol, download_date, expiration_label)
 """
+
+OPENED_POSITIONS_SQL = """
+WITH latest AS (
+  SELECT symbol, download_date, contract_name, open_interest FROM option_quotes WHERE open_interest IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY symbol, download_date, contract_name ORDER BY download_ts DESC, pull_id DESC, row_pos) = 1),
+days AS (SELECT symbol, download_date, contract_name, max(cum_volume) AS volume FROM option_quotes GROUP BY ALL),
+both_values AS (SELECT * FROM days LEFT JOIN latest USING (symbol, download_date, contract_name)),
+following AS (
+  SELECT symbol, contract_name, a.download_date, min(b.download_date) AS next_date
+  FROM days a JOIN days b USING (symbol, contract_name) WHERE b.download_date > a.download_date GROUP BY ALL)
+SELECT d.symbol, d.download_date, d.contract_name, d.volume, d.open_interest, f.next_date,
+       n.open_interest - d.open_interest AS interest_change,
+       CASE WHEN d.volume > 0 THEN (n.open_interest - d.open_interest) / d.volume END AS opened_share
+FROM both_values d LEFT JOIN following f USING (symbol, contract_name, download_date)
+LEFT JOIN both_values n ON n.symbol = d.symbol AND n.contract_name = d.contract_name AND n.download_date = f.next_date
+"""

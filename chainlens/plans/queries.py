@@ -20,6 +20,7 @@ from chainlens.operators import (
     fetch,
     layouts,
     pages,
+    planning,
     quality,
     rankings,
     signals,
@@ -232,8 +233,9 @@ def underlying_price_series(spark, base):
 
 
 def quarantine_bad_quotes(spark, base):
-    """Rows breaking a validation rule, written to a quarantine table."""
-    bad, _ = jobs.quarantine_bad_quotes(_quotes(spark, base), fresh_dir(spark, "quote-quarantine"))
+    """Rows breaking a validation rule, written to a quarantine table; the others to one of accepted rows."""
+    folder = fresh_dir(spark, "quote-quarantine")
+    bad, _ = jobs.quarantine_bad_quotes(_quotes(spark, base), f"{folder}/bad", f"{folder}/accepted")
     return bad
 
 
@@ -478,3 +480,19 @@ def trading_day_phases(spark, base):
 def page_layouts(spark, base):
     """All archived pages grouped by layout, with the time each layout was in use."""
     return layouts.page_layouts(_t(spark, base, "chain_pages").unionByName(_t(spark, base, "quote_pages")))
+
+
+def opened_positions(spark, base):
+    """Each contract-day's volume beside the change of its open interest by the next day."""
+    return chains.opened_positions(_quotes(spark, base))
+
+
+def pull_frequency_tradeoff(spark, base):
+    """How much bucket volume each symbol would misplace with fewer pulls."""
+    return planning.pull_frequency_tradeoff(_quotes(spark, base))
+
+
+def plan_worker_load(spark, base):
+    """The newest list's symbols spread over workers by how long each takes."""
+    loads = planning.symbol_loads(_symbols(spark, base), _t(spark, base, "stage_timings"), _t(spark, base, "fetch_log"))
+    return planning.plan_worker_load(loads)

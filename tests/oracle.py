@@ -24,7 +24,7 @@ def run_sql(base: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, decimal.Decimal):
         v = float(v)

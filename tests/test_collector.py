@@ -44,7 +44,7 @@ def test_jobs_without_history_or_rows(spark, sf001, tmp_path):
     quotes = read_table(spark, sf001, "option_quotes").limit(50)
     assert jobs.record_volume_increments(quotes, f"{tmp_path}/a").count() == 50
     assert jobs.merge_increments_into_history(quotes, f"{tmp_path}/b").count() == quotes.select("pull_id", "row_pos").distinct().count()
-    bad, passing = jobs.quarantine_bad_quotes(quotes.limit(0), f"{tmp_path}/c")
+    bad, passing = jobs.quarantine_bad_quotes(quotes.limit(0), f"{tmp_path}/c", f"{tmp_path}/d")
     assert bad.count() == passing.count() == 0
     pages = read_table(spark, sf001, "chain_pages").limit(0)
     assert jobs.collect_quotes_from_pages(pages, f"{tmp_path}/d").count() == 0
