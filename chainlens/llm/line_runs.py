@@ -1,11 +1,11 @@
-"""Removes repeated runs of lines, found with a suffix array over line ids.
-
-The suffixes of all documents, as sequences of lines, are ordered by prefix doubling: a
-round turns the ranks of two neighbouring runs of 2^k lines into the rank of one run of
-twice the length. Neighbours in that order with a long common prefix form an interval, the
-places of one repeated run. A run counts once it holds ``min_words`` words, and every line
-considered has a word, so the order is settled after log2(min_words) rounds, however long
-the repeated passages are: a longer passage is the union of intervals that overlap.
+"""Removes repeated runs of lines, found by ranking the suffixes of all documents as lines.
+
+Prefix doubling ranks the suffixes: a round turns the ranks of two neighbouring runs of 2^k
+lines into the rank of one run of twice the length. Equal ranks stand for equal runs, so the
+places that share a rank are those of one repeated run; no full order of the suffixes is built.
+A run counts once it holds ``min_words`` words, and every line considered has a word, so
+log2(min_words) rounds are enough, however long the repeated passages are: a longer
+passage is the union of repeated runs that overlap.
 """
 
 from __future__ import annotations
