@@ -68,10 +68,9 @@ def increments_against_history(quotes: DataFrame, history: DataFrame) -> DataFra
 
 
 def record_volume_increments(quotes: DataFrame, history: DataFrame) -> DataFrame:
-    """The increment columns of :func:`increments_against_history`."""
-    return increments_against_history(quotes, history).select(
-        "pull_id", "row_pos", "symbol", "contract_name", "download_ts", "download_date", "volume"
-    )
+    """The increment columns of :func:`increments_against_history`; other columns are not read."""
+    columns = ["pull_id", "row_pos", "symbol", "contract_name", "download_ts", "download_date"]
+    return increments_against_history(quotes.select(*columns, "cum_volume"), history).select(*columns, "volume")
 
 
 def apply_snapshot(quotes: DataFrame, history: DataFrame) -> DataFrame:

@@ -9,11 +9,8 @@ from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from chainlens.functions.time import epoch_us
-from chainlens.session import cut_lineage
 
 EVENT_TIME = "event_time"
-#: How long after later days a day's rows may still arrive and count in running totals.
-LATEST = "60 days"
 
 
 def with_event_time(df: DataFrame, ts_col: str = "download_ts") -> DataFrame:
@@ -72,37 +69,3 @@ def write_partials(partials: DataFrame, batch_id: int, target: str, day_col: str
         .partitionBy(day_col, "batch_id")
         .parquet(target)
     )
-
-
-def upsert_by_key(updates: DataFrame, target: str, keys: list[str], partition_col: str) -> None:
-    """Replaces rows of ``target`` that share ``keys`` with ``updates``; adds the rest.
-
-    Only the partitions (values of ``partition_col``) that the updates touch are read and
-    rewritten. Updates carry full current values, so replaying a batch writes the same
-    rows again and the table does not change.
-    """
-    spark = updates.sparkSession
-    # Used several times below; a lost block is recomputed from the micro-batch's source
-    # offsets, which the stream can always replay.
-    updates = updates.persist()
-    if updates.isEmpty():
-        updates.unpersist()
-        return
-    try:
-        stored = spark.read.schema(updates.schema).parquet(target)
-    except AnalysisException:
-        stored = None
-    if stored is not None:
-        # Literal values prune the partitions at the scan; they are few, one per day.
-        touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
-        kept = stored.where(F.col(partition_col).isin(touched)).join(updates.select(*keys), keys, "left_anti")
-        merged = cut_lineage(kept.unionByName(updates))
-    else:
-        merged = updates
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(target)
-    )
-    updates.unpersist()

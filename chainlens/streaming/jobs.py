@@ -28,7 +28,6 @@ from chainlens.streaming.universe import in_universe_sink
 SNAPSHOT_KEYS = (
     "pull_id long, row_pos int, symbol string, contract_name string, download_ts timestamp_ntz, cum_volume long"
 )
-BUCKET_VOLUMES = "symbol string, download_date date, bucket string, volume long"
 
 
 def stream_incremental_volume(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
@@ -50,12 +49,13 @@ def stream_incremental_volume_in_state_store(spark: SparkSession, base: str, wor
 
 
 def stream_volume_by_bucket(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
-    """Running 15-minute volume per symbol, day and bucket, kept as an upserted table."""
+    """Running 15-minute volume per symbol, day and bucket of all increments, however late."""
     work = work or fresh_dir(spark, "stream-buckets")
-    stream = volume_streams.stream_volume_by_bucket(stream_table(spark, base, "quote_history"))
-    writer = stream.writeStream.outputMode("update").foreachBatch(volume_streams.upsert_bucket_volumes(f"{work}/out"))
+    writer = stream_table(spark, base, "quote_history").writeStream.foreachBatch(
+        volume_streams.bucket_volume_sink(f"{work}/partials")
+    )
     run_available(writer, f"{work}/ckpt")
-    return read_or_empty(spark, f"{work}/out", BUCKET_VOLUMES)
+    return volume_streams.bucket_volumes_from_partials(spark, f"{work}/partials")
 
 
 def stream_activity_heatmap(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:

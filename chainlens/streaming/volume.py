@@ -14,7 +14,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from chainlens.functions.time import bucket_index, bucket_label_of
 from chainlens.operators.activity import SYMBOL_DAY, _bucket_columns, bucket_matrix, scores_from_matrix
 from chainlens.session import ensure_importable
-from chainlens.streaming.common import EVENT_TIME, LATEST, read_or_empty, upsert_by_key, with_event_time, write_partials
+from chainlens.streaming.common import EVENT_TIME, read_or_empty, with_event_time, write_partials
 
 INCREMENT_SCHEMA = (
     "pull_id long, row_pos int, symbol string, contract_name string, download_date date, volume long"
@@ -80,19 +80,22 @@ def stream_incremental_volume(quotes: DataFrame, watermark: str = "1 day") -> Da
     )
 
 
-def stream_volume_by_bucket(history: DataFrame, watermark: str = LATEST) -> DataFrame:
-    """Running 15-minute volume per symbol, day and bucket, emitted as updates.
+def bucket_volume_sink(target: str):
+    """foreachBatch function storing what each micro-batch adds to each symbol, day and bucket."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*SYMBOL_DAY, bucket_index("download_ts").alias("b"), "volume").where(F.col("b").isNotNull())
+        sums = rows.groupBy(*SYMBOL_DAY, "b").agg(F.sum("volume").alias("volume"))
+        write_partials(sums, batch_id, target, "download_date")
+
+    return sink
 
-    The event-time day window is part of the key, so a day's state is dropped once the
-    watermark passes the day's end; until then every row of the day counts.
-    """
-    rows = with_event_time(history).withWatermark(EVENT_TIME, watermark)
-    rows = rows.withColumn("b", bucket_index("download_ts")).where(F.col("b").isNotNull())
-    return (
-        rows.groupBy(F.window(EVENT_TIME, "1 day"), *SYMBOL_DAY, "b")
-        .agg(F.sum("volume").alias("volume"))
-        .select(*SYMBOL_DAY, bucket_label_of("b").alias("bucket"), "volume")
-    )
+
+def bucket_volumes_from_partials(spark: SparkSession, target: str) -> DataFrame:
+    """15-minute volume per symbol and day of all rows that arrived so far; null if all were null."""
+    stored = read_or_empty(spark, target, "symbol string, b int, volume long, download_date date, batch_id long")
+    totals = stored.groupBy(*SYMBOL_DAY, "b").agg(F.sum("volume").alias("volume"))
+    return totals.select(*SYMBOL_DAY, bucket_label_of("b").alias("bucket"), "volume")
 
 
 def bucket_matrix_sink(target: str):
@@ -112,15 +115,6 @@ def heatmap_from_partials(spark: SparkSession, target: str) -> DataFrame:
     return scores_from_matrix(stored.groupBy(*SYMBOL_DAY).agg(*[F.sum(c).alias(c) for c in columns]))
 
 
-def upsert_bucket_volumes(target: str):
-    """foreachBatch function keeping a (symbol, day, bucket) volume table current."""
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, target, ["symbol", "download_date", "bucket"], "download_date")
-
-    return sink
-
-
 def stream_dedupe_snapshots(quotes: DataFrame, watermark: str = "1 day") -> DataFrame:
     """Drops re-ingested copies of snapshot rows: each (pull_id, row_pos) is written once.
 

@@ -82,21 +82,24 @@ def test_bucket_stream_equals_batch_across_restart(spark, sf001):
     history = read_table(spark, sf001, "quote_history")
     days = _days(history)
     src, work = tempfile.mkdtemp(), tempfile.mkdtemp()
+    # Made-up: half of the first day's rows are stamped 100 days earlier and arrive last.
+    late = F.when((F.col("download_date") == F.lit(days[0])) & (F.col("row_pos") % 2 == 0), F.lit(100)).otherwise(0)
+    history = history.withColumn("download_ts", F.col("download_ts") - F.make_dt_interval(late)).withColumn(
+        "download_date", F.date_sub("download_date", late))
+    days = sorted(_days(history), reverse=True)
     _split_by_day(history, src, days[:2])
 
     def run():
         stream = spark.readStream.schema(QUOTE_HISTORY).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
-        writer = volume_streams.stream_volume_by_bucket(stream).writeStream.outputMode("update").foreachBatch(
-            volume_streams.upsert_bucket_volumes(f"{work}/out"))
-        run_available(writer, f"{work}/ckpt")
+        run_available(stream.writeStream.foreachBatch(volume_streams.bucket_volume_sink(f"{work}/out")), f"{work}/ckpt")
 
     run()
     for i, d in enumerate(days[2:]):
         history.where(F.col("download_date") == F.lit(d)).coalesce(1).write.parquet(f"{src}/part{i + 2:02d}")
     run()
     cols = ["symbol", "download_date", "bucket", "volume"]
-    got = _sorted_rows(spark.read.parquet(f"{work}/out"), cols)
-    want = _sorted_rows(activity.volume_by_bucket(history), cols)
+    got = sorted(map(str, volume_streams.bucket_volumes_from_partials(spark, f"{work}/out").select(*cols).collect()))
+    want = sorted(map(str, activity.volume_by_bucket(history).select(*cols).collect()))
     assert got == want
 
 
