@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.llm.components import components
+from chainlens.operators.common import checked_broadcast
 from chainlens.session import cut_lineage, ensure_importable
 
 BITS = 64
@@ -101,17 +102,17 @@ def _spanning_links(values: np.ndarray, radius: int, mask: int = 0) -> list[tupl
     return links
 
 
-def _bucket_links(radius: int, masks: list[int]):
-    """Maps rows (bucket, key, value), sorted by the first two, to links between values."""
+def _bucket_links(radius: int):
+    """Maps rows (mask, key, value), sorted by the first two, to links between values."""
 
-    def joined(buckets, keys, values):
-        starts = np.concatenate(([0], np.flatnonzero((buckets[1:] != buckets[:-1]) | (keys[1:] != keys[:-1])) + 1))
+    def joined(masks, keys, values):
+        starts = np.concatenate(([0], np.flatnonzero((masks[1:] != masks[:-1]) | (keys[1:] != keys[:-1])) + 1))
         sizes = np.diff(np.concatenate((starts, [len(keys)])))
         twos = starts[sizes == 2]
         twos = twos[np.bitwise_count((values[twos] ^ values[twos + 1]).view(np.uint64)) <= radius]
         links = [
             link for k in np.flatnonzero(sizes > 2)
-            for link in _spanning_links(values[starts[k] : starts[k] + sizes[k]], radius, masks[buckets[starts[k]]])
+            for link in _spanning_links(values[starts[k] : starts[k] + sizes[k]], radius, int(masks[starts[k]]))
         ]
         more = np.array(links, np.int64).reshape(-1, 2)
         return pa.record_batch({
@@ -119,7 +120,7 @@ def _bucket_links(radius: int, masks: list[int]):
         })
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.array([], np.int32), np.array([], np.int64), np.array([], np.int64)]
+        held = [np.array([], np.int64)] * 3
         for batch in batches:
             held = [np.concatenate((x, batch.column(k).to_numpy())) for k, x in enumerate(held)]
             if not len(held[0]):
@@ -136,21 +137,36 @@ def _bucket_links(radius: int, masks: list[int]):
     return run
 
 
+def bucketed(prints: DataFrame, radius: int = 4, limit: int = BUCKET_LIMIT) -> DataFrame:
+    """(mask, key, fingerprint): each fingerprint under every covering mask.
+
+    The fingerprints of a bucket agree on about half of the bits. Buckets of more than ``limit``
+    are found by counting and split before they are dealt out: their fingerprints come under
+    covering masks of the other half as well. About 16 bits stay open then, so a task never
+    holds more than some 100,000 fingerprints of a bucket, however large a family of copies is.
+    """
+    masks = covering_masks(radius)
+    key = F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key")
+    longs = lambda values: F.array(*map(F.lit, values)).cast("array<bigint>")
+    rows = prints.select("fingerprint", F.explode(longs(masks)).alias("mask")).select("mask", key, "fingerprint")
+    large = cut_lineage(rows.groupBy("mask", "key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > limit))
+    if large.isEmpty():
+        return rows
+    spark = prints.sparkSession
+    finer = spark.createDataFrame([(m, [m | x for x in covering_masks(radius, ~m)]) for m in masks], "mask long, _finer array<long>")
+    split = checked_broadcast(large.join(F.broadcast(finer), "mask").drop("_n"))
+    parts = F.explode(F.coalesce("_finer", F.array("mask"))).alias("mask")
+    return rows.join(split, ["mask", "key"], "left").select("fingerprint", parts).select("mask", key, "fingerprint")
+
+
 def fingerprint_links(prints: DataFrame, radius: int = 4) -> DataFrame:
     """Links (a, b) between different fingerprints that connect whatever is within the radius.
 
-    ``prints`` has one column, fingerprint, without repeats. The fingerprints of a bucket
-    agree on about half of the bits.
+    ``prints`` has one column, fingerprint, without repeats.
     """
-    masks = covering_masks(radius)
-    keys = F.explode(F.array(*[
-        F.struct(F.lit(k).alias("bucket"), F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("key"))
-        for k, mask in enumerate(masks)
-    ]))
     return (
-        prints.select(keys.alias("at"), "fingerprint").select("at.bucket", "at.key", "fingerprint")
-        .repartition("bucket", "key").sortWithinPartitions("bucket", "key")
-        .mapInArrow(_bucket_links(radius, masks), "a long, b long")
+        bucketed(prints, radius).repartition("mask", "key").sortWithinPartitions("mask", "key")
+        .mapInArrow(_bucket_links(radius), "a long, b long")
     )
 
 

@@ -147,6 +147,22 @@ def test_covering_masks_miss_no_pair_and_large_buckets_are_split(monkeypatch):
     assert groups(whole) == groups(split)
 
 
+def test_large_buckets_are_split_before_they_are_dealt_out(spark):
+    rng = random.Random(4)
+    values = {sum(1 << b for b in rng.sample(range(60), rng.randint(0, 3))) for _ in range(300)}
+    values |= {rng.getrandbits(62) for _ in range(50)}
+    prints = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    rows = simhash.bucketed(prints, 4, limit=20)
+    sizes = lambda df: df.groupBy("mask", "key").count().agg(F.max("count")).first()[0]
+    assert sizes(rows) < sizes(simhash.bucketed(prints, 4))
+    buckets = {}
+    for r in rows.collect():
+        buckets.setdefault((r["mask"], r["key"]), set()).add(r["fingerprint"])
+    together = {(a, b) for bucket in buckets.values() for a in bucket for b in bucket}
+    near = {(a, b) for a in values for b in values if (a ^ b).bit_count() <= 4}
+    assert near <= together
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     links = [(k, k + 1) for k in range(0, 40)] + [(100, k) for k in range(101, 140)] + [(7, 7)]
     got = dict(tuple(r) for r in components.components(spark.createDataFrame(links, "a long, b long")).collect())
