@@ -3,6 +3,9 @@
 Every stage is a function of (spark, docs, sf_dir) and calls one operator of
 ``chainlens.llm`` on all rows that the stage before it kept. All but the last return the
 columns of ``documents``; each result is written as Parquet and read again by the next.
+
+Every stage gives an empty table for an empty one. Null and empty texts are in no language, so
+the first stage drops them; null ids and sources are kept. Extra columns pass through unchanged.
 """
 
 from __future__ import annotations
@@ -16,18 +19,27 @@ from chainlens.session import fresh_dir
 from chainlens.sources.tables import table_path
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, with as many underscores in front as make it differ from all columns of ``docs``."""
+    while name.lower() in map(str.lower, docs.columns):
+        name = f"_{name}"
+    return name
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that are in none of the corpus's languages, empty ones included."""
+    name, confidence = _unused(docs, "language"), _unused(docs, "confidence")
     found = language.identify(
-        docs, declared=F.col("lang"), host=F.col("source"), language_col="_language", confidence_col="_confidence"
+        docs, declared=F.col("lang"), host=F.col("source"), language_col=name, confidence_col=confidence
     )
-    return found.where(language.accepted(F.col("_language"), F.col("_confidence"))).select(*docs.columns)
+    return found.where(language.accepted(F.col(name), F.col(confidence))).select(*docs.columns)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts later copies of repeated line runs; a document of which nothing is left goes."""
-    cleaned = line_runs.drop_repeated_lines(docs, removed_col="_removed")
-    kept = cleaned.where((F.col("_removed") == 0) | (F.col("text") != ""))
+    removed = _unused(docs, "removed")
+    cleaned = line_runs.drop_repeated_lines(docs, removed_col=removed)
+    kept = cleaned.where((F.col(removed) == 0) | (F.col("text") != ""))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
