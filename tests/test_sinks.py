@@ -89,3 +89,27 @@ def test_appended_rows_keep_the_cumulative_value(spark, sf001):
     assert appended.select(*key).exceptAll(quotes.select(*key)).count() == 0
     assert stored.join(quotes.select("pull_id").distinct(), "pull_id", "left_anti").where(
         F.col("cum_volume").isNotNull()).count() == 0
+
+
+def test_digest_tells_tables_apart_by_rows_and_their_number(spark):
+    from chainlens.operators.common import multiset_digest
+
+    def digest(*rows):
+        return multiset_digest(spark.createDataFrame(rows, "a string, b string, c double"))
+
+    one, two = ("x", None, 1.5), (None, "x", 1.5)
+    assert digest(one, two, two) == digest(two, one, two)
+    assert digest(one, one) == tuple(2 * x for x in digest(one))
+    assert len({digest(), digest(one), digest(two), digest(one, two), digest(one, one, two), digest(one, two, two)}) == 6
+
+
+def test_write_modes_compare_without_shuffling_rows(spark, sf001, monkeypatch):
+    from pyspark.sql import DataFrame
+
+    def refuse(*_):
+        raise AssertionError("whole rows are shuffled to compare them")
+
+    monkeypatch.setattr(type(spark.range(0)), "exceptAll", refuse)
+    monkeypatch.setattr(DataFrame, "exceptAll", refuse)
+    quotes = read_table(spark, sf001, "option_quotes").limit(50)
+    assert jobs.table_write_modes(quotes, tempfile.mkdtemp()).count() == 3
