@@ -20,7 +20,7 @@ from chainlens.streaming import pages as page_streams
 from chainlens.streaming import volume as volume_streams
 from chainlens.streaming.alerts import ALERTS, stall_alerts, use_timers
 from chainlens.streaming.common import read_or_empty, run_available
-from chainlens.streaming.routing import late_row_router
+from chainlens.streaming.routing import late_row_router, with_file
 from chainlens.streaming.stalls import current_stalls, pull_times_sink
 from chainlens.streaming.universe import in_universe_sink
 
@@ -135,14 +135,16 @@ def stream_pull_outcomes(spark: SparkSession, base: str, work: str | None = None
 
 
 def stream_late_pull_quarantine(
-    spark: SparkSession, base: str, work: str | None = None, delay: str = "1 hour", files_per_batch: int = 1
+    spark: SparkSession, base: str, work: str | None = None, delay: str = "1 hour", files_per_batch: int = 200
 ) -> DataFrame:
     """Routes snapshot rows: accepted for the stateful streams, or late into quarantine.
 
+    Files count as arriving one after the other, however many a micro-batch takes.
     Returns every row's key and time with ``routed`` = 'accepted' or 'quarantined'.
     """
     work = work or fresh_dir(spark, "stream-late")
-    writer = stream_table(spark, base, "option_quotes", max_files_per_trigger=files_per_batch).writeStream.foreachBatch(
+    quotes = with_file(stream_table(spark, base, "option_quotes", max_files_per_trigger=files_per_batch))
+    writer = quotes.writeStream.foreachBatch(
         late_row_router(f"{work}/accepted", f"{work}/quarantine", f"{work}/marks", delay)
     )
     run_available(writer, f"{work}/ckpt")

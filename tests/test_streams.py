@@ -1,12 +1,14 @@
 """Stream equals batch, across several input files and a restart from the checkpoint."""
 
 import tempfile
+import time
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from chainlens.operators import activity, volume
 from chainlens.sources.tables import read_table
+from chainlens.streaming import jobs
 from chainlens.streaming import volume as volume_streams
 from chainlens.streaming.common import run_available
 from chainlens.streaming.routing import late_row_router
@@ -179,3 +181,18 @@ def test_dedupe_stream_drops_copies_arriving_days_later(spark, sf001):
     out = spark.read.parquet(f"{work}/out")
     assert out.count() == quotes.select("pull_id", "row_pos").distinct().count()
     assert out.select("pull_id", "row_pos").distinct().count() == out.count()
+
+
+def test_each_file_is_late_against_those_before_it_in_any_batch_size(spark, sf001):
+    quotes = read_table(spark, sf001, "option_quotes")
+    days = _days(quotes)
+    base = tempfile.mkdtemp()
+    for i, d in enumerate(days[1:4] + days[:1]):  # the first day arrives last
+        rows = quotes.where(F.col("download_date") == F.lit(d)).coalesce(1)
+        rows.write.mode("append").parquet(f"{base}/option_quotes.parquet")
+        time.sleep(0.01)
+    for files_per_batch in (2, 200):
+        routed = jobs.stream_late_pull_quarantine(spark, base, files_per_batch=files_per_batch)
+        late = routed.where("routed = 'quarantined'")
+        assert {r[0] for r in late.select(F.to_date("download_ts")).distinct().collect()} == {days[0]}
+        assert late.count() == quotes.where(F.col("download_date") == F.lit(days[0])).count()
