@@ -113,3 +113,10 @@ def test_write_modes_compare_without_shuffling_rows(spark, sf001, monkeypatch):
     monkeypatch.setattr(DataFrame, "exceptAll", refuse)
     quotes = read_table(spark, sf001, "option_quotes").limit(50)
     assert jobs.table_write_modes(quotes, tempfile.mkdtemp()).count() == 3
+
+
+def test_csv_export_is_compressed(spark, odd, tmp_path):
+    import glob
+
+    jobs.export_quotes_csv(read_table(spark, odd, "option_quotes"), f"{tmp_path}/csv")
+    assert glob.glob(f"{tmp_path}/csv/part-*.csv.gz") and not glob.glob(f"{tmp_path}/csv/part-*.csv")
