@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from chainlens.schemas import OPTION_QUOTES
@@ -38,3 +39,9 @@ def test_a_silent_symbol_is_reported_after_a_restart(spark, tmp_path):
     found = pull("d", [("A", at(10, 55)), *end])
     assert found == [silent]
     assert pull("e", [("B", dt.datetime(2025, 3, 5, 10, 0))]) == [silent]
+
+
+def test_rows_of_a_pull_are_joined_before_they_reach_the_state():
+    pulls = pa.RecordBatch.from_pydict({"symbol": ["A", "B", "A", "A"], "download_ts": [1, 1, 1, 2]})
+    found = [tuple(r.values()) for b in alerts.distinct_in_batches(iter([pulls])) for r in b.to_pylist()]
+    assert sorted(found) == [("A", 1), ("A", 2), ("B", 1)]
