@@ -120,3 +120,27 @@ def test_csv_export_is_compressed(spark, odd, tmp_path):
 
     jobs.export_quotes_csv(read_table(spark, odd, "option_quotes"), f"{tmp_path}/csv")
     assert glob.glob(f"{tmp_path}/csv/part-*.csv.gz") and not glob.glob(f"{tmp_path}/csv/part-*.csv")
+
+
+def test_recording_checks_stored_keys_without_shuffling_the_rows(spark, sf001, monkeypatch):
+    plans = []
+    monkeypatch.setattr(jobs, "write_table", lambda df, *_: plans.append(df._jdf.queryExecution().executedPlan().toString()))
+    history = tempfile.mkdtemp() + "/qh"
+    _copy(spark, sf001, "quote_history", history, "download_date")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        jobs.record_volume_increments(read_table(spark, sf001, "option_quotes"), history)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plans[0]
+
+
+def test_scans_are_dealt_out_in_small_tasks_unless_the_session_says_otherwise(spark, sf001):
+    from chainlens.session import SCAN_BYTES
+
+    session = spark.newSession()
+    read_table(session, sf001, "option_quotes")
+    assert session.conf.get(SCAN_BYTES) == "16m"
+    session.conf.set(SCAN_BYTES, "32m")
+    read_table(session, sf001, "option_quotes")
+    assert session.conf.get(SCAN_BYTES) == "32m"
