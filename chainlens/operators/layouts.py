@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ from chainlens.sources.html_pages import element_tree, element_text, elements_wi
 
 #: Header cells of an option table.
 CHAIN_COLUMNS = 10
+#: A page's paths take much more memory than its text, so a task holds those of few pages.
+PAGES_AT_ONCE = 64
 
 
 def page_layout(html: str | None) -> tuple[list[str], bool]:
@@ -29,19 +33,20 @@ def page_layout(html: str | None) -> tuple[list[str], bool]:
     return sorted(paths), CHAIN_COLUMNS in cells.values()
 
 
+def layout_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The layouts of batches of (download_ts, html), given on for few pages at a time."""
+    for batch in (b.slice(i, PAGES_AT_ONCE) for b in batches for i in range(0, b.num_rows, PAGES_AT_ONCE)):
+        found = [page_layout(x) for x in batch.column(1).to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array([x for x, _ in found], pa.list_(pa.string())), pa.array([x for _, x in found], pa.bool_())],
+            names=["download_ts", "layout", "usable"],
+        )
+
+
 def page_layouts(pages: DataFrame) -> DataFrame:
     """One row per layout: its tag paths, its pages, those with an option table, first and last pull."""
     ensure_importable(pages.sparkSession)
-
-    def run(batches):
-        for batch in batches:
-            found = [page_layout(x) for x in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([x for x, _ in found], pa.list_(pa.string())), pa.array([x for _, x in found], pa.bool_())],
-                names=["download_ts", "layout", "usable"],
-            )
-
-    found = pages.select("download_ts", "html").mapInArrow(run, "download_ts timestamp_ntz, layout array<string>, usable boolean")
+    found = pages.select("download_ts", "html").mapInArrow(layout_batches, "download_ts timestamp_ntz, layout array<string>, usable boolean")
     return found.groupBy("layout").agg(
         F.count(F.lit(1)).alias("pages"), F.count_if("usable").alias("usable_pages"),
         F.min("download_ts").alias("first_ts"), F.max("download_ts").alias("last_ts"),

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from chainlens.operators import activity, activity_sql, arrivals, arrivals_sql, companies, fetch, fetch_sql, layouts, turnover, turnover_sql
@@ -187,3 +188,10 @@ def test_layouts_hold_every_page_once(spark, base):
     found = layouts.page_layouts(pages).collect()
     assert sum(r["pages"] for r in found) == pages.count() and len({tuple(r["layout"]) for r in found}) == len(found)
     assert min(r["first_ts"] for r in found) == pages.agg(F.min("download_ts")).first()[0]
+
+
+def test_layouts_are_given_on_for_few_pages_at_a_time():
+    pages = pa.RecordBatch.from_pydict({"download_ts": [*range(150)], "html": ["<p id=a>x</p>"] * 150})
+    found = [*layouts.layout_batches([pages])]
+    assert [t for b in found for t in b.column(0).to_pylist()] == [*range(150)]
+    assert max(b.num_rows for b in found) <= layouts.PAGES_AT_ONCE < 150
