@@ -4,8 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from chainlens.operators import volume
-from chainlens.operators.common import with_global_position
+from chainlens.operators import quality, volume
+from chainlens.operators.common import drop_repeats, with_global_position
 
 SCHEMA = ("pull_id long, row_pos int, symbol string, contract_name string, "
           "download_ts timestamp_ntz, download_date date, cum_volume long")
@@ -45,3 +45,50 @@ def test_global_numbering_through_a_run_of_equal_keys(spark):
     assert idx == list(range(3002))
     last = numbered.orderBy(F.desc("index")).first()
     assert last.pull_id == 3
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_recording_shuffles_whole_rows_once_unless_copies_pile_up(spark, monkeypatch):
+    df = _rows(spark, 50)
+    history = spark.createDataFrame([], "symbol string, download_date date, contract_name string, volume long")
+    once = volume.increments_against_history(df, history)
+    assert "hashpartitioning(pull_id" not in _plan(once)
+    monkeypatch.setattr(volume, "CONTRACT_DAY_ROWS", 10)
+    twice = volume.increments_against_history(df, history)
+    assert "hashpartitioning(pull_id" in _plan(twice)
+    assert sorted(map(str, once.collect())) == sorted(map(str, twice.select(*once.columns).collect()))
+    assert once.agg(F.sum("volume")).first()[0] == 15
+
+
+def test_only_rows_with_repeated_keys_are_shuffled_to_drop_repeats(spark):
+    # Made-up keys, some of them null or repeated.
+    rows = [(1, 0, "a"), (1, 0, "a"), (1, None, "b"), (1, None, "b"), (None, 2, "c"), (2, 0, "d")]
+    df = spark.createDataFrame(rows, "pull_id long, row_pos int, text string")
+    want = sorted(map(str, set(rows)))
+    for limit in (10, 1):  # the lower limit is exceeded, so all rows are shuffled
+        found = drop_repeats(df, ["pull_id", "row_pos"], limit)
+        assert ("LeftAnti" in _plan(found)) == (limit == 10)
+        assert sorted(str(tuple(r)) for r in found.collect()) == want
+
+
+def test_quotes_are_checked_without_a_shuffle_by_pull_and_contract(spark):
+    name = "AB250321C00010000"  # made-up quotes: a contract listed twice in pull 1, and nameless rows
+    rows = [(1, 0, "AB", "AB", name, "1.5", 1), (1, 1, "AB", "AB", name, "1.5", 1), (1, 2, "AB", "AB", None, "1.5", 1),
+            (1, 3, "AB", "AB", None, "1.5", 1), (2, 0, "AB", "AB", name, "x", 1)]
+    df = spark.createDataFrame(
+        rows, "pull_id long, row_pos int, symbol string, resolved_symbol string, contract_name string, underlying_price string, cum_volume long"
+    )
+    found = quality.quarantine_reasons(df)
+    assert "Window" not in _plan(found)
+    assert {(r.pull_id, r.row_pos): r.reason for r in found.collect()} == {
+        (1, 0): None, (1, 1): "duplicate_contract", (1, 2): "bad_contract_name", (1, 3): "bad_contract_name", (2, 0): "bad_price"
+    }
+
+
+def test_restating_deals_rows_out_once_for_both_windows(spark):
+    found = volume.restate_history(_rows(spark, 5).withColumnRenamed("cum_volume", "volume"))
+    assert _plan(found).count("hashpartitioning(symbol") == 1
+    assert {r.pull_id: (r.volume, r.reason) for r in found.collect()} == {1: (10, None), 2: (15, None), 3: (0, "raw_pull")}
