@@ -144,3 +144,14 @@ def test_scans_are_dealt_out_in_small_tasks_unless_the_session_says_otherwise(sp
     session.conf.set(SCAN_BYTES, "32m")
     read_table(session, sf001, "option_quotes")
     assert session.conf.get(SCAN_BYTES) == "32m"
+
+
+def test_shuffled_rows_are_dealt_out_in_small_tasks_unless_the_session_says_otherwise(spark, sf001):
+    from chainlens.session import SHUFFLE_BYTES
+
+    session = spark.newSession()
+    read_table(session, sf001, "option_quotes")
+    assert session.conf.get(SHUFFLE_BYTES) == "16m"
+    session.conf.set(SHUFFLE_BYTES, "32m")
+    read_table(session, sf001, "option_quotes")
+    assert session.conf.get(SHUFFLE_BYTES) == "32m"
