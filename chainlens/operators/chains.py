@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlens.functions.text import parse_decimal, parse_double, parse_expiry_date, suffix_option_type
+from chainlens.operators.common import checked_broadcast
 from chainlens.operators.volume import CONTRACT_DAY
 
 
@@ -54,13 +55,16 @@ def volatility_term_structure(quotes: DataFrame) -> DataFrame:
         F.max(F.when(F.col("price").isNotNull(), F.struct("download_ts", "pull_id", "price"))).alias("_latest")
     ).select(*expiry, F.col("_latest.pull_id").alias("pull_id"), F.col("_latest.price").alias("underlying_price"))
     volatility = parse_double("implied_volatility", "%")
+    # One pull of the day counts for an expiry, so the rows of all others are dropped before any is dealt out.
     contracts = (
         quotes.where(volatility.isNotNull() & F.col("strike").isNotNull())
-        .groupBy(*expiry, "pull_id", "contract_name")
-        .agg(F.min(F.struct("row_pos", "strike", volatility.alias("volatility"))).alias("_first"))
-        .select(*expiry, "pull_id", "_first.strike", "_first.volatility")
+        .select(*expiry, "pull_id", "contract_name", "row_pos", "strike", volatility.alias("volatility"))
+        .join(checked_broadcast(latest), [*expiry, "pull_id"])
+        .groupBy(*expiry, "underlying_price", "contract_name")
+        .agg(F.min(F.struct("row_pos", "strike", "volatility")).alias("_first"))
+        .select(*expiry, "underlying_price", "_first.strike", "_first.volatility")
     )
-    strikes = contracts.join(latest, [*expiry, "pull_id"]).groupBy(*expiry, "underlying_price", "strike").agg(
+    strikes = contracts.groupBy(*expiry, "underlying_price", "strike").agg(
         F.avg("volatility").alias("volatility")
     )
     # Decimals, so that two strikes equally far from the price do tie.
