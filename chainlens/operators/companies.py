@@ -69,7 +69,10 @@ def company_volume_series(quotes: DataFrame) -> DataFrame:
         F.col("ticker").alias("resolved_symbol"), "download_ts", "company"
     )
     terms = F.regexp_extract("contract_name", CONTRACT_TERMS, 0)
-    rows = quotes.groupBy("resolved_symbol", "download_ts", "download_date", F.coalesce(F.nullif(terms, F.lit("")), "contract_name").alias("_terms")).agg(
+    # The time of a pull only tells the company of tickers that were given up; others need one row a day.
+    given_up = checked_broadcast(owners.select("resolved_symbol", F.lit(True).alias("_given_up")).distinct())
+    time = F.when(F.col("_given_up"), F.col("download_ts")).alias("download_ts")
+    rows = quotes.join(given_up, "resolved_symbol", "left").groupBy("resolved_symbol", time, "download_date", F.coalesce(F.nullif(terms, F.lit("")), "contract_name").alias("_terms")).agg(
         F.max("cum_volume").alias("_v")
     ).join(checked_broadcast(owners), ["resolved_symbol", "download_ts"], "left")
     company = F.coalesce("company", "resolved_symbol").alias("company")

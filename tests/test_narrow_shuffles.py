@@ -29,3 +29,13 @@ def test_volatility_groups_only_rows_of_the_latest_pulls(spark):
     ))
     assert not re.search(r"hashpartitioning\([^)]*pull_id#[^)]*contract_name#", _plan(found))
     assert [(r.atm_strike, r.atm_volatility) for r in found.collect()] == [(10.0, 22.0)]
+
+
+def test_company_volume_keeps_pull_times_only_of_tickers_given_up(spark):
+    # Made-up quotes: AB becomes CD, XY stays.
+    rows = [("AB", "AB", _at(1), NAME, 5), ("AB", "CD", _at(2), NAME.replace("AB", "CD"), 7), ("XY", "XY", _at(1), "XY250321C00010000", 1),
+            ("XY", "XY", _at(2), "XY250321C00010000", 4)]
+    quotes = spark.createDataFrame(rows, "symbol string, resolved_symbol string, download_ts timestamp_ntz, contract_name string, cum_volume long")
+    found = companies.company_volume_series(quotes.withColumn("download_date", F.lit(DAY)))
+    assert not re.search(r"hashpartitioning\(resolved_symbol#\d+, download_ts#", _plan(found))
+    assert sorted((r.company, r.tickers, r.volume) for r in found.collect()) == [("CD", ["AB", "CD"], 7), ("XY", ["XY"], 4)]
