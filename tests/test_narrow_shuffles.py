@@ -39,3 +39,16 @@ def test_company_volume_keeps_pull_times_only_of_tickers_given_up(spark):
     found = companies.company_volume_series(quotes.withColumn("download_date", F.lit(DAY)))
     assert not re.search(r"hashpartitioning\(resolved_symbol#\d+, download_ts#", _plan(found))
     assert sorted((r.company, r.tickers, r.volume) for r in found.collect()) == [("CD", ["AB", "CD"], 7), ("XY", ["XY"], 4)]
+
+
+SNAPSHOTS = ("pull_id long, row_pos int, symbol string, contract_name string, "
+             "download_ts timestamp_ntz, download_date date, cum_volume long")
+
+
+def test_pulls_of_a_contract_are_counted_without_multiplying_rows(spark):
+    # Made-up rows: a repeated one, one without a pull and one without a volume.
+    rows = [(pull, 0, "AB", NAME, _at(minute), DAY, cum) for pull, minute, cum in
+            ((1, 1, 10), (1, 1, 10), (2, 2, None), (None, 3, None), (3, 4, 8))]
+    found = volume.contract_day_volume(spark.createDataFrame(rows, SNAPSHOTS))
+    assert "Expand" not in _plan(found)
+    assert [tuple(r)[3:] for r in found.collect()] == [(10, 3, 1, _at(1), _at(4))]
