@@ -33,7 +33,7 @@ SNAPSHOT_KEYS = (
 def stream_incremental_volume(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Streaming increments with the running maxima kept in a batch-versioned table."""
     work = work or fresh_dir(spark, "stream-increments")
-    writer = stream_table(spark, base, "option_quotes").writeStream.foreachBatch(
+    writer = stream_table(spark, base, "option_quotes").select(*volume_streams.INCREMENT_INPUT).writeStream.foreachBatch(
         volume_streams.increment_sink(f"{work}/out", f"{work}/maxima")
     )
     run_available(writer, f"{work}/ckpt")

@@ -19,6 +19,8 @@ from chainlens.streaming.common import EVENT_TIME, read_or_empty, with_event_tim
 INCREMENT_SCHEMA = (
     "pull_id long, row_pos int, symbol string, contract_name string, download_date date, volume long"
 )
+#: The columns of snapshot rows that increments are computed from.
+INCREMENT_INPUT = ["pull_id", "row_pos", "symbol", "contract_name", "download_ts", "download_date", "cum_volume"]
 _STATE_SCHEMA = "max_cum long, has_max boolean"
 _MS_PER_DAY = 86_400_000
 
@@ -161,16 +163,21 @@ def increment_sink(out_path: str, state_path: str):
 
     from chainlens.functions.volume import clamped_delta
     from chainlens.operators.common import collapse_copies, expand_copies
-    from chainlens.operators.volume import CONTRACT_DAY, ROW_ORDER
+    from chainlens.operators.volume import CONTRACT_DAY, CONTRACT_DAY_ROWS, ROW_ORDER
     from chainlens.streaming.common import write_batch_partition
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # Used twice (increments, maxima); a micro-batch re-reads its own source files if lost.
-        batch_rows = collapse_copies(batch.select(
-            "pull_id", "row_pos", "symbol", "contract_name", "download_ts", "download_date", "cum_volume"
-        )).persist()
-        days = [r[0] for r in batch_rows.select("download_date").distinct().collect()]
+        batch_rows = batch.select(*INCREMENT_INPUT)
+        # One row per contract-day is kept; the micro-batch's own rows are read again from their files.
+        peaks = batch_rows.groupBy(*CONTRACT_DAY).agg(F.max("cum_volume").alias("max_cum"), F.count(F.lit(1)).alias("_n")).persist()
+        largest = peaks.groupBy("download_date").agg(F.max("_n")).collect()
+        days = [r[0] for r in largest]
+        # A copy follows its original at once and adds nothing, so copies are only collapsed where
+        # a contract-day has too many rows for one task.
+        crowded = max((r[1] for r in largest), default=0) > CONTRACT_DAY_ROWS
+        if crowded:
+            batch_rows = collapse_copies(batch_rows)
         seen = _state_maxima(spark, state_path, days, batch_id)
         if seen is not None:
             rows = batch_rows.join(seen, CONTRACT_DAY, "left")
@@ -178,24 +185,18 @@ def increment_sink(out_path: str, state_path: str):
             rows = batch_rows.withColumn("_seen", F.lit(None).cast("long"))
         w = Window.partitionBy(*CONTRACT_DAY).orderBy(*ROW_ORDER).rowsBetween(Window.unboundedPreceding, -1)
         base = F.greatest(F.col("_seen"), F.max("cum_volume").over(w))
-        out = expand_copies(rows.select(
-            "pull_id", "row_pos", "symbol", "contract_name", "download_date", "_copies",
-            clamped_delta("cum_volume", base).alias("volume"),
-        ), later_values={"volume": F.lit(0).cast("long")})
+        out = rows.withColumn("volume", clamped_delta("cum_volume", base)).drop("download_ts", "cum_volume", "_seen")
+        if crowded:
+            out = expand_copies(out, later_values={"volume": F.lit(0).cast("long")})
         write_batch_partition(out, batch_id, out_path)
-        maxima = (
-            batch_rows.where(F.col("cum_volume").isNotNull())
-            .groupBy(*CONTRACT_DAY)
-            .agg(F.max("cum_volume").alias("max_cum"))
-        )
         (
-            maxima.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            peaks.where(F.col("max_cum").isNotNull()).drop("_n").withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("download_date", "batch_id")
             .parquet(state_path)
         )
-        batch_rows.unpersist()
+        peaks.unpersist()
 
     return sink
 

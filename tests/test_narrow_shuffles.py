@@ -52,3 +52,18 @@ def test_pulls_of_a_contract_are_counted_without_multiplying_rows(spark):
     found = volume.contract_day_volume(spark.createDataFrame(rows, SNAPSHOTS))
     assert "Expand" not in _plan(found)
     assert [tuple(r)[3:] for r in found.collect()] == [(10, 3, 1, _at(1), _at(4))]
+
+
+def test_streamed_increments_collapse_copies_only_where_they_pile_up(spark, monkeypatch, tmp_path):
+    # Made-up rows: the first pull arrives many times over.
+    rows = [(1, 0, "AB", NAME, _at(1), DAY, 10)] * 20 + [(2, 0, "AB", NAME, _at(2), DAY, 15), (3, 0, "AB", NAME, _at(3), DAY, None)]
+    quotes, collapsed, collapse = spark.createDataFrame(rows, SNAPSHOTS), [], common.collapse_copies
+    monkeypatch.setattr(common, "collapse_copies", lambda df: collapsed.append(1) or collapse(df))
+    for limit in (100, 10):
+        monkeypatch.setattr(volume, "CONTRACT_DAY_ROWS", limit)
+        sink = increment_sink(f"{tmp_path}/out{limit}", f"{tmp_path}/maxima{limit}")
+        sink(quotes, 0)
+        sink(quotes.where("pull_id = 2").withColumn("cum_volume", F.lit(18).cast("long")), 1)
+        assert len(collapsed) == (0 if limit == 100 else 1)
+        stored = spark.read.schema(INCREMENT_SCHEMA).parquet(f"{tmp_path}/out{limit}")
+        assert sorted((r.pull_id, r.volume) for r in stored.collect()) == [(1, 0)] * 19 + [(1, 10), (2, 3), (2, 5), (3, 0)]
